@@ -48,12 +48,13 @@ def header_key(h: Column) -> Column:
     return F.replace(F.lower(strip_ws(h)), F.lit(" "), F.lit(""))
 
 
-_HEADER_LOOKUP = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in HEADER_MAP.items()))
+def _header_lookup() -> Column:
+    return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in HEADER_MAP.items()))
 
 
 def mapped_name(h: Column) -> Column:
     """The known column a header maps to, or the header unchanged."""
-    return F.coalesce(F.try_element_at(_HEADER_LOOKUP, header_key(h)), h)
+    return F.coalesce(F.try_element_at(_header_lookup(), header_key(h)), h)
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
