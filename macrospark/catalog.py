@@ -27,7 +27,7 @@ from macrospark.plans import refresh as R
 from macrospark.plans import snapshots as U
 from macrospark.schema import (DIET_DOC_COLUMNS, DIET_DOC_SCHEMA, MACROS,
                                RECIPE_DOC_SCHEMA)
-from macrospark.session import shared_work_dir
+from macrospark.session import shared_work_dir, spread
 from macrospark.sources import uploads as UP
 from macrospark.sources.files import read_csv, write_csv
 from macrospark.sources.store import DocumentCollection
@@ -44,15 +44,25 @@ LOOKUP_ID = "vegan-1"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """A table of the folder, spread over all cores when it scans as few tasks."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
-def extract(spark, tables_dir) -> DataFrame:
-    return table(spark, tables_dir, "recipe_rows")
+# Columns of the extract each kind of job reads; selecting them before the
+# cleaning step keeps the scan pruned to what the job uses.
+STATS = ["diet_type", *MACROS]
+LINE_STATS = ["line_no", "diet_type", *MACROS]
+ROWS = ["line_no", "diet_type", "cuisine_type", "recipe_name", *MACROS]
 
 
-def _cleaned(spark, tables_dir) -> DataFrame:
-    return C.clean_rows(extract(spark, tables_dir))
+def extract(spark, tables_dir, cols=None) -> DataFrame:
+    """The recipe extract, optionally pruned to ``cols`` before any cleaning."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/recipe_rows.parquet")
+    return spread(df.select(*cols) if cols else df)
+
+
+def _cleaned(spark, tables_dir, cols=None) -> DataFrame:
+    return C.clean_rows(extract(spark, tables_dir, cols))
 
 
 def _avgs(cols=MACROS):
@@ -62,88 +72,90 @@ def _avgs(cols=MACROS):
 # ------------------------------------------------------------ cleaning steps
 
 def normalize_labels(spark, tables_dir):
-    return C.normalize_labels(extract(spark, tables_dir)).select(
+    return C.normalize_labels(extract(spark, tables_dir, ["line_no", "diet_type", "cuisine_type"])).select(
         "line_no", "diet_type", "cuisine_type")
 
 
 def coerce_numeric(spark, tables_dir):
-    return C.coerce_numeric(extract(spark, tables_dir)).select("line_no", *MACROS)
+    return C.coerce_numeric(extract(spark, tables_dir, ["line_no", *MACROS]))
 
 
 def impute_group_mean(spark, tables_dir):
-    cleaned = C.fill_missing_label(_cleaned(spark, tables_dir), ["diet_type"])
+    cleaned = C.fill_missing_label(_cleaned(spark, tables_dir, LINE_STATS), ["diet_type"])
     return C.impute_group_mean(cleaned).select("line_no", "diet_type", *MACROS)
 
 
 def impute_macros(spark, tables_dir):
-    return P.impute_rows(extract(spark, tables_dir)).select(
+    return P.impute_rows(extract(spark, tables_dir, ["line_no", "diet_type", "cuisine_type",
+                                                     *MACROS])).select(
         "line_no", "diet_type", "cuisine_type", *MACROS)
 
 
 def drop_missing(spark, tables_dir):
-    return C.drop_missing(_cleaned(spark, tables_dir)).select(
+    return C.drop_missing(_cleaned(spark, tables_dir, ROWS)).select(
         "line_no", "diet_type", "cuisine_type", "recipe_name", *MACROS)
 
 
 def trim_outliers(spark, tables_dir):
-    return P.trim_rows(extract(spark, tables_dir)).select(
+    return P.trim_rows(extract(spark, tables_dir, ROWS)).select(
         "line_no", "diet_type", "cuisine_type", "recipe_name", *MACROS)
 
 
 def add_ratios(spark, tables_dir):
-    return _add_ratios(P.impute_rows(extract(spark, tables_dir))).select(
+    return _add_ratios(P.impute_rows(extract(spark, tables_dir, LINE_STATS))).select(
         "line_no", "diet_type", *MACROS, "protein_to_carbs_ratio", "carbs_to_fat_ratio")
 
 
 def row_ordinal(spark, tables_dir):
-    return _row_ordinal(extract(spark, tables_dir).select("line_no"), "line_no")
+    return _row_ordinal(extract(spark, tables_dir, ["line_no"]), "line_no")
 
 
 def null_profile(spark, tables_dir):
-    raw = extract(spark, tables_dir)
+    raw = extract(spark, tables_dir, STATS)
     return A.null_profile(C.coerce_numeric(raw), P.impute_rows(raw))
 
 
 def cleaning_audit(spark, tables_dir):
-    cleaned = _cleaned(spark, tables_dir)
+    cleaned = _cleaned(spark, tables_dir, MACROS)
     return A.cleaning_audit(cleaned, C.trim_passes(C.drop_missing(cleaned)))
 
 
 # ---------------------------------------------------------------- averages
 
 def avg_macros_by_diet_impute(spark, tables_dir):
-    return A.avg_macros_by_diet_impute(P.impute_cleaned(extract(spark, tables_dir)))
+    return A.avg_macros_by_diet_impute(P.impute_cleaned(extract(spark, tables_dir, STATS)))
 
 
 def avg_macros_by_diet_trim(spark, tables_dir):
-    return A.avg_macros_by(P.trim_rows(extract(spark, tables_dir)), "diet_type")
+    return A.avg_macros_by(P.trim_rows(extract(spark, tables_dir, STATS)), "diet_type")
 
 
 def avg_macros_by_diet_skip(spark, tables_dir):
-    return P.skip_averages(extract(spark, tables_dir))
+    return P.skip_averages(extract(spark, tables_dir, STATS))
 
 
 def avg_macros_by_cuisine(spark, tables_dir):
-    return A.avg_macros_by(P.trim_rows(extract(spark, tables_dir)), "cuisine_type",
-                           count_as="recipe_count")
+    return A.avg_macros_by(P.trim_rows(extract(spark, tables_dir, ["cuisine_type", *MACROS])),
+                           "cuisine_type", count_as="recipe_count")
 
 
 def count_by_diet(spark, tables_dir):
-    g = A.impute_group_averages(P.impute_cleaned(extract(spark, tables_dir)))
+    g = A.impute_group_averages(P.impute_cleaned(extract(spark, tables_dir, STATS)))
     return g.select("diet_type", F.col("recipe_count").cast("long"))
 
 
 def highest_protein_diet(spark, tables_dir):
-    return A.highest_protein_diet(P.impute_cleaned(extract(spark, tables_dir)))
+    return A.highest_protein_diet(P.impute_cleaned(extract(spark, tables_dir, STATS)))
 
 
 def most_common_cuisine(spark, tables_dir):
-    return A.most_common(P.impute_cleaned(extract(spark, tables_dir)),
+    return A.most_common(P.impute_cleaned(extract(spark, tables_dir, ["diet_type", "cuisine_type",
+                                                                       *MACROS])),
                          "diet_type", "cuisine_type", "cuisine_count")
 
 
 def policy_comparison(spark, tables_dir):
-    return P.policy_comparison(extract(spark, tables_dir))
+    return P.policy_comparison(extract(spark, tables_dir, STATS))
 
 
 def macro_series(spark, tables_dir):
@@ -153,7 +165,7 @@ def macro_series(spark, tables_dir):
 # -------------------------------------------------------- rankings and views
 
 def top_protein_per_diet(spark, tables_dir):
-    return P.top_protein(P.impute_rows(extract(spark, tables_dir)), 5)
+    return P.top_protein(P.impute_rows(extract(spark, tables_dir, ROWS)), 5)
 
 
 def scatter_top_recipes(spark, tables_dir):
@@ -162,7 +174,8 @@ def scatter_top_recipes(spark, tables_dir):
 
 
 def most_frequent_cuisines(spark, tables_dir):
-    return most_frequent(P.trim_rows(extract(spark, tables_dir)), "cuisine_type", 10)
+    return most_frequent(P.trim_rows(extract(spark, tables_dir, ["cuisine_type", *MACROS])),
+                         "cuisine_type", 10)
 
 
 def top_cuisines_by_macro(spark, tables_dir):
@@ -170,35 +183,35 @@ def top_cuisines_by_macro(spark, tables_dir):
 
 
 def top_cuisine_macros(spark, tables_dir):
-    survivors = P.trim_rows(extract(spark, tables_dir))
+    survivors = P.trim_rows(extract(spark, tables_dir, ["cuisine_type", *MACROS]))
     cuisines = A.avg_macros_by(survivors, "cuisine_type")
     return P.top_cuisine_macros(survivors, cuisines, 10)
 
 
 def preview_ratios(spark, tables_dir):
-    rows = _add_ratios(P.impute_rows(extract(spark, tables_dir)))
+    rows = _add_ratios(P.impute_rows(extract(spark, tables_dir, ROWS)))
     return preview(rows, "line_no", 5).select(
         "line_no", "diet_type", "recipe_name", "protein_to_carbs_ratio", "carbs_to_fat_ratio")
 
 
 def scatter_points(spark, tables_dir):
-    survivors = P.trim_rows(extract(spark, tables_dir))
+    survivors = P.trim_rows(extract(spark, tables_dir, LINE_STATS))
     return survivors.where(F.col("diet_type").isNotNull()).select(
         "line_no", "diet_type", "protein_g", "fat_g")
 
 
 def dataset_profile(spark, tables_dir):
     raw = extract(spark, tables_dir)
-    return A.dataset_profile(raw, C.normalize_labels(raw, ["diet_type"]))
+    return A.dataset_profile(raw, C.normalize_labels(raw.select("diet_type"), ["diet_type"]))
 
 
 def approx_dataset_profile(spark, tables_dir):
-    raw = extract(spark, tables_dir)
+    raw = extract(spark, tables_dir, ["diet_type", "cuisine_type", "recipe_name"])
     return A.approx_profile(raw, C.normalize_labels(raw))
 
 
 def approx_frequent_cuisines(spark, tables_dir):
-    labels = C.normalize_labels(extract(spark, tables_dir), ["cuisine_type"])
+    labels = C.normalize_labels(extract(spark, tables_dir, ["cuisine_type"]), ["cuisine_type"])
     return A.approx_top_counts(labels.select("cuisine_type"), "cuisine_type", 10)
 
 
@@ -263,11 +276,11 @@ def lookup_requests_batch(spark, tables_dir):
 # --------------------------------------------------------------- documents
 
 def diet_documents(spark, tables_dir):
-    return R.extract_diet_documents(extract(spark, tables_dir), GENERATED_AT, SOURCE)
+    return R.extract_diet_documents(extract(spark, tables_dir, STATS), GENERATED_AT, SOURCE)
 
 
 def recipe_documents(spark, tables_dir):
-    return R.extract_recipe_documents(extract(spark, tables_dir), GENERATED_AT, SOURCE)
+    return R.extract_recipe_documents(extract(spark, tables_dir, ROWS), GENERATED_AT, SOURCE)
 
 
 def run_summary(spark, tables_dir):
@@ -286,22 +299,25 @@ def _collections(spark, tables_dir):
 
 def upsert_diet_documents(spark, tables_dir):
     diets, _ = _collections(spark, tables_dir)
-    return R.upsert_extract_diets(extract(spark, tables_dir), diets, GENERATED_AT, SOURCE)
+    return R.upsert_extract_diets(extract(spark, tables_dir, STATS), diets, GENERATED_AT, SOURCE)
 
 
 def upsert_recipe_documents(spark, tables_dir):
     _, recipes = _collections(spark, tables_dir)
-    return R.upsert_extract_recipes(extract(spark, tables_dir), recipes, GENERATED_AT, SOURCE)
+    return R.upsert_extract_recipes(extract(spark, tables_dir, ROWS), recipes, GENERATED_AT,
+                                    SOURCE)
 
 
 def refresh_collections(spark, tables_dir):
     diets, recipes = _collections(spark, tables_dir)
-    return R.refresh_collections(extract(spark, tables_dir), diets, recipes, GENERATED_AT, SOURCE)
+    return R.refresh_collections(extract(spark, tables_dir, ROWS), diets, recipes, GENERATED_AT,
+                                 SOURCE)
 
 
 def refresh_diet_collection(spark, tables_dir):
     diets, _ = _collections(spark, tables_dir)
-    return R.refresh_diet_collection(extract(spark, tables_dir), diets, GENERATED_AT, SOURCE)
+    return R.refresh_diet_collection(extract(spark, tables_dir, STATS), diets, GENERATED_AT,
+                                     SOURCE)
 
 
 # ------------------------------------------------------------ end to end
@@ -319,12 +335,13 @@ def export_enriched_csv(spark, tables_dir):
 
 
 def trim_exploration_run(spark, tables_dir):
-    return P.trim_exploration_run(extract(spark, tables_dir), shared_work_dir(spark, "trim"))
+    return P.trim_exploration_run(extract(spark, tables_dir, ["diet_type", "cuisine_type", *MACROS]),
+                                  shared_work_dir(spark, "trim"))
 
 
 def skip_report_run(spark, tables_dir):
     out = shared_work_dir(spark, "report")
-    return P.skip_report_run(extract(spark, tables_dir), f"{out}/results.json", REPORT_TIME,
+    return P.skip_report_run(extract(spark, tables_dir, STATS), f"{out}/results.json", REPORT_TIME,
                              REPORT_FILE, REPORT_CONTAINER)
 
 

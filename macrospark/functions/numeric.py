@@ -9,6 +9,9 @@ from macrospark.functions.text import null_if_token, strip_ws
 # least one side), optional exponent. Infinity is accepted in any case.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INFINITY_PATTERN = r"^(?i)[+-]?(inf|infinity)$"
+# The characters a decimal number may contain, and the spellings of infinity.
+DECIMAL_CHARS = "0123456789eE.+-"
+INFINITY_WORDS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 
 
 def _col(c) -> Column:
@@ -23,8 +26,12 @@ def parse_number(c) -> Column:
     NaN.
     """
     text = strip_ws(null_if_token(c))
-    ok = text.rlike(DECIMAL_PATTERN) | text.rlike(INFINITY_PATTERN)
-    return F.when(ok, text.try_cast("double"))
+    # Java's parser, behind Spark's cast, accepts exactly DECIMAL_PATTERN among
+    # texts made only of DECIMAL_CHARS; a character test is far cheaper than a
+    # regular expression and rules out forms such as 12d, 0x1p3 and NaN.
+    plain = F.translate(text, DECIMAL_CHARS, "") == F.lit("")
+    infinite = F.lower(text).isin(INFINITY_WORDS)
+    return F.when(plain | infinite, text.try_cast("double"))
 
 
 def round_half_even(c, decimals: int) -> Column:

@@ -38,8 +38,20 @@ def null_tokens(df: DataFrame, cols) -> DataFrame:
 
 def clean_rows(df: DataFrame, text_cols=("recipe_name", "extraction_day", "extraction_time")) -> DataFrame:
     """The shared first step of every policy: labels cleaned, macros parsed,
-    other text cells kept raw with missing tokens nulled."""
-    return coerce_numeric(normalize_labels(null_tokens(df, text_cols)))
+    other text cells kept raw with missing tokens nulled.
+
+    The cleaned values are produced by a generator (one struct per row), which
+    the optimizer does not push filters beneath: every cell is parsed once,
+    instead of once per predicate that later refers to it (the trim passes
+    refer to each macro several times).
+    """
+    exprs = {c: null_if_token(c) for c in text_cols if c in df.columns}
+    exprs.update({c: clean_label(c) for c in ("diet_type", "cuisine_type") if c in df.columns})
+    exprs.update({c: parse_number(c) for c in MACROS if c in df.columns})
+    cols = [F.col(f"`{c}`") for c in df.columns if c not in exprs]
+    row = F.struct(*[exprs[c].alias(c) for c in df.columns if c in exprs])
+    out = df.select(*cols, F.inline(F.array(row)))
+    return out.select(*df.columns)
 
 
 def fill_missing_label(df: DataFrame, cols=("diet_type",)) -> DataFrame:
@@ -144,16 +156,31 @@ def trim_passes(df: DataFrame, cols=MACROS, k: float = 3.0):
     Each pass uses the mean and sample deviation of its own input, so the
     passes cannot be fused. Bounds are inclusive; with fewer than two rows the
     deviation is null and nothing survives.
+
+    The three statistics jobs read a cached copy of the input, so it is parsed
+    once for all of them; the returned plans filter the original input with
+    literal bounds and do not depend on the cache, which is released.
     """
+    cached = df.persist()
+    try:
+        bounds, current = [], cached
+        for c in cols:
+            lo, hi = sigma_bounds(current, c, k)
+            bounds.append((c, lo, hi))
+            current = current.where(_within(c, lo, hi))
+    finally:
+        cached.unpersist()
     out, current = [], df
-    for c in cols:
-        lo, hi = sigma_bounds(current, c, k)
-        current = current.where(
-            F.col(c).between(F.lit(lo).cast("double"), F.lit(hi).cast("double")))
+    for c, lo, hi in bounds:
+        current = current.where(_within(c, lo, hi))
         out.append(current)
     return out
 
 
+def _within(c: str, lo, hi):
+    return F.col(c).between(F.lit(lo).cast("double"), F.lit(hi).cast("double"))
+
+
 def trim_outliers(df: DataFrame, cols=MACROS, k: float = 3.0) -> DataFrame:
     """Survivors of the sequential three-sigma filter."""
     return trim_passes(df, cols, k)[-1]

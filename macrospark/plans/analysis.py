@@ -14,7 +14,7 @@ from macrospark.operators.ratios import add_ratios
 from macrospark.operators.views import macro_share
 from macrospark.operators.windows import top_n_per_group
 from macrospark.schema import MACROS, REQUIRED_COLUMNS
-from macrospark.sources.files import write_csv, write_json_report
+from macrospark.sources.files import read_csv, write_csv, write_json_report
 
 ENRICHED_COLUMNS = [
     "line_no", "diet_type", "recipe_name", "cuisine_type", *MACROS,
@@ -34,8 +34,14 @@ def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
 # ------------------------------------------------------------------ impute
 
 def impute_cleaned(raw: DataFrame) -> DataFrame:
-    """Cleaned rows with labels filled ('nan'), macros parsed but not yet filled."""
-    return C.fill_missing_label(C.clean_rows(require_columns(raw)), ["diet_type", "cuisine_type"])
+    """Cleaned rows with labels filled ('nan'), macros parsed but not yet filled.
+
+    Needs the diet and macro columns; the cuisine is filled when present, so a
+    caller may prune the extract to the columns its job uses.
+    """
+    cleaned = C.clean_rows(require_columns(raw, ["diet_type", *MACROS]))
+    return C.fill_missing_label(cleaned, [c for c in ("diet_type", "cuisine_type")
+                                          if c in cleaned.columns])
 
 
 def impute_rows(raw: DataFrame) -> DataFrame:
@@ -64,8 +70,9 @@ class ImputeAnalysis:
 
 
 def impute_analysis(raw: DataFrame, top_n: int = 5) -> ImputeAnalysis:
-    """All outputs of the impute analysis, sharing one cleaning plan."""
-    cleaned = impute_cleaned(raw)
+    """All outputs of the impute analysis, sharing one cleaning plan. Fails
+    unless the diet, cuisine and macro columns are all present."""
+    cleaned = impute_cleaned(require_columns(raw))
     imputed = C.impute_macros(cleaned)
     return ImputeAnalysis(
         enriched=add_ratios(imputed).select(*ENRICHED_COLUMNS),
@@ -82,8 +89,9 @@ def impute_analysis_run(raw: DataFrame, out_dir: str, top_n: int = 5) -> DataFra
     ``top_protein``, ``modal_cuisine`` and ``highest_protein``. Returns the
     enriched rows.
 
-    The imputed rows are cached for the duration of the run, so the extract is
-    scanned and parsed once for all five outputs.
+    The enriched rows are cached while the reports are written, and the rows
+    returned are read back from the written CSV, so the extract is scanned and
+    parsed once for the whole run.
     """
     result = impute_analysis(raw, top_n)
     enriched = result.enriched.persist()
@@ -95,7 +103,7 @@ def impute_analysis_run(raw: DataFrame, out_dir: str, top_n: int = 5) -> DataFra
         write_csv(result.highest_protein, f"{out_dir}/highest_protein")
     finally:
         enriched.unpersist()
-    return result.enriched
+    return read_csv(raw.sparkSession, f"{out_dir}/enriched", schema=result.enriched.schema)
 
 
 # -------------------------------------------------------------------- trim
@@ -127,9 +135,13 @@ def top_cuisine_macros(survivors: DataFrame, cuisines: DataFrame, n: int = 10) -
         "cuisine_type", *[f"avg_{c}" for c in MACROS])
 
 
-def trim_exploration(raw: DataFrame) -> TrimExploration:
-    cleaned = C.clean_rows(raw)
-    passes = C.trim_passes(C.drop_missing(cleaned))
+def trim_exploration(raw: DataFrame, cleaned: DataFrame | None = None,
+                     passes=None) -> TrimExploration:
+    """All outputs of the trim exploration. ``cleaned`` rows and the trim
+    ``passes`` may be supplied (for example with cached survivors) to share
+    one computation."""
+    cleaned = C.clean_rows(raw) if cleaned is None else cleaned
+    passes = C.trim_passes(C.drop_missing(cleaned)) if passes is None else passes
     survivors = passes[-1]
     diets = A.avg_macros_by(survivors, "diet_type")
     shares = macro_share(diets)
@@ -144,15 +156,27 @@ def trim_exploration(raw: DataFrame) -> TrimExploration:
 
 
 def trim_exploration_run(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Exploratory analysis under trim; writes the cuisine reports and the
-    cleaning audit under ``out_dir`` and returns diet averages with shares."""
-    result = trim_exploration(raw)
-    write_csv(result.cuisines, f"{out_dir}/cuisine_averages")
-    write_csv(result.top_cuisines, f"{out_dir}/top_cuisines")
-    write_csv(result.frequent_cuisine_macros, f"{out_dir}/frequent_cuisine_macros")
-    write_csv(result.audit, f"{out_dir}/cleaning_audit")
-    return result.diets.select("diet_type", *[f"avg_{c}" for c in MACROS],
-                               "protein_pct", "carbs_pct", "fat_pct")
+    """Exploratory analysis under trim; writes the diet averages with shares,
+    the cuisine reports and the cleaning audit under ``out_dir`` and returns
+    the diet averages read back from their file.
+
+    The trim survivors are cached while the reports are written.
+    """
+    cleaned = C.clean_rows(raw)
+    passes = C.trim_passes(C.drop_missing(cleaned))
+    survivors = passes[-1].persist()
+    try:
+        result = trim_exploration(raw, cleaned, [*passes[:-1], survivors])
+        diets = result.diets.select("diet_type", *[f"avg_{c}" for c in MACROS],
+                                    "protein_pct", "carbs_pct", "fat_pct")
+        write_csv(diets, f"{out_dir}/diet_averages")
+        write_csv(result.cuisines, f"{out_dir}/cuisine_averages")
+        write_csv(result.top_cuisines, f"{out_dir}/top_cuisines")
+        write_csv(result.frequent_cuisine_macros, f"{out_dir}/frequent_cuisine_macros")
+        write_csv(result.audit, f"{out_dir}/cleaning_audit")
+    finally:
+        survivors.unpersist()
+    return read_csv(raw.sparkSession, f"{out_dir}/diet_averages", schema=diets.schema)
 
 
 # -------------------------------------------------------------------- skip

@@ -47,3 +47,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than there are cores.
+
+    A small file (or one with few row groups) scans as a handful of tasks,
+    leaving the CPU-heavy text cleaning on a few cores. Large inputs already
+    have many partitions and pass through unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
