@@ -265,7 +265,8 @@ def lookup_by_id(spark, tables_dir):
 
 def search_requests_batch(spark, tables_dir):
     return S.search_requests_batch(table(spark, tables_dir, "api_requests"),
-                                   stored_recipes(spark, tables_dir))
+                                   stored_recipes(spark, tables_dir),
+                                   f"{shared_work_dir(spark, 'search')}/answers")
 
 
 def lookup_requests_batch(spark, tables_dir):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from macrospark.functions import strip_ws, unicode_lower
 from macrospark.functions.text import WHITESPACE_CHARS
-from macrospark.session import ensure_checkpoint_dir
+from macrospark.session import CacheScope, ensure_checkpoint_dir, join_small
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
@@ -108,7 +108,7 @@ class RecipeIndex:
     n_buckets: int
 
 
-def build_index(docs: DataFrame, rows_per_bucket: int = 1 << 16) -> RecipeIndex:
+def build_index(docs: DataFrame, rows_per_bucket: int = 1 << 14) -> RecipeIndex:
     slim = docs.select("id", "diet_type", "recipe_name_lower")
     n = slim.count()
     nb = max(1, -(-n // rows_per_bucket))
@@ -117,6 +117,16 @@ def build_index(docs: DataFrame, rows_per_bucket: int = 1 << 16) -> RecipeIndex:
     return RecipeIndex(ranged.checkpoint(eager=True), nb)
 
 
+def fresh(df: DataFrame) -> DataFrame:
+    """The same rows under new column identities.
+
+    Several joins below combine two tables derived from the same index; giving
+    one side fresh identities keeps Spark from resolving a join key against
+    the wrong side of such a self-join.
+    """
+    return df.select(*[F.col(f"`{c}`").alias(c) for c in df.columns])
+
+
 def _grams(text, k: int):
     """Distinct substrings of length ``k`` (empty when the text is shorter)."""
     n = F.length(text) - F.lit(k - 1)
@@ -125,35 +135,47 @@ def _grams(text, k: int):
     return F.when(n >= 1, F.array_distinct(subs)).otherwise(F.array().cast("array<string>"))
 
 
-def term_matches(index: RecipeIndex, terms: DataFrame) -> DataFrame:
+def term_matches(index: RecipeIndex, terms: DataFrame,
+                 scope: CacheScope | None = None) -> DataFrame:
     """(term, id, diet_type, bucket) for every document whose name contains
-    the term. ``terms`` holds distinct non-empty terms in column ``term``."""
+    the term. ``terms`` holds distinct non-empty terms in column ``term``.
+
+    Each term's grams are its substrings of length k = min(3, len); documents
+    are indexed only for the gram lengths some term uses, and only for grams
+    some term holds (a semi join against the term grams, broadcast when their
+    measured count allows). Each term is then joined with the documents of its
+    rarest gram and checked with a literal substring test.
+    """
     t = terms.select("term", F.least(F.length("term"), F.lit(GRAM)).alias("k"))
-    term_grams = t.select("term", F.explode(
-        F.when(F.col("k") == 1, _grams(F.col("term"), 1))
-         .when(F.col("k") == 2, _grams(F.col("term"), 2))
-         .otherwise(_grams(F.col("term"), GRAM))).alias("gram"))
+    lengths = sorted(r["k"] for r in t.select("k").distinct().collect())
+    term_grams = t.select("term", F.explode(F.coalesce(*[
+        F.when(F.col("k") == k, _grams(F.col("term"), k)) for k in lengths])).alias("gram"))
     wanted = term_grams.select("gram").distinct()
     name = F.col("recipe_name_lower")
-    doc_grams = index.docs.select("id", F.explode(F.array_distinct(F.flatten(F.array(
-        _grams(name, 1), _grams(name, 2), _grams(name, GRAM))))).alias("gram"))
-    doc_grams = doc_grams.join(wanted, on="gram", how="left_semi")
+    all_grams = F.flatten(F.array(*[_grams(name, k) for k in lengths])) if len(lengths) > 1 \
+        else _grams(name, lengths[0])
+    doc_grams = index.docs.select("id", F.explode(all_grams).alias("gram"))
+    doc_grams = join_small(doc_grams, wanted, on="gram", how="left_semi")
+    if scope is not None:
+        doc_grams = scope.keep(doc_grams)
     freq = doc_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    chosen = (term_grams.join(freq, on="gram", how="left")
+    chosen = (term_grams.join(freq, on="gram", how="inner")
               .groupBy("term")
-              .agg(F.min(F.struct(F.coalesce(F.col("df"), F.lit(0)).alias("df"),
-                                  F.col("gram").alias("gram"))).alias("c"))
-              .select("term", F.col("c.gram").alias("gram"), F.col("c.df").alias("df"))
-              .where(F.col("df") > 0))
-    candidates = chosen.select("term", "gram").join(doc_grams, on="gram", how="inner")
-    matched = candidates.join(index.docs, on="id", how="inner").where(
+              .agg(F.min(F.struct(F.col("df"), F.col("gram"))).alias("c"))
+              .select("term", F.col("c.gram").alias("gram")))
+    # A term holding a gram no document has matches nothing: the inner join
+    # leaves the term without a chosen gram only if none of its grams occur,
+    # and then any of them would give no candidates anyway.
+    candidates = chosen.join(doc_grams, on="gram", how="inner")
+    matched = candidates.join(fresh(index.docs), on="id", how="inner").where(
         F.col("recipe_name_lower").contains(F.col("term")))
     return matched.select("term", "id", "diet_type", "bucket")
 
 
 # -------------------------------------------------------------- batch pages
 
-def answer_queries(index: RecipeIndex, requests: DataFrame) -> DataFrame:
+def answer_queries(index: RecipeIndex, requests: DataFrame,
+                   scope: CacheScope | None = None) -> DataFrame:
     """Page rows for normalized requests.
 
     ``requests`` has request_id, diet, term (normalized, '' for none), page and
@@ -166,19 +188,22 @@ def answer_queries(index: RecipeIndex, requests: DataFrame) -> DataFrame:
 
     # Per query and bucket: the number of matches.
     by_term = queries.where(F.col("term") != "")
-    terms = by_term.select("term").distinct()
-    tm = term_matches(index, terms)
-    tq = tm.join(by_term, on="term", how="inner").where(
-        (F.col("diet") == "") | (F.col("diet") == F.col("diet_type")))
-    term_counts = tq.groupBy("diet", "term", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
-
+    tq = None
+    if by_term.limit(1).count():
+        tm = term_matches(index, by_term.select("term").distinct(), scope)
+        tq = fresh(tm).join(by_term, on="term", how="inner").where(
+            (F.col("diet") == "") | (F.col("diet") == F.col("diet_type")))
+        if scope is not None:
+            tq = scope.keep(tq)
+        term_counts = tq.groupBy("diet", "term", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
     per_diet = docs.groupBy("diet_type", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
     per_all = per_diet.groupBy("bucket").agg(F.sum("cnt").alias("cnt")) \
         .withColumn("diet", F.lit(""))
     unfiltered = per_diet.withColumnRenamed("diet_type", "diet").unionByName(per_all)
     plain = queries.where(F.col("term") == "")
-    plain_counts = plain.join(unfiltered, on="diet", how="inner")
-    counts = term_counts.unionByName(plain_counts.select("diet", "term", "bucket", "cnt"))
+    counts = plain.join(unfiltered, on="diet", how="inner").select("diet", "term", "bucket", "cnt")
+    if tq is not None:
+        counts = counts.unionByName(term_counts)
 
     # Starting position of each bucket within each query's matches; the window
     # per query spans at most one row per bucket.
@@ -198,19 +223,22 @@ def answer_queries(index: RecipeIndex, requests: DataFrame) -> DataFrame:
 
     # Buckets overlapping each requested window, deduplicated per query.
     live = req.where(F.col("lo") <= F.col("hi")).select("diet", "term", "lo", "hi").distinct()
-    needed = live.join(starts, on=["diet", "term"], how="inner").where(
+    needed = live.join(fresh(starts), on=["diet", "term"], how="inner").where(
         (F.col("before") < F.col("hi")) & (F.col("before") + F.col("cnt") >= F.col("lo"))
     ).select("diet", "term", "bucket", "before").distinct()
 
     # Matches inside the needed buckets, ranked within (query, bucket).
-    term_side = tq.join(needed, on=["diet", "term", "bucket"], how="inner").select(
-        "diet", "term", "bucket", "before", "id")
     plain_needed = needed.where(F.col("term") == "")
-    plain_side = plain_needed.join(docs, on="bucket", how="inner").where(
-        (F.col("diet") == "") | (F.col("diet") == F.col("diet_type"))).select(
-        "diet", "term", "bucket", "before", "id")
+    side_all = plain_needed.where(F.col("diet") == "").join(fresh(docs), on="bucket", how="inner")
+    side_diet = plain_needed.where(F.col("diet") != "").join(
+        fresh(docs).withColumnRenamed("diet_type", "diet"), on=["bucket", "diet"], how="inner")
+    cols = ["diet", "term", "bucket", "before", "id"]
+    ranked_input = side_all.select(*cols).unionByName(side_diet.select(*cols))
+    if tq is not None:
+        term_side = tq.join(fresh(needed), on=["diet", "term", "bucket"], how="inner").select(*cols)
+        ranked_input = ranked_input.unionByName(term_side)
     ranked_w = Window.partitionBy("diet", "term", "bucket").orderBy("id")
-    ranked = term_side.unionByName(plain_side).withColumn(
+    ranked = ranked_input.withColumn(
         "position", (F.col("before") + F.row_number().over(ranked_w)).cast("long"))
 
     # Each request's positions, then the documents at them.
@@ -224,8 +252,8 @@ def answer_queries(index: RecipeIndex, requests: DataFrame) -> DataFrame:
     empty = req.where(F.col("lo") > F.col("hi")).select(
         "request_id", "page", "page_size", "total_count", "total_pages",
         F.lit(None).cast("long").alias("position"), F.lit(None).cast("string").alias("id"))
-    cols = ["request_id", "page", "page_size", "total_count", "total_pages", "position", "id"]
-    return found.select(*cols).unionByName(empty.select(*cols))
+    out_cols = ["request_id", "page", "page_size", "total_count", "total_pages", "position", "id"]
+    return found.select(*out_cols).unionByName(empty.select(*out_cols))
 
 
 def normalize_search_requests(requests: DataFrame) -> DataFrame:
@@ -247,27 +275,38 @@ def normalize_search_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def search_requests_batch(requests: DataFrame, docs: DataFrame,
-                          rows_per_bucket: int = 1 << 16) -> DataFrame:
+def search_requests_batch(requests: DataFrame, docs: DataFrame, out_path: str,
+                          rows_per_bucket: int = 1 << 14) -> DataFrame:
     """Answer every logged search: one row per request and returned document;
-    invalid paging text gives one row with valid false and null fields."""
-    norm = normalize_search_requests(requests)
-    valid = norm.where(F.col("valid"))
-    index = build_index(docs, rows_per_bucket)
-    answered = answer_queries(index, valid).withColumn("valid", F.lit(True))
-    invalid = norm.where(~F.col("valid")).select(
-        "request_id", F.lit(False).alias("valid"),
-        *[F.lit(None).cast("long").alias(c) for c in
-          ["page", "page_size", "total_count", "total_pages", "position"]],
-        F.lit(None).cast("string").alias("id"))
-    cols = ["request_id", "valid", "page", "page_size", "total_count", "total_pages",
-            "position", "id"]
-    return answered.select(*cols).unionByName(invalid.select(*cols))
+    invalid paging text gives one row with valid false and null fields.
+
+    The answers are written to ``out_path`` (Parquet) and returned read back;
+    intermediate match tables are cached only while the answers are written.
+    """
+    spark = requests.sparkSession
+    scope = CacheScope()
+    try:
+        norm = scope.keep(normalize_search_requests(requests))
+        valid = norm.where(F.col("valid"))
+        index = build_index(docs, rows_per_bucket)
+        answered = answer_queries(index, valid, scope).withColumn("valid", F.lit(True))
+        invalid = norm.where(~F.col("valid")).select(
+            "request_id", F.lit(False).alias("valid"),
+            *[F.lit(None).cast("long").alias(c) for c in
+              ["page", "page_size", "total_count", "total_pages", "position"]],
+            F.lit(None).cast("string").alias("id"))
+        cols = ["request_id", "valid", "page", "page_size", "total_count", "total_pages",
+                "position", "id"]
+        answered.select(*cols).unionByName(invalid.select(*cols)) \
+            .write.mode("overwrite").parquet(out_path)
+    finally:
+        scope.release()
+    return spark.read.parquet(out_path)
 
 
 def search_page(docs: DataFrame, diet: str | None, term: str | None,
                 page: str | None, page_size: str | None,
-                rows_per_bucket: int = 1 << 16) -> DataFrame:
+                rows_per_bucket: int = 1 << 14) -> DataFrame:
     """One page of the search API: position, id, page, page_size, total_count
     and total_pages. Unreadable paging text returns no rows."""
     spark = docs.sparkSession

@@ -28,15 +28,35 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     """Join a statistics table to a large one, broadcasting it only when its
     measured row count is within ``max_rows``.
 
-    The small side is cached and counted first; beyond the bound the join is
-    left to a shuffle, where adaptive execution splits skewed keys.
+    At most ``max_rows + 1`` rows of the small side are fetched; within the
+    bound they are broadcast as a local table (so the statistics are computed
+    once and nothing stays cached). Beyond it the join is left to a shuffle,
+    where adaptive execution splits skewed keys.
     """
-    small = small.persist()
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        local = big.sparkSession.createDataFrame(rows, small.schema)
+        return big.join(F.broadcast(local), on=on, how=how)
     return big.join(small, on=on, how=how)
 
 
+class CacheScope:
+    """Caches DataFrames for the length of one job and releases them after."""
+
+    def __init__(self) -> None:
+        self.frames: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist()
+        self.frames.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self.frames:
+            df.unpersist()
+        self.frames.clear()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext's checkpoint folder at the session's shared
     ``spark.checkpoint.dir`` and return it."""
