@@ -141,7 +141,9 @@ def approx_profile(raw: DataFrame, cleaned: DataFrame, lg_k: int = 14) -> DataFr
     coupons, so counts under a hundred come out exact.
     """
     def est(c):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
+        # The sketch skips empty strings; a fixed prefix keeps '' countable and
+        # leaves distinct values distinct.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col(c)), lg_k))
     return cleaned.agg(
         F.count(F.lit(1)).alias("row_count"),
         est("diet_type").alias("approx_diets"),

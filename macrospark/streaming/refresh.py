@@ -137,6 +137,7 @@ def run_refresh_stream(spark: SparkSession, conf: RefreshStream, timeout_s: floa
     """
     stream = (spark.readStream.schema(UPLOAD_SCHEMA)
               .option("maxFilesPerTrigger", conf.max_files_per_trigger)
+              .option("recursiveFileLookup", "true")
               .parquet(conf.landing_dir)
               .dropDuplicates(["upload_id"]))
     query = (stream.writeStream
