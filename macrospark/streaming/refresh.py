@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from macrospark.operators.clean import impute_macros
 from macrospark.operators.documents import diet_documents, recipe_documents
 from macrospark.plans.snapshots import SCOPE, utc_iso_seconds, valid_records
+from macrospark.session import CacheScope
 from macrospark.schema import (DIET_DOC_COLUMNS, DIET_DOC_SCHEMA, RECIPE_DOC_COLUMNS,
                                RECIPE_DOC_SCHEMA, UPLOAD_SCHEMA)
 from macrospark.sources.store import DocumentCollection
@@ -64,31 +65,35 @@ def _latest_per_id(docs: DataFrame, cols) -> DataFrame:
     return docs.groupBy("id").agg(pick.alias("d")).select("d.*")
 
 
-def batch_outputs(batch: DataFrame, source_prefix: str):
-    """Summaries, diet documents and recipe documents of one batch of uploads."""
+def batch_outputs(batch: DataFrame, source_prefix: str, cache: CacheScope):
+    """Summaries, diet documents and recipe documents of one batch of uploads.
+
+    The parsed uploads, cleaned records and both document sets are cached in
+    ``cache`` for the batch, so each is computed once for the three writes.
+    """
     spark = batch.sparkSession
-    parsed = parse_uploads(batch).persist()
+    parsed = cache.keep(parse_uploads(batch))
     meta = parsed.select(
         "upload_id", "file_name", "landed_at",
         utc_iso_seconds(spark, F.col("landed_at")).alias("generated_at"),
         F.concat(F.lit(source_prefix), F.col("file_name")).alias("source"),
         missing_columns(F.col("mapped")).alias("missing"),
         F.size("records").cast("long").alias("n_records"))
-    cleaned = valid_records(parsed)
+    cleaned = cache.keep(valid_records(parsed))
 
     diet_docs = diet_documents(cleaned, F.lit(None).cast("string"), F.lit(None).cast("string"),
                                scope=SCOPE).drop("generated_at", "source")
-    diet_docs = diet_docs.join(meta.select("upload_id", "landed_at", "generated_at", "source"),
-                               on="upload_id", how="inner")
+    diet_docs = cache.keep(diet_docs.join(
+        meta.select("upload_id", "landed_at", "generated_at", "source"), on="upload_id", how="inner"))
 
     imputed = impute_macros(cleaned, scope=SCOPE)
     recipe_docs = recipe_documents(imputed, F.lit(None).cast("string"),
                                    F.lit(None).cast("string"),
                                    has_name=F.col("has_recipe_name"),
                                    has_cuisine=F.col("has_cuisine_type"), scope=SCOPE)
-    recipe_docs = recipe_docs.drop("generated_at", "source").join(
+    recipe_docs = cache.keep(recipe_docs.drop("generated_at", "source").join(
         meta.select("upload_id", "landed_at", "generated_at", "source"), on="upload_id",
-        how="inner")
+        how="inner"))
 
     per_upload = diet_docs.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("documents_written"),
@@ -104,7 +109,7 @@ def batch_outputs(batch: DataFrame, source_prefix: str):
         .alias("documents_written"),
         F.when(ok, F.col("n_records")).alias("recipe_documents_written"),
         "generated_at")
-    return parsed, summaries, diet_docs, recipe_docs
+    return summaries, diet_docs, recipe_docs
 
 
 def apply_batch(conf: RefreshStream, batch: DataFrame, batch_id: int) -> None:
@@ -114,8 +119,9 @@ def apply_batch(conf: RefreshStream, batch: DataFrame, batch_id: int) -> None:
     version = batch_id + 1
     done_diets = version in diets.committed_versions()
     done_recipes = version in recipes.committed_versions()
-    parsed, summaries, diet_docs, recipe_docs = batch_outputs(batch, conf.source_prefix)
+    cache = CacheScope()
     try:
+        summaries, diet_docs, recipe_docs = batch_outputs(batch, conf.source_prefix, cache)
         summaries.write.mode("overwrite").parquet(f"{conf.summaries_path()}/batch={batch_id}")
         if not done_diets:
             new = _latest_per_id(diet_docs, DIET_DOC_COLUMNS)
@@ -126,7 +132,7 @@ def apply_batch(conf: RefreshStream, batch: DataFrame, batch_id: int) -> None:
             base = max([v for v in recipes.committed_versions() if v < version], default=0)
             recipes.write_version(recipes.merged(new, base), version)
     finally:
-        parsed.unpersist()
+        cache.release()
 
 
 def run_refresh_stream(spark: SparkSession, conf: RefreshStream, timeout_s: float | None = None):
