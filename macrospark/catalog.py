@@ -116,7 +116,7 @@ def null_profile(spark, tables_dir):
 
 
 def cleaning_audit(spark, tables_dir):
-    cleaned = _cleaned(spark, tables_dir, MACROS)
+    cleaned = C.clean_rows(extract(spark, tables_dir, MACROS), parse_once=True)
     return A.cleaning_audit(cleaned, C.trim_passes(C.drop_missing(cleaned)))
 
 

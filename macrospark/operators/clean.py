@@ -36,18 +36,23 @@ def null_tokens(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: null_if_token(c) for c in cols if c in df.columns})
 
 
-def clean_rows(df: DataFrame, text_cols=("recipe_name", "extraction_day", "extraction_time")) -> DataFrame:
+def clean_rows(df: DataFrame, text_cols=("recipe_name", "extraction_day", "extraction_time"),
+               parse_once: bool = False) -> DataFrame:
     """The shared first step of every policy: labels cleaned, macros parsed,
     other text cells kept raw with missing tokens nulled.
 
-    The cleaned values are produced by a generator (one struct per row), which
-    the optimizer does not push filters beneath: every cell is parsed once,
-    instead of once per predicate that later refers to it (the trim passes
-    refer to each macro several times).
+    With ``parse_once`` the cleaned values are produced by a generator (one
+    struct per row), which the optimizer does not push filters beneath: every
+    cell is parsed once instead of once per predicate that refers to it (the
+    trim passes refer to each macro several times). The generator also keeps
+    later projections from pruning the cleaning, so it is used only where rows
+    are filtered on cleaned values; select the needed raw columns first.
     """
     exprs = {c: null_if_token(c) for c in text_cols if c in df.columns}
     exprs.update({c: clean_label(c) for c in ("diet_type", "cuisine_type") if c in df.columns})
     exprs.update({c: parse_number(c) for c in MACROS if c in df.columns})
+    if not parse_once:
+        return df.withColumns(exprs)
     cols = [F.col(f"`{c}`") for c in df.columns if c not in exprs]
     row = F.struct(*[exprs[c].alias(c) for c in df.columns if c in exprs])
     out = df.select(*cols, F.inline(F.array(row)))
@@ -188,7 +193,7 @@ def trim_outliers(df: DataFrame, cols=MACROS, k: float = 3.0) -> DataFrame:
 
 def trim_policy(raw: DataFrame) -> DataFrame:
     """Clean raw rows under the trim policy: drop incomplete rows, trim outliers."""
-    return trim_outliers(drop_missing(clean_rows(raw)))
+    return trim_outliers(drop_missing(clean_rows(raw, parse_once=True)))
 
 
 def skip_policy(raw: DataFrame) -> DataFrame:

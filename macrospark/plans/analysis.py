@@ -69,10 +69,11 @@ class ImputeAnalysis:
     highest_protein: DataFrame
 
 
-def impute_analysis(raw: DataFrame, top_n: int = 5) -> ImputeAnalysis:
+def impute_analysis(raw: DataFrame, top_n: int = 5, cleaned: DataFrame | None = None) -> ImputeAnalysis:
     """All outputs of the impute analysis, sharing one cleaning plan. Fails
-    unless the diet, cuisine and macro columns are all present."""
-    cleaned = impute_cleaned(require_columns(raw))
+    unless the diet, cuisine and macro columns are all present. ``cleaned``
+    may be supplied (for example a cached copy of ``impute_cleaned(raw)``)."""
+    cleaned = impute_cleaned(require_columns(raw)) if cleaned is None else cleaned
     imputed = C.impute_macros(cleaned)
     return ImputeAnalysis(
         enriched=add_ratios(imputed).select(*ENRICHED_COLUMNS),
@@ -89,20 +90,20 @@ def impute_analysis_run(raw: DataFrame, out_dir: str, top_n: int = 5) -> DataFra
     ``top_protein``, ``modal_cuisine`` and ``highest_protein``. Returns the
     enriched rows.
 
-    The enriched rows are cached while the reports are written, and the rows
+    The cleaned rows are cached while the reports are written, and the rows
     returned are read back from the written CSV, so the extract is scanned and
     parsed once for the whole run.
     """
-    result = impute_analysis(raw, top_n)
-    enriched = result.enriched.persist()
+    cleaned = impute_cleaned(require_columns(raw)).persist()
     try:
-        write_csv(enriched, f"{out_dir}/enriched")
+        result = impute_analysis(raw, top_n, cleaned)
+        write_csv(result.enriched, f"{out_dir}/enriched")
         write_csv(result.averages, f"{out_dir}/averages")
         write_csv(result.top_protein, f"{out_dir}/top_protein")
         write_csv(result.modal_cuisine, f"{out_dir}/modal_cuisine")
         write_csv(result.highest_protein, f"{out_dir}/highest_protein")
     finally:
-        enriched.unpersist()
+        cleaned.unpersist()
     return read_csv(raw.sparkSession, f"{out_dir}/enriched", schema=result.enriched.schema)
 
 
@@ -140,7 +141,7 @@ def trim_exploration(raw: DataFrame, cleaned: DataFrame | None = None,
     """All outputs of the trim exploration. ``cleaned`` rows and the trim
     ``passes`` may be supplied (for example with cached survivors) to share
     one computation."""
-    cleaned = C.clean_rows(raw) if cleaned is None else cleaned
+    cleaned = C.clean_rows(raw, parse_once=True) if cleaned is None else cleaned
     passes = C.trim_passes(C.drop_missing(cleaned)) if passes is None else passes
     survivors = passes[-1]
     diets = A.avg_macros_by(survivors, "diet_type")
@@ -162,7 +163,7 @@ def trim_exploration_run(raw: DataFrame, out_dir: str) -> DataFrame:
 
     The trim survivors are cached while the reports are written.
     """
-    cleaned = C.clean_rows(raw)
+    cleaned = C.clean_rows(raw, parse_once=True)
     passes = C.trim_passes(C.drop_missing(cleaned))
     survivors = passes[-1].persist()
     try:
@@ -217,7 +218,7 @@ def skip_report_run(raw: DataFrame, out_path: str, generated_at: str, source_fil
 
 def policy_comparison(raw: DataFrame) -> DataFrame:
     """Per diet averages and line counts under impute, trim and skip."""
-    cleaned = C.clean_rows(raw)
+    cleaned = C.clean_rows(raw, parse_once=True)
     filled = C.fill_missing_label(cleaned, ["diet_type"])
     g = A.impute_group_averages(filled)
     from macrospark.functions import round_half_even
