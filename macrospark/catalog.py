@@ -38,9 +38,9 @@ REPORT_TIME = "2027-01-01 00:00:00"
 REPORT_FILE = "All_Diets.csv"
 REPORT_CONTAINER = "raw-recipes"
 DIET = " Vegan "
-TERM = " Bowl "
+TERM = " Tofu "
 PAGE, PAGE_SIZE = "2", "15"
-LOOKUP_ID = "vegan-1"
+LOOKUP_ID = "dash-100"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM stored_recipe_docs WHERE id = 'vegan-1'
+SELECT * FROM stored_recipe_docs WHERE id = 'dash-100'

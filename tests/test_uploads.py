@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import io
 import os
+import tempfile
 
 import pandas as pd
 import pytest
 
 from macrospark.schema import HEADER_MAP, KNOWN_COLUMNS, UPLOAD_SCHEMA
 from macrospark.sources import uploads as U
+from macrospark.sources.files import scan_csv
 
 
 def uploads_df(spark, contents):
@@ -100,3 +102,22 @@ def test_landed_tables_match_pandas(spark, folder):
             continue
         expected = pandas_records(row.content)
         assert sorted(mine.get(row.upload_id, [])) == sorted(expected), row.upload_id
+
+
+def test_scan_csv_file_maps_headers_and_tokens(spark):
+    # A made-up recipe CSV file for the test.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/recipes.csv", "w") as f:
+        f.write('Diet_type,Recipe_name,Protein (g),Carbs(g),Fat(g),Cuisine_type,Notes\n'
+                'keto,"Egg, ""Bowl""",10,0,20,french,"a\nb"\n'
+                '\n'
+                'NA,Soup,N/A,5,1,,x\n')
+    df = scan_csv(spark, f"{folder}/recipes.csv")
+    assert df.columns == ["diet_type", "recipe_name", "protein_g", "carbs_g", "fat_g",
+                          "cuisine_type", "Notes"]
+    rows = df.collect()
+    assert rows[0].recipe_name == 'Egg, "Bowl"' and rows[0].Notes == "a\nb"
+    assert rows[1].diet_type is None and rows[1].protein_g is None and rows[1].cuisine_type is None
+    assert len(rows) == 2
+    with pytest.raises(Exception):
+        scan_csv(spark, f"{folder}/missing.csv").collect()
