@@ -212,7 +212,9 @@ def answer_queries(index: RecipeIndex, requests: DataFrame,
     starts = counts.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
     totals = counts.groupBy("diet", "term").agg(F.sum("cnt").alias("total_count"))
 
-    req = requests.join(totals, on=["diet", "term"], how="left").withColumn(
+    # Per-query tables are bounded by the number of distinct queries, so they
+    # are broadcast when their measured size allows.
+    req = join_small(requests, totals, on=["diet", "term"], how="left").withColumn(
         "total_count", F.coalesce(F.col("total_count"), F.lit(0)).cast("long"))
     req = req.withColumns({
         "lo": (F.col("page") - 1) * F.col("page_size") + 1,
@@ -223,19 +225,22 @@ def answer_queries(index: RecipeIndex, requests: DataFrame,
 
     # Buckets overlapping each requested window, deduplicated per query.
     live = req.where(F.col("lo") <= F.col("hi")).select("diet", "term", "lo", "hi").distinct()
-    needed = live.join(fresh(starts), on=["diet", "term"], how="inner").where(
+    needed = join_small(live, fresh(starts), on=["diet", "term"], how="inner").where(
         (F.col("before") < F.col("hi")) & (F.col("before") + F.col("cnt") >= F.col("lo"))
     ).select("diet", "term", "bucket", "before").distinct()
 
     # Matches inside the needed buckets, ranked within (query, bucket).
     plain_needed = needed.where(F.col("term") == "")
-    side_all = plain_needed.where(F.col("diet") == "").join(fresh(docs), on="bucket", how="inner")
-    side_diet = plain_needed.where(F.col("diet") != "").join(
-        fresh(docs).withColumnRenamed("diet_type", "diet"), on=["bucket", "diet"], how="inner")
+    side_all = join_small(fresh(docs), plain_needed.where(F.col("diet") == ""),
+                          on="bucket", how="inner")
+    side_diet = join_small(fresh(docs).withColumnRenamed("diet_type", "diet"),
+                           plain_needed.where(F.col("diet") != ""),
+                           on=["bucket", "diet"], how="inner")
     cols = ["diet", "term", "bucket", "before", "id"]
     ranked_input = side_all.select(*cols).unionByName(side_diet.select(*cols))
     if tq is not None:
-        term_side = tq.join(fresh(needed), on=["diet", "term", "bucket"], how="inner").select(*cols)
+        term_side = join_small(tq, fresh(needed), on=["diet", "term", "bucket"],
+                               how="inner").select(*cols)
         ranked_input = ranked_input.unionByName(term_side)
     ranked_w = Window.partitionBy("diet", "term", "bucket").orderBy("id")
     ranked = ranked_input.withColumn(
