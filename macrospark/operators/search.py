@@ -328,7 +328,9 @@ def search_page(docs: DataFrame, diet: str | None, term: str | None,
                                 "request_id long, diet string, term string, page long, "
                                 "page_size long")
     out = answer_queries(build_index(docs, rows_per_bucket), req)
-    return out.select("position", "id", "page", "page_size", "total_count", "total_pages")
+    # One page holds at most MAX_PAGE_SIZE rows, so ordering it is trivial.
+    return out.select("position", "id", "page", "page_size", "total_count",
+                      "total_pages").orderBy("position")
 
 
 def lookup_requests_batch(requests: DataFrame, docs: DataFrame) -> DataFrame:
