@@ -55,9 +55,12 @@ def enriched_rows(raw: DataFrame) -> DataFrame:
 
 
 def top_protein(imputed: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` highest-protein lines per diet (ties by line number)."""
+    """The ``n`` highest-protein lines per diet (ties by line number), listed
+    by diet, then rank. The result holds at most ``n`` rows per diet, so the
+    final ordering sorts a small table."""
     top = top_n_per_group(imputed, "diet_type", "protein_g", "line_no", n)
-    return top.select("diet_type", "rank", "line_no", "recipe_name", "cuisine_type", "protein_g")
+    return top.select("diet_type", "rank", "line_no", "recipe_name", "cuisine_type",
+                      "protein_g").orderBy("diet_type", "rank")
 
 
 @dataclass

@@ -144,6 +144,8 @@ def run_refresh_stream(spark: SparkSession, conf: RefreshStream, timeout_s: floa
     stream = (spark.readStream.schema(UPLOAD_SCHEMA)
               .option("maxFilesPerTrigger", conf.max_files_per_trigger)
               .option("recursiveFileLookup", "true")
+              # Every landed notification counts, however old its file is.
+              .option("maxFileAge", "36500d")
               .parquet(conf.landing_dir)
               .dropDuplicates(["upload_id"]))
     query = (stream.writeStream
