@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from macrospark.functions import strip_ws, unicode_lower
 from macrospark.functions.text import WHITESPACE_CHARS
+from macrospark.operators.windows import MAX_BUCKETS
 from macrospark.session import CacheScope, ensure_checkpoint_dir, join_small
 
 DEFAULT_PAGE_SIZE = 20
@@ -111,7 +112,7 @@ class RecipeIndex:
 def build_index(docs: DataFrame, rows_per_bucket: int = 1 << 14) -> RecipeIndex:
     slim = docs.select("id", "diet_type", "recipe_name_lower")
     n = slim.count()
-    nb = max(1, -(-n // rows_per_bucket))
+    nb = min(max(1, -(-n // rows_per_bucket)), MAX_BUCKETS)
     ranged = slim.repartitionByRange(nb, "id").withColumn("bucket", F.spark_partition_id())
     ensure_checkpoint_dir(docs.sparkSession)
     return RecipeIndex(ranged.checkpoint(eager=True), nb)

@@ -14,7 +14,7 @@ from macrospark.functions import clean_label, parse_number
 from macrospark.operators.clean import MISSING_LABEL, impute_macros
 from macrospark.operators.documents import diet_documents, recipe_documents
 from macrospark.schema import MACROS
-from macrospark.sources.uploads import parse_uploads, require_columns, scan_records
+from macrospark.sources.uploads import missing_columns, parse_uploads, scan_records
 
 SCOPE = ("upload_id",)
 
@@ -30,8 +30,8 @@ def utc_iso_seconds(spark: SparkSession, ts) -> F.Column:
 def valid_records(parsed: DataFrame) -> DataFrame:
     """Cleaned records of uploads that pass header validation, labels filled
     with 'nan' and macros parsed (not yet imputed)."""
-    ok = require_columns(parsed).where("passed").select("upload_id")
-    recs = scan_records(parsed.join(ok, on="upload_id", how="left_semi"))
+    # Validity is a property of each parsed upload row: a filter, not a join.
+    recs = scan_records(parsed.where(F.size(missing_columns(F.col("mapped"))) == 0))
     return recs.withColumns({
         "diet_type": F.coalesce(clean_label("diet_type"), F.lit(MISSING_LABEL)),
         "cuisine_type": F.coalesce(clean_label("cuisine_type"), F.lit(MISSING_LABEL)),
