@@ -310,22 +310,47 @@ def search_requests_batch(requests: DataFrame, docs: DataFrame, out_path: str,
     return spark.read.parquet(out_path)
 
 
+# Pages ending at or before this position are served by a bounded top-k.
+SHALLOW_PAGE_LIMIT = 10_000
+PAGE_SCHEMA = ("position bigint, id string, page bigint, page_size bigint, "
+               "total_count bigint, total_pages bigint")
+
+
 def search_page(docs: DataFrame, diet: str | None, term: str | None,
                 page: str | None, page_size: str | None,
                 rows_per_bucket: int = 1 << 14) -> DataFrame:
     """One page of the search API: position, id, page, page_size, total_count
-    and total_pages. Unreadable paging text returns no rows."""
+    and total_pages, in position order. Unreadable paging text returns no rows.
+
+    The filters reach the Parquet scan. A page ending within the first
+    SHALLOW_PAGE_LIMIT matches is a top-k by id (each task keeps at most that
+    many ids); deeper pages rank matches inside bounded id ranges instead.
+    """
     spark = docs.sparkSession
     try:
         p = parse_int_arg(page, 1)
         s = parse_int_arg(page_size, DEFAULT_PAGE_SIZE)
     except ValueError:
-        return spark.createDataFrame([], "position bigint, id string, page bigint, "
-                                         "page_size bigint, total_count bigint, "
-                                         "total_pages bigint")
+        return spark.createDataFrame([], PAGE_SCHEMA)
     p, s = clamp_paging(max(min(p, PAGE_CEILING), -PAGE_CEILING),
                         max(min(s, PAGE_CEILING), -PAGE_CEILING))
-    req = spark.createDataFrame([(0, normalize_arg(diet), normalize_arg(term), p, s)],
+    d, t = normalize_arg(diet), normalize_arg(term)
+    matches = search_by_name(filter_by_diet(docs, d), t).select("id")
+    total = matches.count()
+    pages = max(-(-total // s), 1)
+    lo, hi = (p - 1) * s + 1, min(p * s, total)
+    if lo > hi:
+        return spark.createDataFrame([(None, None, p, s, total, pages)], PAGE_SCHEMA)
+    if hi <= SHALLOW_PAGE_LIMIT:
+        top = matches.orderBy("id").limit(hi)
+        # At most SHALLOW_PAGE_LIMIT rows remain, so one ordered window is bounded.
+        ranked = top.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("long"))
+        out = ranked.where(F.col("position") >= lo).select(
+            "position", "id", F.lit(p).cast("long").alias("page"),
+            F.lit(s).cast("long").alias("page_size"), F.lit(total).cast("long").alias("total_count"),
+            F.lit(pages).cast("long").alias("total_pages"))
+        return out.orderBy("position")
+    req = spark.createDataFrame([(0, d, t, p, s)],
                                 "request_id long, diet string, term string, page long, "
                                 "page_size long")
     out = answer_queries(build_index(docs, rows_per_bucket), req)

@@ -111,3 +111,11 @@ def test_batch_lookup(spark, docs):
     assert set(got) == {1, 2}
     assert got[1].found and got[1].id == "keto-1"
     assert not got[2].found and got[2].id is None
+
+
+def test_deep_pages_use_ranges_and_agree(spark, docs, monkeypatch):
+    shallow = S.search_page(docs, None, None, "2", "2").collect()
+    monkeypatch.setattr(S, "SHALLOW_PAGE_LIMIT", 0)
+    deep = S.search_page(docs, None, None, "2", "2", rows_per_bucket=2).collect()
+    assert [(r.position, r.id) for r in deep] == [(r.position, r.id) for r in shallow]
+    assert [(r.position, r.id) for r in deep] == [(3, "keto-2"), (4, "paleo-5")]
