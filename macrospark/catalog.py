@@ -111,13 +111,12 @@ def row_ordinal(spark, tables_dir):
 
 
 def null_profile(spark, tables_dir):
-    raw = extract(spark, tables_dir, STATS)
-    return A.null_profile(C.coerce_numeric(raw), P.impute_rows(raw))
+    return A.null_profile(P.impute_cleaned(extract(spark, tables_dir, STATS)))
 
 
 def cleaning_audit(spark, tables_dir):
     cleaned = C.clean_rows(extract(spark, tables_dir, MACROS), parse_once=True)
-    return A.cleaning_audit(cleaned, C.trim_passes(C.drop_missing(cleaned)))
+    return A.cleaning_audit(cleaned, C.trim_bounds(C.drop_missing(cleaned)))
 
 
 # ---------------------------------------------------------------- averages

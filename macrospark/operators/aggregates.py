@@ -95,41 +95,50 @@ def most_common(df: DataFrame, key: str, value: str, count_name: str) -> DataFra
     return best.select(key, F.col("b.v").alias(value), (-F.col("b.nc")).alias(count_name))
 
 
-def null_profile(parsed: DataFrame, imputed: DataFrame, cols=MACROS) -> DataFrame:
-    """Missing macro cells after parsing, and cells still missing after impute."""
-    before = parsed.agg(*[F.count_if(F.col(c).isNull()).alias(f"missing_{c.split('_')[0]}")
-                          for c in cols])
-    still = reduce(lambda a, b: a + b,
-                   [F.count_if(F.col(c).isNull()) for c in cols])
-    after = imputed.agg(still.alias("missing_after_impute"))
-    # Both sides are single-row global aggregates.
-    return before.crossJoin(after)
+def null_profile(cleaned: DataFrame, key: str = "diet_type", cols=MACROS) -> DataFrame:
+    """Missing macro cells after parsing, and cells still missing after impute,
+    from the one per-diet aggregation the impute fill uses.
+
+    A cell stays missing only when its diet has no value and no diet has one,
+    so the count after impute is the sum of missing cells in groups whose fill
+    value is null. ``cleaned`` has labels filled and macros parsed.
+    """
+    fills = impute_fill_values(group_macro_stats(cleaned, key, cols), key, cols)
+    missing = {c: F.col("_n") - F.col(f"_k_{c}") for c in cols}
+    after = reduce(lambda a, b: a + b, [
+        F.sum(F.when(F.col(f"_fill_{c}").isNull(), missing[c]).otherwise(F.lit(0))) for c in cols])
+    out = fills.agg(*[F.coalesce(F.sum(missing[c]), F.lit(0)).cast("long")
+                      .alias(f"missing_{c.split('_')[0]}") for c in cols],
+                    F.coalesce(after, F.lit(0)).cast("long").alias("missing_after_impute"))
+    return out
 
 
 def dataset_profile(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Row count, the raw table's column names, and the exact distinct
-    non-null cleaned diets, ascending."""
-    diets = cleaned.where(F.col("diet_type").isNotNull()).select("diet_type").distinct()
-    listed = diets.agg(F.count(F.lit(1)).alias("distinct_diets"),
-                       F.sort_array(F.collect_list("diet_type")).alias("diets"))
-    counted = raw.agg(F.count(F.lit(1)).alias("row_count"))
+    non-null cleaned diets, ascending, in one pass: lines per cleaned diet,
+    then one row over those groups."""
+    per_diet = cleaned.groupBy("diet_type").agg(F.count(F.lit(1)).alias("_n"))
+    listed = per_diet.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
+        F.count("diet_type").alias("distinct_diets"),
+        F.sort_array(F.collect_list("diet_type")).alias("diets"))
     cols = F.array(*[F.lit(c) for c in raw.columns]).alias("columns")
-    return counted.crossJoin(listed).select("row_count", cols, "distinct_diets", "diets")
-
-
-def cleaning_audit(cleaned: DataFrame, passes) -> DataFrame:
-    """Lines in, lines dropped as incomplete, and survivors of each trim pass.
-
-    ``passes`` are the DataFrames after each trim pass; each count is a global
-    aggregate (one row), so the cross joins are single-row.
-    """
-    from macrospark.operators.clean import all_present
-    base = cleaned.agg(F.count(F.lit(1)).alias("rows_in"),
-                       F.count_if(~all_present()).alias("rows_dropped_missing"))
+    return listed.select("row_count", cols, "distinct_diets", "diets")
+
+
+def cleaning_audit(cleaned: DataFrame, bounds) -> DataFrame:
+    """Lines in, lines dropped as incomplete, and survivors of each trim pass,
+    in one aggregate: ``bounds`` are the (column, lower, upper) literals of the
+    sequential passes, so each pass's survivors are a condition on the row."""
+    from macrospark.operators.clean import _within, all_present
+    conds, cur = [], all_present()
+    for c, lo, hi in bounds:
+        cur = cur & _within(c, lo, hi)
+        conds.append(cur)
     names = ["rows_after_protein", "rows_after_carbs", "rows_after_fat"]
-    for name, p in zip(names, passes):
-        base = base.crossJoin(p.agg(F.count(F.lit(1)).alias(name)))
-    return base
+    return cleaned.agg(F.count(F.lit(1)).alias("rows_in"),
+                       F.count_if(~all_present()).alias("rows_dropped_missing"),
+                       *[F.count_if(cond).alias(n) for cond, n in zip(conds, names)])
 
 
 def approx_profile(raw: DataFrame, cleaned: DataFrame, lg_k: int = 14) -> DataFrame:

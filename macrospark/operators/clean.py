@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrospark.functions import clean_label, null_if_token, parse_number
@@ -66,13 +66,14 @@ def fill_missing_label(df: DataFrame, cols=("diet_type",)) -> DataFrame:
 
 def group_macro_stats(df: DataFrame, key: str = "diet_type", cols=MACROS,
                       scope=()) -> DataFrame:
-    """Per group: line count and the mean of each macro's present values.
+    """Per group: line count, and per macro the mean and count of present values.
 
     ``scope`` adds outer keys (for example one snapshot) so several independent
     inputs are cleaned in one pass.
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.avg(c).alias(f"_mean_{c}") for c in cols]
+    aggs += [F.count(c).alias(f"_k_{c}") for c in cols]
     return df.groupBy(*scope, key).agg(*aggs)
 
 
@@ -83,22 +84,22 @@ def impute_fill_values(stats: DataFrame, key: str = "diet_type", cols=MACROS,
     The diet mean when the diet has values; otherwise the column mean taken
     after the diet fill, which equals sum(n_g * mean_g) / sum(n_g) over the
     groups that have a mean (n_g counts every line of the group).
+
+    The column mean is a window over the aggregated groups (one row per group,
+    partitioned by ``scope``), so the statistics are computed once and no
+    window ever spans the data itself.
     """
-    glob_aggs = []
+    w = Window.partitionBy(*scope) if scope else Window.partitionBy()
+    glob = {}
     for c in cols:
         m = F.col(f"_mean_{c}")
-        glob_aggs.append(
-            F.try_divide(F.sum(F.col("_n") * m), F.sum(F.when(m.isNotNull(), F.col("_n"))))
-            .alias(f"_global_{c}"))
-    if scope:
-        glob = stats.groupBy(*scope).agg(*glob_aggs)
-        joined = stats.join(glob, on=list(scope), how="left")
-    else:
-        # A global aggregate is exactly one row: safe to broadcast.
-        joined = stats.crossJoin(F.broadcast(stats.agg(*glob_aggs)))
+        glob[f"_global_{c}"] = F.try_divide(F.sum(F.col("_n") * m).over(w),
+                                            F.sum(F.when(m.isNotNull(), F.col("_n"))).over(w))
+    joined = stats.withColumns(glob)
     return joined.select(
         *scope, key, "_n",
         *[F.col(f"_mean_{c}") for c in cols],
+        *[F.col(f"_k_{c}") for c in cols],
         *[F.coalesce(F.col(f"_mean_{c}"), F.col(f"_global_{c}")).alias(f"_fill_{c}") for c in cols],
     )
 
@@ -155,16 +156,12 @@ def sigma_bounds(df: DataFrame, col: str, k: float = 3.0):
     return row["lo"], row["hi"]
 
 
-def trim_passes(df: DataFrame, cols=MACROS, k: float = 3.0):
-    """The sequential three-sigma filter; returns the survivors after each pass.
+def trim_bounds(df: DataFrame, cols=MACROS, k: float = 3.0):
+    """The (column, lower, upper) bounds of each sequential three-sigma pass.
 
     Each pass uses the mean and sample deviation of its own input, so the
-    passes cannot be fused. Bounds are inclusive; with fewer than two rows the
-    deviation is null and nothing survives.
-
-    The three statistics jobs read a cached copy of the input, so it is parsed
-    once for all of them; the returned plans filter the original input with
-    literal bounds and do not depend on the cache, which is released.
+    passes cannot be fused. The three statistics jobs read a cached copy of
+    the input, so it is parsed once for all of them; the cache is released.
     """
     cached = df.persist()
     try:
@@ -175,6 +172,16 @@ def trim_passes(df: DataFrame, cols=MACROS, k: float = 3.0):
             current = current.where(_within(c, lo, hi))
     finally:
         cached.unpersist()
+    return bounds
+
+
+def trim_passes(df: DataFrame, cols=MACROS, k: float = 3.0, bounds=None):
+    """The sequential three-sigma filter; returns the survivors after each pass.
+
+    Bounds are inclusive; with fewer than two rows the deviation is null and
+    nothing survives. The returned plans filter the input with literal bounds.
+    """
+    bounds = trim_bounds(df, cols, k) if bounds is None else bounds
     out, current = [], df
     for c, lo, hi in bounds:
         current = current.where(_within(c, lo, hi))

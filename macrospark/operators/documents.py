@@ -3,7 +3,7 @@ the summary a refresh reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrospark.functions import round_half_even, unicode_lower
@@ -28,12 +28,10 @@ def diet_documents(cleaned: DataFrame, generated_at: str, source: str,
     v = F.col("avg_protein_g")
     usable = v.isNotNull() & ~F.isnan(v)
     pick = F.min(F.when(usable, F.struct((-v).alias("v"), F.col("diet_type").alias("k"))))
-    if scope:
-        winners = g.groupBy(*scope).agg(pick.alias("_w"))
-        g = g.join(winners, on=list(scope), how="left")
-    else:
-        # A global aggregate is one row: safe to broadcast.
-        g = g.crossJoin(F.broadcast(g.agg(pick.alias("_w"))))
+    # The winner is a window over the aggregated diets (one row per diet,
+    # partitioned by scope), so the statistics are computed once.
+    w = Window.partitionBy(*scope) if scope else Window.partitionBy()
+    g = g.withColumn("_w", pick.over(w))
     flag = F.coalesce(F.col("diet_type") == F.col("_w.k"), F.lit(False))
     gen = generated_at if not isinstance(generated_at, str) else F.lit(generated_at)
     src = source if not isinstance(source, str) else F.lit(source)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrospark.functions import round_half_even
 from macrospark.operators import aggregates as A
 from macrospark.operators import clean as C
 from macrospark.operators.rankings import most_frequent, top_by_metric
@@ -139,14 +140,15 @@ def top_cuisine_macros(survivors: DataFrame, cuisines: DataFrame, n: int = 10) -
         "cuisine_type", *[f"avg_{c}" for c in MACROS])
 
 
-def trim_exploration(raw: DataFrame, cleaned: DataFrame | None = None,
-                     passes=None) -> TrimExploration:
-    """All outputs of the trim exploration. ``cleaned`` rows and the trim
-    ``passes`` may be supplied (for example with cached survivors) to share
-    one computation."""
+def trim_exploration(raw: DataFrame, cleaned: DataFrame | None = None, bounds=None,
+                     survivors: DataFrame | None = None) -> TrimExploration:
+    """All outputs of the trim exploration. ``cleaned`` rows, the trim
+    ``bounds`` and the ``survivors`` (for example a cached copy) may be
+    supplied to share one computation."""
     cleaned = C.clean_rows(raw, parse_once=True) if cleaned is None else cleaned
-    passes = C.trim_passes(C.drop_missing(cleaned)) if passes is None else passes
-    survivors = passes[-1]
+    bounds = C.trim_bounds(C.drop_missing(cleaned)) if bounds is None else bounds
+    if survivors is None:
+        survivors = C.trim_passes(C.drop_missing(cleaned), bounds=bounds)[-1]
     diets = A.avg_macros_by(survivors, "diet_type")
     shares = macro_share(diets)
     cuisines = A.avg_macros_by(survivors, "cuisine_type", count_as="recipe_count")
@@ -155,7 +157,7 @@ def trim_exploration(raw: DataFrame, cleaned: DataFrame | None = None,
         cuisines=cuisines,
         top_cuisines=top_cuisines_by_macro(cuisines),
         frequent_cuisine_macros=top_cuisine_macros(survivors, cuisines),
-        audit=A.cleaning_audit(cleaned, passes),
+        audit=A.cleaning_audit(cleaned, bounds),
     )
 
 
@@ -167,10 +169,10 @@ def trim_exploration_run(raw: DataFrame, out_dir: str) -> DataFrame:
     The trim survivors are cached while the reports are written.
     """
     cleaned = C.clean_rows(raw, parse_once=True)
-    passes = C.trim_passes(C.drop_missing(cleaned))
-    survivors = passes[-1].persist()
+    bounds = C.trim_bounds(C.drop_missing(cleaned))
+    survivors = C.trim_passes(C.drop_missing(cleaned), bounds=bounds)[-1].persist()
     try:
-        result = trim_exploration(raw, cleaned, [*passes[:-1], survivors])
+        result = trim_exploration(raw, cleaned, bounds, survivors)
         diets = result.diets.select("diet_type", *[f"avg_{c}" for c in MACROS],
                                     "protein_pct", "carbs_pct", "fat_pct")
         write_csv(diets, f"{out_dir}/diet_averages")
@@ -194,19 +196,22 @@ def skip_averages(raw: DataFrame) -> DataFrame:
 
 def skip_report(raw: DataFrame, generated_at: str, source_file: str, source_container: str,
                 description: str = DEFAULT_REPORT_DESCRIPTION) -> DataFrame:
-    """One metadata record with the per-diet averages nested in diet order."""
-    avgs = skip_averages(raw)
-    results = avgs.agg(F.sort_array(F.collect_list(F.struct(
-        "diet_type", *[f"avg_{c}" for c in MACROS]))).alias("results"))
-    total = raw.agg(F.count(F.lit(1)).alias("total_recipes_processed"))
-    # Both sides are single-row global aggregates.
-    return total.crossJoin(results).select(
+    """One metadata record with the per-diet averages nested in diet order.
+
+    One pass: lines and means per diet (null diets included in the line
+    total only), then one row over those groups.
+    """
+    per = C.skip_policy(raw).groupBy("diet_type").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[round_half_even(F.avg(c), 2).alias(f"avg_{c}") for c in MACROS])
+    entry = F.when(F.col("diet_type").isNotNull(),
+                   F.struct("diet_type", *[f"avg_{c}" for c in MACROS]))
+    report = per.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_recipes_processed"),
+                     F.sort_array(F.collect_list(entry)).alias("results"))
+    return report.select(
         F.lit(description).alias("description"), F.lit(generated_at).alias("generated_at"),
         F.lit(source_file).alias("source_file"), F.lit(source_container).alias("source_container"),
-        "total_recipes_processed",
-        F.coalesce("results", F.array().cast(
-            "array<struct<diet_type:string,avg_protein_g:double,avg_carbs_g:double,"
-            "avg_fat_g:double>>")).alias("results"))
+        "total_recipes_processed", "results")
 
 
 def skip_report_run(raw: DataFrame, out_path: str, generated_at: str, source_file: str,
@@ -220,17 +225,23 @@ def skip_report_run(raw: DataFrame, out_path: str, generated_at: str, source_fil
 # ------------------------------------------------------------ all policies
 
 def policy_comparison(raw: DataFrame) -> DataFrame:
-    """Per diet averages and line counts under impute, trim and skip."""
+    """Per diet averages and line counts under impute, trim and skip.
+
+    Impute and skip come from one per-diet aggregation: the skip mean of a
+    diet is the mean of its present values, and null diets form the 'nan'
+    group, which skip leaves out. Trim needs its own passes.
+    """
     cleaned = C.clean_rows(raw, parse_once=True)
     filled = C.fill_missing_label(cleaned, ["diet_type"])
-    g = A.impute_group_averages(filled)
-    from macrospark.functions import round_half_even
-    impute = g.select(F.lit("impute").alias("policy"), "diet_type",
-                      *[round_half_even(f"mean_{c}", 2).alias(f"avg_{c}") for c in MACROS],
-                      "recipe_count")
+    fills = C.impute_fill_values(C.group_macro_stats(filled))
+    count = F.col("_n").cast("long").alias("recipe_count")
+    impute = fills.select(F.lit("impute").alias("policy"), "diet_type",
+                          *[round_half_even(f"_fill_{c}", 2).alias(f"avg_{c}") for c in MACROS],
+                          count)
+    skip = fills.where(F.col("diet_type") != F.lit(C.MISSING_LABEL)).select(
+        F.lit("skip").alias("policy"), "diet_type",
+        *[round_half_even(f"_mean_{c}", 2).alias(f"avg_{c}") for c in MACROS], count)
     trim = A.avg_macros_by(C.trim_outliers(C.drop_missing(cleaned)), "diet_type",
                            count_as="recipe_count").select(F.lit("trim").alias("policy"), "*")
-    skip = A.avg_macros_by(cleaned, "diet_type", count_as="recipe_count").select(
-        F.lit("skip").alias("policy"), "*")
     cols = ["policy", "diet_type", *[f"avg_{c}" for c in MACROS], "recipe_count"]
     return impute.select(*cols).unionByName(trim.select(*cols)).unionByName(skip.select(*cols))

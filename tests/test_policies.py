@@ -93,7 +93,7 @@ def test_a_column_without_values_stays_null(spark):
     rows = edge_rows(spark).withColumn("fat_g", F.lit("oops"))
     imputed = P.impute_rows(rows)
     assert imputed.where(F.col("fat_g").isNotNull()).count() == 0
-    prof = A.null_profile(C.coerce_numeric(rows), imputed).first()
+    prof = A.null_profile(P.impute_cleaned(rows)).first()
     assert prof.missing_fat == 6 and prof.missing_after_impute == 6
 
 
