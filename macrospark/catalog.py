@@ -182,9 +182,7 @@ def top_cuisines_by_macro(spark, tables_dir):
 
 
 def top_cuisine_macros(spark, tables_dir):
-    survivors = P.trim_rows(extract(spark, tables_dir, ["cuisine_type", *MACROS]))
-    cuisines = A.avg_macros_by(survivors, "cuisine_type")
-    return P.top_cuisine_macros(survivors, cuisines, 10)
+    return P.top_cuisine_macros(avg_macros_by_cuisine(spark, tables_dir), 10)
 
 
 def preview_ratios(spark, tables_dir):

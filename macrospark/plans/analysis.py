@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macrospark.functions import round_half_even
 from macrospark.operators import aggregates as A
 from macrospark.operators import clean as C
-from macrospark.operators.rankings import most_frequent, top_by_metric
+from macrospark.operators.rankings import top_by_metric
 from macrospark.operators.ratios import add_ratios
 from macrospark.operators.views import macro_share
 from macrospark.operators.windows import top_n_per_group
@@ -132,12 +132,14 @@ def top_cuisines_by_macro(cuisines: DataFrame, n: int = 5) -> DataFrame:
         top_by_metric(cuisines, "cuisine_type", "avg_carbs_g", n, "carbs"))
 
 
-def top_cuisine_macros(survivors: DataFrame, cuisines: DataFrame, n: int = 10) -> DataFrame:
-    """Cuisine averages restricted to the ``n`` most frequent cuisines (a
-    semi join against at most ``n`` keys, broadcast)."""
-    top = most_frequent(survivors, "cuisine_type", n).select("cuisine_type")
-    return cuisines.join(F.broadcast(top), on="cuisine_type", how="left_semi").select(
-        "cuisine_type", *[f"avg_{c}" for c in MACROS])
+def top_cuisine_macros(cuisines: DataFrame, n: int = 10) -> DataFrame:
+    """Cuisine averages restricted to the ``n`` most frequent cuisines, taken
+    from the per-cuisine aggregate (which carries each cuisine's line count),
+    so no second pass counts the cuisines. A bounded top-k by count, ties by
+    cuisine."""
+    top = cuisines.where(F.col("cuisine_type").isNotNull()) \
+        .orderBy(F.col("recipe_count").desc(), F.col("cuisine_type").asc()).limit(n)
+    return top.select("cuisine_type", *[f"avg_{c}" for c in MACROS])
 
 
 def trim_exploration(raw: DataFrame, cleaned: DataFrame | None = None, bounds=None,
@@ -156,7 +158,7 @@ def trim_exploration(raw: DataFrame, cleaned: DataFrame | None = None, bounds=No
         diets=diets.join(shares, on="diet_type", how="inner"),
         cuisines=cuisines,
         top_cuisines=top_cuisines_by_macro(cuisines),
-        frequent_cuisine_macros=top_cuisine_macros(survivors, cuisines),
+        frequent_cuisine_macros=top_cuisine_macros(cuisines),
         audit=A.cleaning_audit(cleaned, bounds),
     )
 
