@@ -57,13 +57,14 @@ def mapped_name(h: Column) -> Column:
     return F.coalesce(F.try_element_at(_header_lookup(), header_key(h)), h)
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
+def parse_uploads(uploads: DataFrame, distinct: bool = False) -> DataFrame:
     """One row per distinct upload: its header fields as written, their mapped
     names, and its data records (raw record text, in file order).
 
-    Copies of a notification (same upload_id) are dropped first.
+    Copies of a notification (same upload_id) are dropped first, unless the
+    caller passes ``distinct=True`` for input already free of copies.
     """
-    u = uploads.dropDuplicates(["upload_id"])
+    u = uploads if distinct else uploads.dropDuplicates(["upload_id"])
     recs = split_records(F.col("content"))
     with_recs = u.select("upload_id", "file_name", "landed_at", recs.alias("_recs"))
     headers = F.when(F.size("_recs") > 0, split_fields(F.element_at("_recs", 1))) \

@@ -72,7 +72,8 @@ def batch_outputs(batch: DataFrame, source_prefix: str, cache: CacheScope):
     ``cache`` for the batch, so each is computed once for the three writes.
     """
     spark = batch.sparkSession
-    parsed = cache.keep(parse_uploads(batch))
+    # The stream has already dropped repeated notifications.
+    parsed = cache.keep(parse_uploads(batch, distinct=True))
     meta = parsed.select(
         "upload_id", "file_name", "landed_at",
         utc_iso_seconds(spark, F.col("landed_at")).alias("generated_at"),
