@@ -47,3 +47,20 @@ def round_half_even(c, decimals: int) -> Column:
 def safe_ratio(numerator, denominator, eps: float = 1e-9) -> Column:
     """numerator / (denominator + eps); a zero denominator gives a large finite value."""
     return F.try_divide(_col(numerator), _col(denominator) + F.lit(eps))
+
+
+# Values at or above this magnitude (and infinities) are summed as doubles.
+EXACT_SUM_LIMIT = 1e15
+
+
+def exact_mean(c) -> Column:
+    """Mean of the present values of ``c`` that does not depend on summation
+    order: values are summed exactly as DECIMAL(38,18) and divided once as
+    doubles. Plain double sums differ in the last bits between partitionings,
+    which flips a mean lying exactly on a rounding tie. A group holding an
+    infinite value or one of magnitude EXACT_SUM_LIMIT or more takes the plain
+    double mean."""
+    x = _col(c)
+    exact = F.try_sum(x.try_cast("decimal(38,18)")).cast("double") / F.count(x)
+    large = F.count_if(F.isnan(x) | (F.abs(x) >= F.lit(EXACT_SUM_LIMIT)))
+    return F.when(large == 0, exact).otherwise(F.avg(x))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrospark.functions import round_half_even
+from macrospark.functions.numeric import exact_mean
 from macrospark.operators.clean import group_macro_stats, impute_fill_values
 from macrospark.schema import MACROS
 
@@ -22,7 +23,7 @@ def avg_macros_by(df: DataFrame, key: str, cols=MACROS, decimals: int = 2,
                   count_as: str | None = None) -> DataFrame:
     """Mean of each macro's present values per non-null key, rounded half to
     even to ``decimals`` places; optionally with the number of lines."""
-    aggs = [round_half_even(F.avg(c), decimals).alias(avg_name(c)) for c in cols]
+    aggs = [round_half_even(exact_mean(c), decimals).alias(avg_name(c)) for c in cols]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrospark.functions import clean_label, null_if_token, parse_number
+from macrospark.functions.numeric import exact_mean
 from macrospark.schema import MACROS
 from macrospark.session import join_small
 
@@ -72,7 +73,7 @@ def group_macro_stats(df: DataFrame, key: str = "diet_type", cols=MACROS,
     inputs are cleaned in one pass.
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.avg(c).alias(f"_mean_{c}") for c in cols]
+    aggs += [exact_mean(c).alias(f"_mean_{c}") for c in cols]
     aggs += [F.count(c).alias(f"_k_{c}") for c in cols]
     return df.groupBy(*scope, key).agg(*aggs)
 

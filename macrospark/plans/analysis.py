@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrospark.functions import round_half_even
+from macrospark.functions.numeric import exact_mean
 from macrospark.operators import aggregates as A
 from macrospark.operators import clean as C
 from macrospark.operators.rankings import top_by_metric
@@ -205,7 +206,7 @@ def skip_report(raw: DataFrame, generated_at: str, source_file: str, source_cont
     """
     per = C.skip_policy(raw).groupBy("diet_type").agg(
         F.count(F.lit(1)).alias("_n"),
-        *[round_half_even(F.avg(c), 2).alias(f"avg_{c}") for c in MACROS])
+        *[round_half_even(exact_mean(c), 2).alias(f"avg_{c}") for c in MACROS])
     entry = F.when(F.col("diet_type").isNotNull(),
                    F.struct("diet_type", *[f"avg_{c}" for c in MACROS]))
     report = per.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_recipes_processed"),

@@ -17,9 +17,9 @@ filled AS (
 ),
 group_filled AS (
   SELECT *,
-         coalesce(protein_g, avg(protein_g) OVER (PARTITION BY diet_type)) AS p1,
-         coalesce(carbs_g, avg(carbs_g) OVER (PARTITION BY diet_type)) AS c1,
-         coalesce(fat_g, avg(fat_g) OVER (PARTITION BY diet_type)) AS f1
+         coalesce(protein_g, CAST(sum(TRY_CAST(protein_g AS DECIMAL(38,18))) OVER (PARTITION BY diet_type) AS DOUBLE) / count(protein_g) OVER (PARTITION BY diet_type)) AS p1,
+         coalesce(carbs_g, CAST(sum(TRY_CAST(carbs_g AS DECIMAL(38,18))) OVER (PARTITION BY diet_type) AS DOUBLE) / count(carbs_g) OVER (PARTITION BY diet_type)) AS c1,
+         coalesce(fat_g, CAST(sum(TRY_CAST(fat_g AS DECIMAL(38,18))) OVER (PARTITION BY diet_type) AS DOUBLE) / count(fat_g) OVER (PARTITION BY diet_type)) AS f1
   FROM filled
 ),
 imputed AS (

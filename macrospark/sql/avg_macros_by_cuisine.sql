@@ -19,4 +19,4 @@ s2 AS (SELECT avg(carbs_g) AS m, stddev_samp(carbs_g) AS s FROM t1),
 t2 AS (SELECT t1.* FROM t1, s2 WHERE carbs_g BETWEEN m - 3 * s AND m + 3 * s),
 s3 AS (SELECT avg(fat_g) AS m, stddev_samp(fat_g) AS s FROM t2),
 survivors AS (SELECT t2.* FROM t2, s3 WHERE fat_g BETWEEN m - 3 * s AND m + 3 * s)
-SELECT cuisine_type, round_even((avg(protein_g)) * 100.0, 0) / 100.0 AS avg_protein_g, round_even((avg(carbs_g)) * 100.0, 0) / 100.0 AS avg_carbs_g, round_even((avg(fat_g)) * 100.0, 0) / 100.0 AS avg_fat_g, count(*) AS recipe_count FROM survivors WHERE cuisine_type IS NOT NULL GROUP BY cuisine_type
+SELECT cuisine_type, round_even(((CAST(sum(TRY_CAST(protein_g AS DECIMAL(38,18))) AS DOUBLE) / count(protein_g))) * 100.0, 0) / 100.0 AS avg_protein_g, round_even(((CAST(sum(TRY_CAST(carbs_g AS DECIMAL(38,18))) AS DOUBLE) / count(carbs_g))) * 100.0, 0) / 100.0 AS avg_carbs_g, round_even(((CAST(sum(TRY_CAST(fat_g AS DECIMAL(38,18))) AS DOUBLE) / count(fat_g))) * 100.0, 0) / 100.0 AS avg_fat_g, count(*) AS recipe_count FROM survivors WHERE cuisine_type IS NOT NULL GROUP BY cuisine_type
