@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,18 +59,19 @@ def shingles(text: Column) -> Column:
     return F.coalesce(F.transform(F.array(words), of)[0], F.array().cast("array<long>"))
 
 
-def telling_words(notices) -> list[str]:
-    """Words of which every shingle of every notice has at least one. A text
-    without them cannot hold a notice. Long words come first, as the rarer ones."""
-    open_runs = set()
+def telling_words(notices, least: float) -> list[str]:
+    """Long words of which every text that holds ``least`` of a notice's
+    shingles has at least one: so many shingles contain one of them that the
+    others alone fall short."""
+    chosen: list[str] = []
     for _, wording in notices:
         words = re.findall(r"[^\W_]+", wording.lower())
-        open_runs |= {tuple(words[i:i + WIDTH]) for i in range(len(words) - WIDTH + 1)}
-    chosen = []
-    while open_runs:
-        counts = Counter(w for run in open_runs for w in set(run))
-        chosen.append(max(counts, key=lambda w: (min(len(w), 7), counts[w], w)))
-        open_runs = {run for run in open_runs if chosen[-1] not in run}
+        runs = [words[i:i + WIDTH] for i in range(len(words) - WIDTH + 1)]
+        without = [run for run in runs if not any(c in w for c in chosen for w in run)]
+        while len(without) >= least * len(runs):
+            counts = Counter(w for run in without for w in set(run))
+            chosen.append(max(counts, key=lambda w: (min(len(w), 7), counts[w], w)))
+            without = [run for run in without if chosen[-1] not in run]
     return chosen
 
 
@@ -103,7 +106,8 @@ def find_licenses(docs: DataFrame, notices=NOTICES, least: float = 0.8,
 
     # Windows without a shingle of any notice cannot match; few texts have one.
     whole = F.col(text).cast("string")
-    likely = docs.where(F.lower(whole).rlike("|".join(telling_words(notices))))
+    telling = [F.lower(whole).contains(w) for w in telling_words(notices, least)]
+    likely = docs.where(reduce(or_, telling))
     held = likely.select("doc_id", shingles(whole).alias("held"))
     held = held.where(F.arrays_overlap("held", known)).withColumn("row", F.monotonically_increasing_id())
     hits = F.filter(F.transform("held", lambda h, i: F.when(F.array_contains(known, h), i)),

@@ -35,7 +35,7 @@ def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, np
     """Cut a column of texts into groups of rows of about ``limit`` bytes (one
     row at least): first row, end row, bytes, offsets of the rows in them.
     A null text counts as empty."""
-    texts = pc.fill_null(texts, "")
+    texts = pc.fill_null(texts, b"" if pa.types.is_binary(texts.type) else "")
     wide = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     _, ends, data = texts.buffers()
     n = len(texts)
