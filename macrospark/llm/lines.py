@@ -6,7 +6,7 @@ reaches the threshold are linked, and one line of each connected group stays:
 the first, by doc_id and line number.
 
 With BANDS bands of ROWS hashes, lines that are 0.8 alike meet with a
-probability of 99.5 %, more similar ones nearly always. Capital and small
+probability of 99.98 %, more similar ones nearly always. Capital and small
 letters of A-Z are alike in signatures only. Lines without a word are never
 compared and always stay. Null and empty texts have none. Equal lines are one
 line with many places, told apart from others by 64-bit hashes.
@@ -28,7 +28,7 @@ from macrospark.llm.shared import written
 from macrospark.llm.text import LOWER, SPACE, RollingHash, lines, mix, running, slices
 
 WIDTH = 12
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 12, 3
 BINS = BANDS * ROWS
 EMPTY = np.uint64((1 << 64) - 1)
 # Lines under one band that are compared all with all in the first round.
