@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +14,29 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def shared_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+@cache
+def local_scratch() -> str:
+    """A scratch folder for sessions that run in this one process."""
+    return tempfile.mkdtemp(prefix="run-")
+
 
-    The location comes from ``spark.checkpoint.dir`` so every executor can
-    reach it; a machine-local temporary folder would not survive on a cluster.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder of ``spark.checkpoint.dir``, which all executors share.
+
+    Only a local session, whose one process sees every folder, may leave it
+    unset; on a cluster a machine-local folder would lose data.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; configure a shared folder")
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if root:
+        return root.rstrip("/")
+    if re.match(r"local(\[|$)", spark.sparkContext.master):
+        return local_scratch()
+    raise ValueError("spark.checkpoint.dir is not set; configure a folder that all executors share")
+
+
+def shared_work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
@@ -58,11 +74,8 @@ class CacheScope:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext's checkpoint folder at the session's shared
-    ``spark.checkpoint.dir`` and return it."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; configure a shared folder")
+    """Point the SparkContext's checkpoint folder at the shared one and return it."""
+    root = checkpoint_root(spark)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
