@@ -8,7 +8,6 @@ from macrospark.functions.text import null_if_token, strip_ws
 # A decimal number: optional sign, digits with at most one point (digits on at
 # least one side), optional exponent. Infinity is accepted in any case.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INFINITY_PATTERN = r"^(?i)[+-]?(inf|infinity)$"
 # The characters a decimal number may contain, and the spellings of infinity.
 DECIMAL_CHARS = "0123456789eE.+-"
 INFINITY_WORDS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
@@ -49,18 +48,16 @@ def safe_ratio(numerator, denominator, eps: float = 1e-9) -> Column:
     return F.try_divide(_col(numerator), _col(denominator) + F.lit(eps))
 
 
-# Values at or above this magnitude (and infinities) are summed as doubles.
-EXACT_SUM_LIMIT = 1e15
-
-
 def exact_mean(c) -> Column:
-    """Mean of the present values of ``c`` that does not depend on summation
-    order: values are summed exactly as DECIMAL(38,18) and divided once as
-    doubles. Plain double sums differ in the last bits between partitionings,
-    which flips a mean lying exactly on a rounding tie. A group holding an
-    infinite value or one of magnitude EXACT_SUM_LIMIT or more takes the plain
-    double mean."""
+    """Mean of the present values of ``c``, independent of summation order where
+    decimals allow it.
+
+    Double sums differ in the last bits between partitionings, which flips a
+    mean that lies exactly on a rounding tie. So the values are summed exactly
+    as DECIMAL(38,18) and divided once. A group with a value that this type
+    cannot hold unchanged, or whose sum exceeds it, takes the mean of doubles.
+    """
     x = _col(c)
-    exact = F.try_sum(x.try_cast("decimal(38,18)")).cast("double") / F.count(x)
-    large = F.count_if(F.isnan(x) | (F.abs(x) >= F.lit(EXACT_SUM_LIMIT)))
-    return F.when(large == 0, exact).otherwise(F.avg(x))
+    decimal = x.try_cast("decimal(38,18)")
+    changed = F.count_if(x.isNotNull() & ~decimal.cast("double").eqNullSafe(x))
+    return F.coalesce(F.when(changed == 0, F.try_sum(decimal).cast("double") / F.count(x)), F.avg(x))

@@ -28,9 +28,8 @@ from macrospark.session import CacheScope, ensure_checkpoint_dir, join_small
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
-# Paging values saturate here: any larger page is past the end of any
-# collection, and positions stay within a long.
-PAGE_CEILING = 10 ** 15
+# The largest value of the paging columns.
+LARGEST_LONG = 2 ** 63 - 1
 INT_TEXT_PATTERN = r"^[+-]?[0-9]+(_[0-9]+)*$"
 GRAM = 3
 
@@ -62,13 +61,12 @@ def clamp_paging(page: int, page_size: int) -> tuple[int, int]:
 
 def int_arg_column(c, default: int):
     """(valid, value) columns for an integer paging argument; null text means
-    ``default``. Values too large for a long saturate at PAGE_CEILING."""
+    ``default``. Values too large for a long saturate at the largest one."""
     t = strip_ws(F.col(c))
     ok = t.rlike(INT_TEXT_PATTERN)
     digits = F.ltrim(F.regexp_replace(t, r"[+_-]", ""), F.lit("0"))
     magnitude = F.when(F.length(digits) == 0, F.lit(0)) \
-        .when(F.length(digits) > 15, F.lit(PAGE_CEILING)) \
-        .otherwise(F.least(digits.try_cast("long"), F.lit(PAGE_CEILING)))
+        .otherwise(F.coalesce(digits.try_cast("long"), F.lit(LARGEST_LONG)))
     value = F.when(t.startswith("-"), -magnitude).otherwise(magnitude)
     valid = F.col(c).isNull() | ok
     return valid, F.when(F.col(c).isNull(), F.lit(default)).when(ok, value)
@@ -217,11 +215,13 @@ def answer_queries(index: RecipeIndex, requests: DataFrame,
     # are broadcast when their measured size allows.
     req = join_small(requests, totals, on=["diet", "term"], how="left").withColumn(
         "total_count", F.coalesce(F.col("total_count"), F.lit(0)).cast("long"))
+    req = req.withColumn("total_pages", F.greatest(
+        F.ceil(F.col("total_count") / F.col("page_size")), F.lit(1)).cast("long"))
+    # All pages past the end are alike, so the first of them stands for any.
+    reached = F.least(F.col("page"), F.col("total_pages") + 1)
     req = req.withColumns({
-        "lo": (F.col("page") - 1) * F.col("page_size") + 1,
-        "hi": F.least(F.col("page") * F.col("page_size"), F.col("total_count")),
-        "total_pages": F.greatest(
-            F.ceil(F.col("total_count") / F.col("page_size")), F.lit(1)).cast("long"),
+        "lo": (reached - 1) * F.col("page_size") + 1,
+        "hi": F.least(reached * F.col("page_size"), F.col("total_count")),
     })
 
     # Buckets overlapping each requested window, deduplicated per query.
@@ -332,8 +332,7 @@ def search_page(docs: DataFrame, diet: str | None, term: str | None,
         s = parse_int_arg(page_size, DEFAULT_PAGE_SIZE)
     except ValueError:
         return spark.createDataFrame([], PAGE_SCHEMA)
-    p, s = clamp_paging(max(min(p, PAGE_CEILING), -PAGE_CEILING),
-                        max(min(s, PAGE_CEILING), -PAGE_CEILING))
+    p, s = clamp_paging(min(p, LARGEST_LONG), s)
     d, t = normalize_arg(diet), normalize_arg(term)
     matches = search_by_name(filter_by_diet(docs, d), t).select("id")
     total = matches.count()

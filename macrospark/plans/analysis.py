@@ -230,9 +230,8 @@ def skip_report_run(raw: DataFrame, out_path: str, generated_at: str, source_fil
 def policy_comparison(raw: DataFrame) -> DataFrame:
     """Per diet averages and line counts under impute, trim and skip.
 
-    Impute and skip come from one per-diet aggregation: the skip mean of a
-    diet is the mean of its present values, and null diets form the 'nan'
-    group, which skip leaves out. Trim needs its own passes.
+    Each policy treats missing labels in its own way: impute turns them into the
+    text 'nan', which real labels may also have, and the others leave them out.
     """
     cleaned = C.clean_rows(raw, parse_once=True)
     filled = C.fill_missing_label(cleaned, ["diet_type"])
@@ -241,9 +240,8 @@ def policy_comparison(raw: DataFrame) -> DataFrame:
     impute = fills.select(F.lit("impute").alias("policy"), "diet_type",
                           *[round_half_even(f"_fill_{c}", 2).alias(f"avg_{c}") for c in MACROS],
                           count)
-    skip = fills.where(F.col("diet_type") != F.lit(C.MISSING_LABEL)).select(
-        F.lit("skip").alias("policy"), "diet_type",
-        *[round_half_even(f"_mean_{c}", 2).alias(f"avg_{c}") for c in MACROS], count)
+    skip = A.avg_macros_by(cleaned, "diet_type", count_as="recipe_count").select(
+        F.lit("skip").alias("policy"), "*")
     trim = A.avg_macros_by(C.trim_outliers(C.drop_missing(cleaned)), "diet_type",
                            count_as="recipe_count").select(F.lit("trim").alias("policy"), "*")
     cols = ["policy", "diet_type", *[f"avg_{c}" for c in MACROS], "recipe_count"]

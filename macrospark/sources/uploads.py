@@ -3,8 +3,8 @@
 Each snapshot is parsed on its own row with Spark's regular-expression
 functions, so files are parsed in parallel across tasks and no file passes
 through the driver. Parsing follows the usual CSV rules: the first record is
-the header; fields are comma-separated; a double-quoted field may hold commas,
-line breaks and doubled quotes; LF, CRLF or CR end a record; blank lines
+the header; fields are comma-separated; a field that begins with a double quote
+may hold commas, line breaks and doubled quotes, and other quotes are plain text; LF, CRLF or CR end a record; blank lines
 (empty or only spaces and tabs) are skipped and take no position.
 """
 
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from macrospark.functions import null_if_token, strip_ws
 from macrospark.schema import HEADER_MAP, KNOWN_COLUMNS, REQUIRED_COLUMNS
 
-# A record: a run of quoted sections and characters other than quotes and line ends.
-RECORD_PATTERN = r'(?:"(?:[^"]|"")*"|[^"\r\n])+'
+# The quantifiers are possessive: they never go back, so fields of any length fit
+# the stack. A quoted section stands at a field's start; one left open runs to the end.
+QUOTED = r'"((?:[^"]++|"")*+)"?+'
+FIELD = rf'(?:{QUOTED})?+[^,\r\n]*+'
+RECORD_PATTERN = rf'{FIELD}(?:,{FIELD})*+'
 # A field followed by its comma (a comma is appended to each record first).
-FIELD_PATTERN = r'((?:"(?:[^"]|"")*"|[^",])*),'
-QUOTED_SECTION = r'"((?:[^"]|"")*)"'
+FIELD_PATTERN = rf'({FIELD}),'
 BLANK_RECORD = r"^[ \t]*$"
 
 
@@ -33,8 +35,11 @@ def split_records(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove the quotes of quoted sections and undouble escaped quotes."""
-    return F.replace(F.regexp_replace(field, QUOTED_SECTION, "$1"), F.lit('""'), F.lit('"'))
+    """The text of a field: without the quotes around its quoted section, if it
+    begins with one, and with that section's doubled quotes made single."""
+    inside = F.replace(F.regexp_extract(field, f"^{QUOTED}", 1), F.lit('""'), F.lit('"'))
+    behind = F.regexp_replace(field, f"^{QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inside, behind)).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:

@@ -66,7 +66,7 @@ def brute_force(requests, docs):
         diet, term = S.normalize_arg(r.diet_type), S.normalize_arg(r.q)
         page = max(S.parse_int_arg(r.page, 1), 1)
         size = min(max(S.parse_int_arg(r.page_size, 20), 1), 100)
-        page = min(page, S.PAGE_CEILING)
+        page = min(page, 2 ** 63 - 1)
         m = sorted(d.id for d in docs if (not diet or d.diet_type == diet)
                    and (not term or term in d.recipe_name_lower))
         total, pages = len(m), max(-(-len(m) // size), 1)
