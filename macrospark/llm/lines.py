@@ -6,7 +6,7 @@ reaches the threshold are linked, and one line of each connected group stays:
 the first, by doc_id and line number.
 
 With BANDS bands of ROWS hashes, lines that are 0.8 alike meet with a
-probability of 99.98 %, more similar ones nearly always. Capital and small
+probability of 99.8 %, more similar ones nearly always. Capital and small
 letters of A-Z are alike in signatures only. Lines without a word are never
 compared and always stay. Null and empty texts have none. Equal lines are one
 line with many places, told apart from others by 64-bit hashes.
@@ -15,20 +15,21 @@ line with many places, told apart from others by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macrospark.llm.graph import components
 from macrospark.llm.shared import written
-from macrospark.llm.text import LOWER, SPACE, RollingHash, lines, mix, running, slices
+from macrospark.llm.text import LOWER, SPACE, RollingHash, append, lines, mix, running, slices
 
 WIDTH = 12
-BANDS, ROWS = 12, 3
+BANDS, ROWS = 16, 5
 BINS = BANDS * ROWS
 EMPTY = np.uint64((1 << 64) - 1)
 # Lines under one band that are compared all with all in the first round.
@@ -139,21 +140,39 @@ def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, lines_ = keys[kept:], lines_[kept:]
 
 
+@lru_cache(maxsize=64)  # many pairs in a row share a line
+def shingles(line: str) -> frozenset[str]:
+    return frozenset(line[i:i + WIDTH] for i in range(max(1, len(line) - WIDTH + 1)))
+
+
 def jaccard(a: str, b: str) -> float:
     """Similarity of two lines' sets of character shingles."""
-    x, y = ({s[i:i + WIDTH] for i in range(max(1, len(s) - WIDTH + 1))} for s in (a, b))
-    return len(x & y) / len(x | y)
+    x, y = shingles(a), shingles(b)
+    shared = len(x & y)
+    return shared / (len(x) + len(y) - shared)
+
+
+def set_sizes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray]:
+    """The number of different shingles of each line."""
+    raw = data.tobytes()
+    return (np.array([len(shingles(raw[a:b].decode())) for a, b in zip(offsets[:-1], offsets[1:])]),)
+
+
+def comparable(a: str, b: str, least: float) -> Column:
+    """Whether sets of these sizes can be ``least`` alike at all."""
+    return F.least(a, b) >= F.lit(least) * F.greatest(a, b)
 
 
 def line_texts(docs: DataFrame, wanted: DataFrame, places: DataFrame, text: str) -> DataFrame:
-    """line and its text for the ``wanted`` lines, read at their first places."""
+    """line, text and set size of the ``wanted`` lines, read at their first places."""
     at = (wanted.join(places, "line").groupBy(F.col("place.doc_id").alias("at_id"))
           .agg(F.collect_list(F.struct("place.number", "line")).alias("lines")))
     held = docs.select("doc_id", F.col(text).cast("string").alias("text")).join(
         at, F.col("doc_id").eqNullSafe(F.col("at_id")))
     parts = held.select(F.split("text", "\n", -1).alias("parts"), F.explode("lines").alias("one"))
-    return parts.select("one.line", F.try_element_at("parts", (F.col("one.number") + 1).cast("int"))
-                        .alias("text")).dropDuplicates(["line"])
+    texts = parts.select("one.line", F.try_element_at("parts", (F.col("one.number") + 1).cast("int"))
+                         .alias("text")).dropDuplicates(["line"])
+    return append(texts, set_sizes, "size long")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -163,8 +182,13 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             alike = [jaccard(x, y) >= least for x, y in zip(batch["text_a"], batch["text_b"])]
             yield batch.loc[np.array(alike, dtype=bool), ["a", "b"]]
 
-    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b"))
+    def side(name: str) -> DataFrame:
+        return texts.toDF(name, f"text_{name}", f"size_{name}")
+
+    sizes = texts.select("line", "size")
+    pairs = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+             .where(comparable("size_a", "size_b", least)).select("a", "b"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
     return both.mapInPandas(run, "a long, b long")
 
 
@@ -191,10 +215,13 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, text: str = "text") -> D
     large = large.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
         "key", "line", F.coalesce("component", "line").alias("group"))
     apart = large.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    large = written(large.join(apart.where("low < high").select("key"), "key"), "bands-apart")
+    large = written(large.join(apart.where("low < high").select("key"), "key")
+                    .join(texts.select("line", "size"), "line"), "bands-apart")
     if not large.isEmpty():
-        other = large.select("key", F.col("line").alias("b"), F.col("group").alias("other"))
-        rest = (large.withColumnRenamed("line", "a").join(other, "key").where("group < other")
+        other = large.select("key", F.col("line").alias("b"), F.col("group").alias("other"),
+                             F.col("size").alias("other_size"))
+        rest = (large.withColumnRenamed("line", "a")
+                .join(other, "key").where((F.col("group") < F.col("other")) & comparable("size", "other_size", least))
                 .select("a", "b").distinct().join(met.select("a", "b"), ["a", "b"], "left_anti"))
         groups = components(links.union(verified(rest, texts, least)), "a", "b")
 
