@@ -62,8 +62,10 @@ def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     np.minimum.at(bins, line * BINS + (hashes % np.uint64(BINS)).astype(np.int64), hashes)
     bins = bins.reshape(-1, BINS)
     out, order = bins.copy(), np.random.default_rng(1)
-    while (gaps := np.nonzero(out == EMPTY))[0].size:
-        out[gaps] = bins[gaps[0], order.integers(0, BINS, BINS)[gaps[1]]]
+    row, gap = np.nonzero(bins == EMPTY)
+    while len(row):
+        out[row, gap] = found = bins[row, order.integers(0, BINS, BINS)[gap]]
+        row, gap = row[found == EMPTY], gap[found == EMPTY]
     return out
 
 
