@@ -82,11 +82,13 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
                 parts.append(" ")
         elif tag:
             end_line()
+            if stack[-1][0] == "p" and tag not in VOID:
+                stack.pop()  # the next block ends a paragraph
             if m["end"]:
                 depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
                 if depth:
                     del stack[depth:]
-            elif tag not in VOID and tag != "p":
+            elif tag not in VOID:
                 _, out, article = stack[-1]
                 stack.append((tag, out or is_aside(tag, m["attributes"], article),
                               article or tag in ARTICLE))

@@ -120,7 +120,7 @@ def page(body):
 def test_pages_lose_what_their_neighbours_share(spark):
     rows = [(1, "http://a.b/x/1", page("<p>One &lt;b&gt; text<br>more</p><p>Two")),
             (2, "http://a.b/x/2", page("<p>Three</p>")), (3, None, None), (4, "http://a.b/x/3", ""),
-            (5, "http://c/", "<p>a < b <!-- x --> c</p><script>x<"),
+            (5, "http://c/", "<p>a < b <!-- x --> c</p><p class='ad'>Buy<p class=notice>Hey</p><script>x<"),
             (6, "http://d/1", "<nav>m</nav><article><h1>T</h1><p>Same</article>"),
             (7, "http://d/2", "<nav>m</nav><article><h1>T</h1><p>Same</article>")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
