@@ -34,6 +34,8 @@ BINS = BANDS * ROWS
 EMPTY = np.uint64((1 << 64) - 1)
 # Lines under one band that are compared all with all in the first round.
 SMALL_RUN = 8
+# Counters of shingles, which tell rare from common ones; a table of 2 MB.
+SLOTS = 1 << 18
 
 
 def full_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -45,19 +47,24 @@ def full_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts[full], ends[full], row[full], number[full]
 
 
-def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """MinHash signatures of lines, one row of BINS hashes each.
-
-    Each shingle is hashed once and falls into one bin, which keeps its smallest
-    hash. An empty bin copies a filled one chosen by a fixed pseudorandom order.
-    """
+def shingle_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line and the hash of every shingle, repeats included."""
     first = np.flatnonzero((data & 0xC0) != 0x80)  # where characters begin
     chars = np.append(first, len(data))
     a, b = np.searchsorted(first, starts), np.searchsorted(first, ends)
     counts = np.maximum(b - a - WIDTH + 1, 1)
     line = np.repeat(np.arange(len(starts)), counts)
     at = np.arange(len(line)) - np.repeat(np.cumsum(counts) - counts, counts) + a[line]
-    hashes = RollingHash(LOWER[data]).spans(chars[at], chars[np.minimum(at + WIDTH, b[line])])
+    return line, RollingHash(data).spans(chars[at], chars[np.minimum(at + WIDTH, b[line])])
+
+
+def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """MinHash signatures of lines, one row of BINS hashes each.
+
+    Each shingle is hashed once and falls into one bin, which keeps its smallest
+    hash. An empty bin copies a filled one chosen by a fixed pseudorandom order.
+    """
+    line, hashes = shingle_hashes(LOWER[data], starts, ends)
     bins = np.full(len(starts) * BINS, EMPTY)
     np.minimum.at(bins, line * BINS + (hashes % np.uint64(BINS)).astype(np.int64), hashes)
     bins = bins.reshape(-1, BINS)
@@ -194,13 +201,73 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.mapInPandas(run, "a long, b long")
 
 
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many lines hold the shingles of each of SLOTS hash slots."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in slices(batch.column(0)):
+                _, hashes = shingle_hashes(data, offsets[:-1], offsets[1:])
+                counts += np.bincount((hashes % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        slot = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[slot])], ["slot", "n"])
+
+    sums = texts.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    sums = sums.toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+    return counts
+
+
+def rare_shingles(texts: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
+    """line, shingle and rank of the rarest shingles of each line: as many as
+    hold one in common with every line that is ``least`` alike."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, _, data, offsets in slices(batch.column(1)):
+                line, hashes = shingle_hashes(data, offsets[:-1], offsets[1:])
+                order = np.lexsort((hashes, counts[(hashes % np.uint64(SLOTS)).astype(np.int64)], line))
+                line, hashes = line[order], hashes[order]
+                new = np.append(True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1]))
+                line, hashes = line[new], hashes[new]
+                first = np.searchsorted(line, np.arange(len(offsets)))
+                size, rank = np.diff(first)[line], np.arange(len(line)) - first[line]
+                rare = rank <= size - np.ceil(least * size - 1e-6)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(line[rare] + i)), pa.array(hashes[rare].view(np.int64)),
+                     pa.array(rank[rare])], ["line", "shingle", "rank"])
+
+    return texts.select("line", "text").mapInArrow(run, "line long, shingle long, rank long")
+
+
+def pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of lines of different groups, among them all that are
+    ``least`` alike. ``texts`` has line, text, size and group.
+
+    Shingles are ranked from rare to common. Two similar lines share so many
+    that the first one in common ranks low in both, and lowest in the smaller
+    line. Passages that very many lines share are common, so they pair none.
+    """
+    rare = rare_shingles(texts, shingle_counts(texts), least).join(texts.select("line", "size", "group"), "line")
+    rare = written(rare, "rare-shingles")
+    share = least / (1 + least)  # of both sizes, which similar lines have in common
+    small = rare.where(F.col("size") - F.col("rank") >= F.lit(2 * share) * F.col("size") - 1e-6)
+    small = small.toDF(*[c if c == "shingle" else f"{c}_b" for c in small.columns])
+    after = F.least(F.col("size") - F.col("rank"), F.col("size_b") - F.col("rank_b"))
+    return (rare.join(small, "shingle")
+            .where((F.struct("size", "line") > F.struct("size_b", "line_b")) & (F.col("group") != F.col("group_b"))
+                   & (after >= F.lit(share) * (F.col("size") + F.col("size_b")) - 1e-6))
+            .select(F.greatest("line", "line_b").alias("a"), F.least("line", "line_b").alias("b")).distinct())
+
+
 def repeated_lines(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
     """Every line that goes: doc_id and number, with kept_doc_id and kept_number,
     the line that stays for its group.
 
     The first round pairs the lines of small bands all with all and those of
     large bands with one another in a chain and a star. That joins nearly all
-    of a large band; the second round compares what is still apart in it.
+    of a large band. If some lines of it are still apart, the second round pairs
+    them by their rarest shingles, which loses no similar pair.
     """
     all_lines = every_line(docs, text)
     places = written(all_lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("place"),
@@ -217,14 +284,11 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, text: str = "text") -> D
     large = large.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
         "key", "line", F.coalesce("component", "line").alias("group"))
     apart = large.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    large = written(large.join(apart.where("low < high").select("key"), "key")
-                    .join(texts.select("line", "size"), "line"), "bands-apart")
+    large = (large.join(apart.where("low < high").select("key"), "key").select("line", "group").distinct()
+             .join(texts, "line"))
+    large = written(large, "lines-apart")
     if not large.isEmpty():
-        other = large.select("key", F.col("line").alias("b"), F.col("group").alias("other"),
-                             F.col("size").alias("other_size"))
-        rest = (large.withColumnRenamed("line", "a")
-                .join(other, "key").where((F.col("group") < F.col("other")) & comparable("size", "other_size", least))
-                .select("a", "b").distinct().join(met.select("a", "b"), ["a", "b"], "left_anti"))
+        rest = pairs_by_rare_shingles(large, least).join(met.select("a", "b"), ["a", "b"], "left_anti")
         groups = components(links.union(verified(rest, texts, least)), "a", "b")
 
     grouped = places.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn(

@@ -112,6 +112,17 @@ def test_large_bands_lose_no_line(spark, chance):
     assert lines.repeated_lines(spark.createDataFrame(rows, SCHEMA)).count() == 299
 
 
+def test_lines_that_share_a_passage_are_paired_by_the_rest(spark, chance):
+    passage = prose(chance, 60)
+    own = [f"{passage} {prose(chance, chance.randint(8, 30), 5000)}" for _ in range(150)]
+    texts = own + [edited(chance, line, chance.randint(1, 3)) for line in own[:50]]
+    table = spark.createDataFrame([(i, t, len(lines.shingles(t)), i) for i, t in enumerate(texts)],
+                                  "line long, text string, size long, group long")
+    found = {(r.a, r.b) for r in lines.pairs_by_rare_shingles(table, 0.8).collect()}
+    alike = {(a, b) for a in range(len(texts)) for b in range(a) if lines.jaccard(texts[a], texts[b]) >= 0.8}
+    assert alike and alike <= found
+
+
 def plain_cut(rows):
     first = {}
     for doc, text in rows:
