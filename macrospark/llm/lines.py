@@ -163,8 +163,9 @@ def jaccard(a: str, b: str) -> float:
 
 def set_sizes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray]:
     """The number of different shingles of each line."""
-    raw = data.tobytes()
-    return (np.array([len(shingles(raw[a:b].decode())) for a, b in zip(offsets[:-1], offsets[1:])]),)
+    line, hashes = shingle_hashes(data, offsets[:-1], offsets[1:])
+    _, at = np.unique(mix(hashes + line.astype(np.uint64)), return_index=True)
+    return (np.bincount(line[at], minlength=len(offsets) - 1),)
 
 
 def comparable(a: str, b: str, least: float) -> Column:
