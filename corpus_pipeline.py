@@ -34,9 +34,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training mix: which words of which document each output shard takes,
-    in the order of place."""
-    return mixing.mix_sources(docs).pieces.drop("start")
+    """The training mix: the texts that each output shard takes, in the order of
+    place and start, and the document each comes from."""
+    return mixing.mix_sources(docs).pieces
 
 
 STAGES = [

@@ -207,6 +207,26 @@ def test_mix_meets_targets(spark, odd, chance):
     assert mixing.mix_sources(odd.limit(0)).pieces.count() == 0
 
 
+def test_mix_holds_the_words_of_its_documents(spark, chance):
+    # Made-up texts; some share a doc_id or have none.
+    rows = [(chance.choice([None, i, 7]), prose(chance, chance.randint(1, 200)).replace(" w1", "\n\tw1"), "s")
+            for i in range(60)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=64)
+    pieces = mix.pieces.collect()
+    texts = defaultdict(dict)
+    for r in pieces:
+        assert len(r.text.split()) == r.words and r.source == "s"
+        held = texts[r.start, r.doc_id].setdefault(r.first_word, r.text)
+        assert held.startswith(r.text) or r.text.startswith(held)
+        texts[r.start, r.doc_id][r.first_word] = max(held, r.text, key=len)
+    whole = Counter((doc, "".join(parts[k] for k in sorted(parts))) for (_, doc), parts in texts.items())
+    assert whole == Counter((doc, text) for doc, text, _ in rows)
+    slots = defaultdict(int)
+    for r in pieces:
+        slots[r.shard, r.place] += r.words
+    assert max(slots.values()) == 64
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd, chance, tmp_path):
     clean = [(i, prose(chance, 120, 5000)) for i in range(40)]
     item = prose(chance, 30, 5000)
@@ -220,6 +240,7 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, odd, chance, tmp_path
     assert sorted(r.doc_id for r in docs.collect()) == list(range(40))
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in mixed.select("doc_id").distinct().collect()} <= set(range(40))
+    assert all(r.text in clean[r.doc_id][1] and r.source == "s" for r in mixed.collect())
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd.limit(0), str(tmp_path)).count() == 0
         stage(spark, odd, str(tmp_path)).count()
