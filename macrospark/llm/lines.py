@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macrospark.llm.graph import components
-from macrospark.llm.shared import written
+from macrospark.llm.shared import identity, written
 from macrospark.llm.text import LOWER, SPACE, RollingHash, append, lines, mix, running, slices
 
 WIDTH = 12
@@ -263,7 +263,14 @@ def pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
     """Every line that goes: doc_id and number, with kept_doc_id and kept_number,
-    the line that stays for its group.
+    the line that stays for its group. Different texts with one doc_id, or
+    without any, are different documents."""
+    found = _repeats(docs.select(identity(text).alias("doc_id"), text), least, text)
+    return found.select("doc_id.doc_id", "number", F.col("kept_doc_id.doc_id").alias("kept_doc_id"), "kept_number")
+
+
+def _repeats(docs: DataFrame, least: float, text: str) -> DataFrame:
+    """``repeated_lines`` of documents whose doc_id is their identity.
 
     The first round pairs the lines of small bands all with all and those of
     large bands with one another in a chain and a star. That joins nearly all
@@ -306,9 +313,10 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, text: str = "text") -> D
 def drop_repeated_lines(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
     """``docs`` with the lines of ``repeated_lines`` cut from their texts, and
     without documents of which nothing but white space is left."""
-    gone = (repeated_lines(docs, least, text).groupBy(F.col("doc_id").alias("at_id"))
+    rows = docs.select(identity(text).alias("doc_id"), text)
+    gone = (_repeats(rows, least, text).groupBy(F.col("doc_id").alias("at_id"))
             .agg(F.collect_set("number").alias("gone")))
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("at_id")), "left")
+    joined = docs.join(gone, identity(text) == F.col("at_id"), "left")
     rest = F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(
         "gone", i.cast("long"))), "\n")
     cut = F.when(F.col("gone").isNull(), F.col(text)).otherwise(rest)

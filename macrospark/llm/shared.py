@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from macrospark.session import shared_work_dir
 
 
+def identity(text: str = "text") -> Column:
+    """What tells a document from others: its doc_id, which may be null or
+    repeat, and a hash of its text. Sorts by doc_id, null first."""
+    return F.struct("doc_id", F.xxhash64(F.col(text).cast("string")).alias("digest"))
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 

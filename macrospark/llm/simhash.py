@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrospark.llm.graph import components
-from macrospark.llm.shared import written
+from macrospark.llm.shared import identity, written
 from macrospark.llm.text import LOWER, SPACE, append, running, words
 
 SEED = 42
@@ -207,11 +207,15 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, text: st
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3,
                          text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest doc_id."""
-    kept = written(near_duplicates(docs, width, distance, text)
-                   .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), "kept")
-    n = kept.agg(F.count(F.lit(1)), F.count_distinct("doc_id") +
-                 F.max(F.col("doc_id").isNull().cast("int"))).first()
+    """``docs`` with one document of each group: that with the smallest doc_id,
+    null first. Different texts with one doc_id, or without any, are different
+    documents."""
+    rows = docs.select(identity(text).alias("doc_id"), text)
+    kept = written(near_duplicates(rows, width, distance, text)
+                   .where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "kept")
+    n = kept.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
     ids = kept.distinct().withColumnRenamed("doc_id", "kept_id")
-    out = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return out if n[0] == (n[1] or 0) else out.dropDuplicates(["doc_id"])
+    out = docs.join(ids, identity(text) == F.col("kept_id"), "left_semi")
+    if n[0] == n[1]:
+        return out
+    return out.withColumn("kept_id", identity(text)).dropDuplicates(["kept_id"]).select(*docs.columns)

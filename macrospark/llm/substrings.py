@@ -11,8 +11,9 @@ their strings an earlier document holds.
 
 Each byte is removed that a 50-byte string covers which also starts in a
 document with a smaller doc_id. Texts count as UTF-8 bytes; null and empty ones
-have none. Matches never cross documents. Documents with equal doc_id are one
-document for comparison, and a null doc_id comes before all others.
+have none. Matches never cross documents. A null doc_id comes before all others.
+Different texts with one doc_id, or without any, are different documents in a
+fixed order; rows that repeat whole are one.
 """
 
 from __future__ import annotations
@@ -24,11 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrospark.llm.shared import written
+from macrospark.llm.shared import identity, written
 from macrospark.llm.text import RollingHash, slices
 
 LENGTH, TRIGGER = 50, 16
-NO_DOC = -(1 << 63)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -189,6 +189,14 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(kept, pa.binary())], names=names)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` (doc_id, text) with numbers in the order of their identity as
+    doc, and the table of identities (row) and numbers."""
+    rows = docs.select(identity().alias("row")).distinct().orderBy("row")
+    numbers = written(rows.withColumn("doc", F.monotonically_increasing_id()), "numbers")
+    return written(docs.join(numbers, identity() == F.col("row")).select("doc", "text"), "numbered"), numbers
+
+
 def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """For every row of ``docs``: doc_id, n_bytes, n_removed, n_spans (maximal
     removed runs) and kept, the bytes that are left.
@@ -196,9 +204,15 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     The joins below read the texts in one and the same partitioning by doc_id,
     so Spark moves them once.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_DOC)).alias("doc")
-    texts = docs.select(key, F.encode(F.coalesce(F.col(text).cast("string"), F.lit("")), "UTF-8").alias("raw"))
-    found = (docs.select(key, F.col(text).cast("string"))
+    docs = docs.select("doc_id", F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    key, numbers = F.col("doc_id").cast("long").alias("doc"), None
+    n = docs.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
+    if n[0] == n[1]:
+        docs = docs.select(key, "text")
+    else:
+        docs, numbers = numbered(docs)
+    texts = docs.select("doc", F.encode("text", "UTF-8").alias("raw"))
+    found = (docs.select("doc", "text")
              .mapInArrow(parse, "trigger long, phrase long, doc long, start long, strings int")
              .repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc")
              .mapInArrow(settle, "trigger long, doc long, start long, strings int"))
@@ -213,4 +227,7 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
             .agg(F.collect_list(F.struct("start", "strings")).alias("gone")))
     left = texts.join(gone, "doc", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_DOC)))
+    if numbers is None:
+        return left
+    return (left.withColumnRenamed("doc_id", "doc").join(numbers, "doc")
+            .select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept"))

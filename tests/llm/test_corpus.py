@@ -207,6 +207,31 @@ def test_mix_meets_targets(spark, odd, chance):
     assert mixing.mix_sources(odd.limit(0)).pieces.count() == 0
 
 
+def test_documents_with_one_id_or_none_stay_apart(spark, chance):
+    # Made-up texts: all differ, but ids repeat or are missing.
+    line, item = prose(chance, 30, 5000), prose(chance, 30, 5000)
+    own = [f"{prose(chance, 20 + 15 * k, 5000)} {k}" for k in range(6)]
+    texts = [f"{text}\n{line}" for text in own]
+    ids = [None, None, None, 7, 7, 7]
+    docs = spark.createDataFrame(list(zip(ids, texts)), SCHEMA)
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == sorted(texts)
+    twice = docs.union(docs.limit(2))
+    assert sorted(r.text for r in simhash.drop_near_duplicates(twice).collect()) == sorted(texts)
+
+    assert lines.repeated_lines(docs).count() == 5
+    left = [r.text for r in lines.drop_repeated_lines(docs).collect()]
+    assert sorted(text.split("\n")[0] for text in left) == sorted(own) and sum(line in text for text in left) == 1
+
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    more = docs.union(spark.createDataFrame([(None, item), (7, f"{item} x")], SCHEMA))
+    assert sorted(r.text for r in decontaminate.drop_leaks(more, benchmark).collect()) == sorted(texts)
+
+    found = substrings.cut_repeats(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes) for r in found) == sorted((i or 0, len(t)) for i, t in zip(ids, texts))
+    assert sorted(r.n_removed >= len(line) for r in found) == [False] + [True] * 5
+    assert all(any(bytes(r.kept).decode().startswith(text) for text in own) for r in found)
+
+
 def test_mix_holds_the_words_of_its_documents(spark, chance):
     # Made-up texts; some share a doc_id or have none.
     rows = [(chance.choice([None, i, 7]), prose(chance, chance.randint(1, 200)).replace(" w1", "\n\tw1"), "s")
