@@ -36,6 +36,8 @@ def _table(chars: bytes) -> np.ndarray:
 
 SYMBOLS = _table(b"#*$%&|<>")
 CAPITALS, SMALL = _table(bytes(range(65, 91))), _table(bytes(range(97, 123)))
+# First bytes of characters beyond ASCII, without those of signs and emoji.
+OTHER_LETTERS = _table(bytes([*range(0xC3, 0xE2), *range(0xE3, 0xEE), 0xEF]))
 
 
 def count_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -98,8 +100,10 @@ def symbol_ridden(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def shouting(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """More capital than small letters among the Latin ones."""
-    return per_row(CAPITALS[data], offsets) > per_row(SMALL[data], offsets)
+    """More capital than small letters, in a text of mostly Latin ones. Other
+    scripts may have no capitals, and a few Latin names tell nothing there."""
+    capitals, small = per_row(CAPITALS[data], offsets), per_row(SMALL[data], offsets)
+    return (capitals > small) & (capitals + small > per_row(OTHER_LETTERS[data], offsets))
 
 
 def stuttering(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
