@@ -40,7 +40,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
 ASIDE = frozenset("nav footer aside form header menu dialog button select head figcaption".split())
-# Words in class, id or role that mark text beside the article.
+PAGE = frozenset(("html", "body"))
+# Names in class, id or role that mark text beside the article.
 ASIDE_WORDS = frozenset(
     "ad ads adv advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo "
@@ -49,21 +50,32 @@ ASIDE_WORDS = frozenset(
 
 def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element holds text beside the article. A header inside the
-    article holds its headline."""
+    article holds its headline; the page and its articles are never beside it."""
+    if tag in PAGE or tag in ARTICLE:
+        return False
     if tag in ASIDE:
         return not (tag in ("header", "figcaption") and in_article)
     hints = " ".join("".join(m) for m in HINTS.findall(attributes)) if attributes else ""
-    return not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", hints.lower()))
+    return not ASIDE_WORDS.isdisjoint(hints.lower().split())
 
 
 def text_lines(html: str) -> tuple[list[str], list[bool]]:
     """The lines of a page without those the markup rules out, and whether each
-    lies in an article element."""
+    lies in an article element.
+
+    An element around the main element is not ruled out, nor one around an
+    article if all articles lie in such elements. Other articles in them are
+    comments or teasers.
+    """
     lines: list[str] = []
     inside: list[bool] = []
+    asides: list[frozenset[int]] = []
     parts: list[str] = []
-    # Open elements: tag, whether text in them is ruled out, whether in an article.
-    stack = [("", False, False)]
+    # Open elements: tag, numbers of the elements around that are ruled out, whether in an article.
+    stack = [("", frozenset(), False)]
+    number = 0
+    wrappers: set[int] = set()  # ruled out, but around the main element
+    around: list[frozenset[int]] = []  # the same for each article
 
     def end_line() -> None:
         line = " ".join(unescape("".join(parts)).split())
@@ -71,12 +83,12 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
         if line:
             lines.append(line)
             inside.append(stack[-1][2])
+            asides.append(stack[-1][1])
 
     for m in TOKEN.finditer(html):
         tag = (m["tag"] or "").lower()
         if m["text"]:
-            if not stack[-1][1]:
-                parts.append(m["text"])
+            parts.append(m["text"])
         elif tag in INLINE:
             if tag == "br":
                 parts.append(" ")
@@ -90,10 +102,20 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
                     del stack[depth:]
             elif tag not in VOID:
                 _, out, article = stack[-1]
-                stack.append((tag, out or is_aside(tag, m["attributes"], article),
-                              article or tag in ARTICLE))
+                if tag == "main":
+                    wrappers |= out
+                elif tag == "article":
+                    around.append(out)
+                if is_aside(tag, m["attributes"], article):
+                    number += 1
+                    out = out | {number}
+                stack.append((tag, out, article or tag in ARTICLE))
     end_line()
-    return lines, inside
+    if around and all(out - wrappers for out in around) and not any(
+            article and out <= wrappers for article, out in zip(inside, asides)):
+        wrappers.update(*around)
+    kept = [k for k, out in enumerate(asides) if out <= wrappers]
+    return [lines[k] for k in kept], [inside[k] for k in kept]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
