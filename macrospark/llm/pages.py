@@ -4,8 +4,9 @@ Pages of a host share a template. Sorted by URL path, each page is paired with
 the neighbour whose path has more in common with its own; the text lines of the
 two are aligned by longest common subsequence, and shared lines are deleted as
 template text. What the markup itself tells is used first: text in menus,
-footers, forms, adverts or comments goes, and an article element marks content
-that stays even if two pages carry it.
+footers, forms, adverts or comments goes. If an article element shares more text
+than the comparison leaves of the page, the two pages are copies of each other
+rather than of a template, and the article stays.
 
 A line is the text of one block element: character references decoded, white
 space turned into single spaces. Null and empty pages have an empty text. Pages
@@ -158,11 +159,13 @@ def nearest(page, before, after):
 
 
 def main_text(page, other) -> str:
-    """The page's lines without those shared with the other page, as blocks."""
+    """The page's lines without those shared with the other page, as blocks.
+    Of copies, the article stays whole."""
     shared = shared_lines(page.lines, other.lines) if other is not None else set()
-    article = any(page.inside)
+    left = sum(len(line) for k, line in enumerate(page.lines) if k not in shared)
+    copied = sum(len(page.lines[k]) for k in shared if page.inside[k]) > left
     return "\n\n".join(line for k, (line, inside) in enumerate(zip(page.lines, page.inside))
-                       if inside or not article and k not in shared)
+                       if k not in shared or copied and inside)
 
 
 def parse(htmls: pd.Series) -> pd.DataFrame:

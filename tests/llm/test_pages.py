@@ -14,3 +14,14 @@ def test_names_of_the_page_and_its_wrappers_rule_nothing_out():
 def test_comments_and_adverts_stay_ruled_out():
     assert pages.text_lines('<article><p>Text</p></article><div id="comments"><article>Nice</article></div>'
                             '<div class="box ad">Buy</div>') == (["Text"], [True])
+
+
+def test_the_nearest_page_decides_inside_and_outside_articles(spark):
+    def page(k):
+        return (f"<article><p>Read this, too</p></article><div><p>Main text of page number {k}</p></div>"
+                if k < 3 else f"<article><p>Long text of page {k} alone</p><p>Sign up</p></article><div>Slogan</div>")
+    rows = [(k, f"http://{'a' if k < 3 else 'b'}/{k}", page(k)) for k in range(1, 5)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    assert {r.page_id: r.text for r in pages.extract_main_text(table).collect()} == {
+        1: "Main text of page number 1", 2: "Main text of page number 2",
+        3: "Long text of page 3 alone", 4: "Long text of page 4 alone"}
