@@ -7,7 +7,8 @@ stand, so only phrases under one trigger can share any. The phrases are sorted
 by trigger, phrase and document: that order of the dictionary and its
 occurrences tells for each phrase which document had it first. Where different
 phrases meet under one trigger, the order of their suffixes settles which of
-their strings an earlier document holds.
+their strings an earlier document holds. Where very many meet, their strings are
+grouped across the cluster instead, so no trigger is too large.
 
 Each byte is removed that a 50-byte string covers which also starts in a
 document with a smaller doc_id. Texts count as UTF-8 bytes; null and empty ones
@@ -29,6 +30,8 @@ from macrospark.llm.shared import identity, written
 from macrospark.llm.text import RollingHash, slices
 
 LENGTH, TRIGGER = 50, 16
+# Phrases under one trigger that are compared in one task.
+MOST = 1000
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -119,15 +122,30 @@ def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(trigger), doc, pa.array(start), pa.array(map(bytes, cut), pa.binary())], names=names)
 
 
-def earlier_strings(trigger: np.ndarray, doc: np.ndarray, start: np.ndarray,
-                    texts: pa.Array) -> pa.RecordBatch:
-    """Runs of strings in these phrases that a smaller doc holds, too."""
-    _, _, data, offsets = next(slices(texts, 1 << 60))
+def strings_in(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrase, place in the phrase and hash of every string of some phrases."""
     count = np.diff(offsets) - LENGTH + 1
     item = np.repeat(np.arange(len(count)), count)
     at = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
     begin = at + offsets[item]
-    strings = RollingHash(data).spans(begin, begin + LENGTH)
+    return item, at, RollingHash(data).spans(begin, begin + LENGTH)
+
+
+def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of the phrases to compare: its hash, doc and start."""
+    for batch in batches:
+        doc, start = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+        for i, _, data, offsets in slices(batch.column(3)):
+            item, at, strings = strings_in(data, offsets)
+            yield pa.RecordBatch.from_arrays([pa.array(strings.view(np.int64)), pa.array(doc[item + i]),
+                                              pa.array(start[item + i] + at)], names=["string", "doc", "start"])
+
+
+def earlier_strings(trigger: np.ndarray, doc: np.ndarray, start: np.ndarray,
+                    texts: pa.Array) -> pa.RecordBatch:
+    """Runs of strings in these phrases that a smaller doc holds, too."""
+    _, _, data, offsets = next(slices(texts, 1 << 60))
+    item, at, strings = strings_in(data, offsets)
     order = np.lexsort((doc[item], strings))
     new = np.concatenate([[True], strings[order][1:] != strings[order][:-1]])
     least = np.empty_like(doc, shape=len(item))
@@ -197,9 +215,17 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return written(docs.join(numbers, identity() == F.col("row")).select("doc", "text"), "numbered"), numbers
 
 
-def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def phrase_bytes(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """trigger, doc, start and bytes of the phrases in ``found``."""
+    asked = found.groupBy("doc").agg(F.collect_list(F.struct("trigger", "start", "strings")).alias("asked"))
+    return texts.join(asked, "doc", "left").mapInArrow(
+        contexts, "trigger long, doc long, start long, bytes binary")
+
+
+def cut_repeats(docs: DataFrame, text: str = "text", most: int = MOST) -> DataFrame:
     """For every row of ``docs``: doc_id, n_bytes, n_removed, n_spans (maximal
-    removed runs) and kept, the bytes that are left.
+    removed runs) and kept, the bytes that are left. Up to ``most`` phrases
+    under one trigger are compared in one task; memory depends on that.
 
     The joins below read the texts in one and the same partitioning by doc_id,
     so Spark moves them once.
@@ -217,12 +243,22 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
              .repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc")
              .mapInArrow(settle, "trigger long, doc long, start long, strings int"))
     found = written(found, "phrases")
-    asked = (found.where("trigger is not null").groupBy("doc")
-             .agg(F.collect_list(F.struct("trigger", "start", "strings")).alias("asked")))
-    partly = (texts.join(asked, "doc", "left")
-              .mapInArrow(contexts, "trigger long, doc long, start long, bytes binary")
+    asked = found.where("trigger is not null")
+    large = written(asked.groupBy("trigger").count().where(F.col("count") > most).select("trigger"),
+                    "large-triggers")
+    apart = None
+    if not large.isEmpty():
+        strings = written(phrase_bytes(texts, asked.join(large, "trigger", "left_semi"))
+                          .mapInArrow(list_strings, "string long, doc long, start long"), "strings")
+        first = strings.groupBy("string").agg(F.min("doc").alias("first"))
+        apart = (strings.join(first, "string").where("first < doc")
+                 .select("doc", "start", F.lit(1).alias("strings")))
+        asked = asked.join(large, "trigger", "left_anti")
+    partly = (phrase_bytes(texts, asked)
               .repartition("trigger").sortWithinPartitions("trigger")
               .mapInArrow(compare, "doc long, start long, strings int"))
+    if apart is not None:
+        partly = partly.union(apart)
     gone = (found.where("trigger is null").select("doc", "start", "strings").union(partly).groupBy("doc")
             .agg(F.collect_list(F.struct("start", "strings")).alias("gone")))
     left = texts.join(gone, "doc", "left").mapInArrow(

@@ -159,6 +159,16 @@ def test_repeated_substrings(spark, odd, chance):
     assert substrings.cut_repeats(odd.limit(0)).count() == 0
 
 
+def test_many_phrases_under_one_trigger(spark, chance):
+    passage = prose(chance, 30)
+    rows = [(i, f"{prose(chance, chance.randint(0, 9))} {passage[chance.randint(0, 9):]} {prose(chance, 12)}")
+            for i in range(120)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for most in (3, 50, 1000):
+        found = substrings.cut_repeats(docs, most=most).collect()
+        assert sorted((*r[:4], bytes(r.kept)) for r in found) == sorted(plain_cut(rows))
+
+
 def test_leaks_match_brute_force(spark, odd, chance):
     items = [(i, prose(chance, n)) for i, n in enumerate((4, 15, 15, 23, 40, 55))] + [(9, None)]
     rows = []
