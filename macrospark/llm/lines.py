@@ -28,9 +28,11 @@ from macrospark.llm.graph import components
 from macrospark.llm.shared import identity, written
 from macrospark.llm.text import LOWER, SPACE, RollingHash, append, lines, mix, running, slices
 
-WIDTH = 12
+# Short, so that one changed character leaves lines of 50 characters or more alike.
+WIDTH = 5
 BANDS, ROWS = 16, 5
 BINS = BANDS * ROWS
+TURNS = 6
 EMPTY = np.uint64((1 << 64) - 1)
 # Lines under one band that are compared all with all in the first round.
 SMALL_RUN = 8
@@ -61,19 +63,30 @@ def shingle_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tu
 def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """MinHash signatures of lines, one row of BINS hashes each.
 
-    Each shingle is hashed once and falls into one bin, which keeps its smallest
-    hash. An empty bin copies a filled one chosen by a fixed pseudorandom order.
+    In each turn, every shingle falls into one bin, and bins that were empty keep
+    their smallest hash. Bins that stay empty, mostly those of short lines, then
+    take the smallest of all the line's shingles under a hash of their own. So
+    the bins of short lines are as independent as those of long ones.
     """
     line, hashes = shingle_hashes(LOWER[data], starts, ends)
     bins = np.full(len(starts) * BINS, EMPTY)
-    np.minimum.at(bins, line * BINS + (hashes % np.uint64(BINS)).astype(np.int64), hashes)
-    bins = bins.reshape(-1, BINS)
-    out, order = bins.copy(), np.random.default_rng(1)
-    row, gap = np.nonzero(bins == EMPTY)
-    while len(row):
-        out[row, gap] = found = bins[row, order.integers(0, BINS, BINS)[gap]]
-        row, gap = row[found == EMPTY], gap[found == EMPTY]
-    return out
+    table = bins.reshape(-1, BINS)
+    for k in range(TURNS):
+        drawn = mix(hashes + np.uint64(k))
+        at = line * BINS + (drawn % np.uint64(BINS)).astype(np.int64)
+        free = bins[at] == EMPTY
+        np.minimum.at(bins, at[free], drawn[free])
+        left = (table == EMPTY).any(axis=1)[line]
+        line, hashes = line[left], hashes[left]
+    row, gap = np.nonzero(table == EMPTY)
+    if len(row):
+        first = np.searchsorted(line, row)
+        count = np.searchsorted(line, row, "right") - first
+        begin = np.cumsum(count) - count
+        at = np.arange(count.sum()) + np.repeat(first - begin, count)
+        own = np.repeat((gap + TURNS).astype(np.uint64), count)
+        table[row, gap] = np.minimum.reduceat(mix(hashes[at] + own), begin)
+    return table
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
