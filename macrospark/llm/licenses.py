@@ -4,8 +4,9 @@ A notice and a window of its length that holds it share most of their word
 shingles. Windows overlap so far that one of them always lies close to the
 notice; with BANDS bands of ROWS hashes, a pair whose sets are half alike still
 meets with a probability of 97 %, at three quarters with over 99.99 %. The share
-of the notice's shingles that the text holds there then decides. Everything runs
-as built-in Spark expressions.
+of the notice's shingles that the text holds there then decides. Licenses with
+similar notices compete for a place: the one with most shingles there has it.
+Everything runs as built-in Spark expressions.
 
 Words are runs of letters and digits in lower case, so comment marks, line
 breaks and punctuation do not matter. Null, empty and short texts match nothing.
@@ -44,6 +45,59 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of "
+                "the GNU General Public License as published by the Free Software Foundation; either version "
+                "2 of the License, or (at your option) any later version"),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of "
+                "the GNU General Public License as published by the Free Software Foundation, either version "
+                "3 of the License, or (at your option) any later version"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of "
+                 "the GNU Affero General Public License as published by the Free Software Foundation, either "
+                 "version 3 of the License, or (at your option) any later version"),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of "
+                 "the GNU Library General Public License as published by the Free Software Foundation; either"
+                 " version 2 of the License, or (at your option) any later version"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of "
+                 "the GNU Lesser General Public License as published by the Free Software Foundation; either "
+                 "version 2.1 of the License, or (at your option) any later version"),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of "
+                 "the GNU Lesser General Public License as published by the Free Software Foundation, either "
+                 "version 3 of the License, or (at your option) any later version"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "The licenses for most software are designed to take away your freedom to share and change "
+                "it. By contrast, the GNU General Public License is intended to guarantee your freedom to "
+                "share and change free software"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of "
+                "works."),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software and other "
+                 "kinds of works"),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions"
+                 " of version 3 of the GNU General Public License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without"
+            " fee is hereby granted, provided that the above copyright notice and this permission notice "
+            "appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to "
+                  "copy, modify, publish, use, compile, sell, or distribute this software"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial "
+             "applications, and to alter it and redistribute it freely, subject to the following restrictions"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the "
+                "Eclipse Public License v1.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the "
+                "Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International"
+                     " License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+                     "International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
+                     "International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike "
+                        "4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons "
+                        "Attribution-NonCommercial-NoDerivatives 4.0 International License."),
 )
 
 
@@ -133,6 +187,16 @@ def find_licenses(docs: DataFrame, notices=NOTICES, least: float = 0.8,
     share = F.size(F.array_intersect("wanted", "near")) / F.size(F.array_distinct("wanted"))
     begin = F.greatest(start - size, F.lit(0)) + F.array_position(
         F.transform("near", lambda h: F.array_contains("wanted", h)), F.lit(True)) - 1
-    best = F.max(F.struct(share.alias("containment"), (-begin).alias("back")))
-    return (met.where(share >= least).groupBy("row", "doc_id", "license").agg(best.alias("best"))
+    found = met.where(share >= least).select(
+        "row", "doc_id", F.struct("license", share.alias("containment"), begin.alias("begin"), "length").alias("one"))
+    places = found.groupBy("row", "doc_id").agg(F.collect_set("one").alias("every"))
+
+    def stands(x: Column) -> Column:
+        """Whether no other license has more shingles at the place of a match."""
+        return ~F.exists("every", lambda y: (y.license != x.license)
+                         & (y.begin < x.begin + x.length) & (x.begin < y.begin + y.length)
+                         & (y.containment * y.length > x.containment * x.length))
+    places = places.select("row", "doc_id", F.explode(F.filter("every", stands)).alias("one"))
+    best = F.max(F.struct("one.containment", (-F.col("one.begin")).alias("back")))
+    return (places.groupBy("row", "doc_id", F.col("one.license").alias("license")).agg(best.alias("best"))
             .select("doc_id", "license", "best.containment", (-F.col("best.back")).alias("first_word")))
