@@ -1,7 +1,8 @@
 """The text operators applied to the tables of a folder.
 
 Every job takes the session and the folder that holds ``documents.parquet``,
-``pages.parquet`` and ``benchmark.parquet`` and covers its table whole.
+``pages.parquet``, ``benchmark.parquet``, ``labels.parquet`` and
+``embeddings.parquet`` and covers its table whole.
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrospark.llm import (decontaminate, licenses, lines, mixing, pages, pii, quality, secrets,
-                            simhash, substrings)
+from macrospark.llm import (centroids, compression, decontaminate, licenses, lines, mixing, pages, pii,
+                            quality, secrets, simhash, substrings, whitening)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +94,36 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[_count(spans, k) for k in main],
                         F.sha2(pii.listed(_of_kinds(spans, main)), 256).alias("base_sha256"),
                         pii.listed(spans).alias("spans"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is a good one. Labels of a fifth of all doc_ids
+    are held out, so that the scores there can be judged."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = compression.fit(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's values on the eight largest principal components, scaled
+    to variance one. ``deviation`` is null where a long cannot hold it."""
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    if found is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    values = found.rows.select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "deviation")
+    explained = F.array(*[F.lit(v) for v in found.explained])
+    return values.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(found.size).cast("long").alias("n"),
+                         F.expr("try_cast(deviation as long)").alias("deviation"), "whitened",
+                         F.get(explained, F.col("at")).alias("explained"),
+                         F.lit(found.identity_error).alias("identity_error"))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding after five rounds over 40 centroids, with a
+    digest of its final centroid."""
+    found = centroids.cluster(_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
