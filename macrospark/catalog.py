@@ -350,7 +350,7 @@ def uploads(spark, tables_dir) -> DataFrame:
 
 
 def scan_csv_uploads(spark, tables_dir):
-    recs = UP.scan_records(UP.parse_uploads(uploads(spark, tables_dir)), keep=())
+    recs = UP.scan_records(UP.parse_uploads(uploads(spark, tables_dir)), keep=("upload_id",))
     return recs.select("upload_id", "row_idx", "diet_type", "recipe_name", "cuisine_type",
                        *MACROS, "extraction_day", "extraction_time")
 

@@ -7,7 +7,7 @@ computes every file's statistics; nothing loops over files on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrospark.functions import clean_label, parse_number
@@ -19,12 +19,11 @@ from macrospark.sources.uploads import missing_columns, parse_uploads, scan_reco
 SCOPE = ("upload_id",)
 
 
-def utc_iso_seconds(spark: SparkSession, ts) -> F.Column:
-    """An instant as 'yyyy-MM-ddTHH:mm:ss+00:00' in UTC, whatever the session
-    time zone."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
+def utc_iso_seconds(ts: Column) -> Column:
+    """An instant as 'yyyy-MM-ddTHH:mm:ss+00:00' in UTC. Seconds are counted from
+    the epoch, so neither the session's time zone nor its clock changes matter."""
+    wall = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=F.unix_seconds(ts))
+    return F.concat(F.replace(wall.cast("string"), F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ Each snapshot is parsed on its own row with Spark's regular-expression
 functions, so files are parsed in parallel across tasks and no file passes
 through the driver. Parsing follows the usual CSV rules: the first record is
 the header; fields are comma-separated; a field that begins with a double quote
-may hold commas, line breaks and doubled quotes, and other quotes are plain text; LF, CRLF or CR end a record; blank lines
-(empty or only spaces and tabs) are skipped and take no position.
+may hold commas, line breaks and doubled quotes, and other quotes are plain text;
+LF or CRLF ends a record, a CR alone is text; blank lines (empty or only spaces
+and tabs) are skipped and take no position.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from macrospark.schema import HEADER_MAP, KNOWN_COLUMNS, REQUIRED_COLUMNS
 # The quantifiers are possessive: they never go back, so fields of any length fit
 # the stack. A quoted section stands at a field's start; one left open runs to the end.
 QUOTED = r'"((?:[^"]++|"")*+)"?+'
-FIELD = rf'(?:{QUOTED})?+[^,\r\n]*+'
+FIELD = rf'(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD_PATTERN = rf'{FIELD}(?:,{FIELD})*+'
 # A field followed by its comma (a comma is appended to each record first).
 FIELD_PATTERN = rf'({FIELD}),'
-BLANK_RECORD = r"^[ \t]*$"
+BLANK_RECORD = r"^[ \t]*\z"
 
 
 def split_records(text: Column) -> Column:
@@ -62,21 +63,22 @@ def mapped_name(h: Column) -> Column:
     return F.coalesce(F.try_element_at(_header_lookup(), header_key(h)), h)
 
 
-def parse_uploads(uploads: DataFrame, distinct: bool = False) -> DataFrame:
+def parse_uploads(uploads: DataFrame, distinct: bool = False,
+                  keys=("upload_id", "file_name", "landed_at")) -> DataFrame:
     """One row per distinct upload: its header fields as written, their mapped
     names, and its data records (raw record text, in file order).
 
     Copies of a notification (same upload_id) are dropped first, unless the
-    caller passes ``distinct=True`` for input already free of copies.
+    caller passes ``distinct=True`` for input already free of copies. ``keys`` are
+    the columns that tell what a text is and come along.
     """
     u = uploads if distinct else uploads.dropDuplicates(["upload_id"])
     recs = split_records(F.col("content"))
-    with_recs = u.select("upload_id", "file_name", "landed_at", recs.alias("_recs"))
+    with_recs = u.select(*keys, recs.alias("_recs"))
     headers = F.when(F.size("_recs") > 0, split_fields(F.element_at("_recs", 1))) \
         .otherwise(F.array().cast("array<string>"))
     data = F.filter("_recs", lambda r, i: i > 0)
-    parsed = with_recs.select("upload_id", "file_name", "landed_at",
-                              headers.alias("headers"), data.alias("records"))
+    parsed = with_recs.select(*keys, headers.alias("headers"), data.alias("records"))
     return parsed.withColumn("mapped", F.transform("headers", mapped_name))
 
 
@@ -105,7 +107,7 @@ def require_columns(parsed: DataFrame) -> DataFrame:
                          missing.alias("missing"), F.col("mapped").alias("found"))
 
 
-def scan_records(parsed: DataFrame, keep=("file_name", "landed_at")) -> DataFrame:
+def scan_records(parsed: DataFrame, keep=("upload_id", "file_name", "landed_at")) -> DataFrame:
     """Every data record of every upload under the eight known column names,
     with its 0-based position in its file. Cells are raw text (not trimmed);
     empty or missing-token cells and absent columns are null.
@@ -113,7 +115,7 @@ def scan_records(parsed: DataFrame, keep=("file_name", "landed_at")) -> DataFram
     Also carries ``has_<column>`` flags telling whether the file had the column.
     """
     positions = {c: F.array_position("mapped", c).cast("int") for c in KNOWN_COLUMNS}
-    base = parsed.select("upload_id", *keep,
+    base = parsed.select(*keep,
                          *[positions[c].alias(f"_pos_{c}") for c in KNOWN_COLUMNS],
                          F.posexplode("records").alias("row_idx", "_rec"))
     fields = base.withColumn("_f", split_fields(F.col("_rec")))
@@ -122,7 +124,7 @@ def scan_records(parsed: DataFrame, keep=("file_name", "landed_at")) -> DataFram
         pos = F.col(f"_pos_{c}")
         cells[c] = null_if_token(F.when(pos > 0, F.try_element_at("_f", pos)))
     return fields.select(
-        "upload_id", F.col("row_idx").cast("long").alias("row_idx"), *keep,
+        *keep, F.col("row_idx").cast("long").alias("row_idx"),
         *[cells[c].alias(c) for c in KNOWN_COLUMNS],
         *[(F.col(f"_pos_{c}") > 0).alias(f"has_{c}") for c in KNOWN_COLUMNS],
     )

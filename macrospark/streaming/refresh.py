@@ -1,18 +1,17 @@
 """Refresh the stored collections as CSV snapshots land.
 
-Upload notifications (rows of upload_id, file_name, landed_at, size_bytes,
-content) arrive as files in a landing folder. The stream drops repeated
-notifications of an upload with a stateful ``dropDuplicates`` and hands each
-micro-batch to ``foreachBatch``. For every upload in the batch, alone, it
-validates the headers, cleans and imputes the rows, and builds diet and recipe
-documents; later uploads (by landed_at, then upload_id) win over earlier ones
-for the same id. The merged collections are written as a new committed
-version named after the batch id, so a batch replayed after a restart finds
-its version already committed and changes nothing. Each batch also appends a
-summary row per upload, applied or rejected.
-
-With ``max_files_per_trigger=1`` and one notification per file, every upload
-gets its own batch and its own collection version.
+Snapshots arrive as CSV files in a landing zone, or as upload notifications that
+carry the file's text. The stream drops repeated notifications of an upload with
+a stateful ``dropDuplicates`` and hands each micro-batch to ``foreachBatch``. For
+every upload in the batch, alone, it validates the headers, cleans and imputes
+the rows, and builds diet and recipe documents.
+
+Documents carry the landing time of their file, and the later landing wins for
+the same id, whatever the order in which files arrive or are read. A batch writes
+the documents it changes as one committed version of each collection, named after
+the batch id, so a batch replayed after a restart finds its version and changes
+nothing. Rejected files write no version. Each batch also writes a summary row per
+upload, applied or rejected.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from macrospark.plans.snapshots import SCOPE, utc_iso_seconds, valid_records
 from macrospark.session import CacheScope
 from macrospark.schema import (DIET_DOC_COLUMNS, DIET_DOC_SCHEMA, RECIPE_DOC_COLUMNS,
                                RECIPE_DOC_SCHEMA, UPLOAD_SCHEMA)
+from macrospark.sources.files import landed_files
 from macrospark.sources.store import DocumentCollection
 from macrospark.sources.uploads import missing_columns, parse_uploads
 
@@ -36,6 +36,11 @@ SUMMARY_COLUMNS = ["upload_id", "file_name", "status", "missing", "total_recipes
                    "generated_at"]
 
 
+# Versions after which the collections are written in full once, so that readers
+# never have many changes to lay over each other.
+COMPACT_EVERY = 50
+
+
 @dataclass
 class RefreshStream:
     """Where the streaming refresh keeps its state and output."""
@@ -45,7 +50,10 @@ class RefreshStream:
     initial_diets: str | None
     initial_recipes: str | None
     source_prefix: str = "blob://raw-recipes/"
+    # Files in a micro-batch, each of which writes one version of the collections.
     max_files_per_trigger: int = 1
+    # "csv": the files themselves, see ``landed_files``; "parquet": notifications.
+    landing_format: str = "parquet"
 
     def diets(self, spark: SparkSession) -> DocumentCollection:
         return DocumentCollection(spark, f"{self.store_root}/diets", self.initial_diets,
@@ -71,12 +79,11 @@ def batch_outputs(batch: DataFrame, source_prefix: str, cache: CacheScope):
     The parsed uploads, cleaned records and both document sets are cached in
     ``cache`` for the batch, so each is computed once for the three writes.
     """
-    spark = batch.sparkSession
     # The stream has already dropped repeated notifications.
     parsed = cache.keep(parse_uploads(batch, distinct=True))
     meta = parsed.select(
         "upload_id", "file_name", "landed_at",
-        utc_iso_seconds(spark, F.col("landed_at")).alias("generated_at"),
+        utc_iso_seconds(F.col("landed_at")).alias("generated_at"),
         F.concat(F.lit(source_prefix), F.col("file_name")).alias("source"),
         missing_columns(F.col("mapped")).alias("missing"),
         F.size("records").cast("long").alias("n_records"))
@@ -114,42 +121,42 @@ def batch_outputs(batch: DataFrame, source_prefix: str, cache: CacheScope):
 
 
 def apply_batch(conf: RefreshStream, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch; a batch already committed is skipped."""
+    """Apply one micro-batch; what it has committed already stays as it is."""
     spark = batch.sparkSession
-    diets, recipes = conf.diets(spark), conf.recipes(spark)
-    version = batch_id + 1
-    done_diets = version in diets.committed_versions()
-    done_recipes = version in recipes.committed_versions()
     cache = CacheScope()
     try:
         summaries, diet_docs, recipe_docs = batch_outputs(batch, conf.source_prefix, cache)
         summaries.write.mode("overwrite").parquet(f"{conf.summaries_path()}/batch={batch_id}")
-        if not done_diets:
-            new = _latest_per_id(diet_docs, DIET_DOC_COLUMNS)
-            base = max([v for v in diets.committed_versions() if v < version], default=0)
-            diets.write_version(diets.merged(new, base), version)
-        if not done_recipes:
-            new = _latest_per_id(recipe_docs, RECIPE_DOC_COLUMNS)
-            base = max([v for v in recipes.committed_versions() if v < version], default=0)
-            recipes.write_version(recipes.merged(new, base), version)
+        if diet_docs.isEmpty():
+            return
+        for collection, docs, columns in ((conf.diets(spark), diet_docs, DIET_DOC_COLUMNS),
+                                          (conf.recipes(spark), recipe_docs, RECIPE_DOC_COLUMNS)):
+            latest = _latest_per_id(docs, [*columns, "landed_at", "upload_id"])
+            collection.upsert(latest, batch_id + 1, F.struct(F.col("landed_at").alias("at"), "upload_id"))
+            if (batch_id + 1) % COMPACT_EVERY == 0:
+                collection.compact()
     finally:
         cache.release()
 
 
+def notifications(spark: SparkSession, conf: RefreshStream) -> DataFrame:
+    """The stream of uploads, each once, however often it was notified."""
+    # Every landed file counts, however old it is.
+    reader = spark.readStream.options(maxFilesPerTrigger=conf.max_files_per_trigger, maxFileAge="36500d")
+    if conf.landing_format == "csv":
+        landed = landed_files(reader, conf.landing_dir)
+    else:
+        landed = reader.schema(UPLOAD_SCHEMA).option("recursiveFileLookup", "true").parquet(conf.landing_dir)
+    return landed.dropDuplicates(["upload_id"])
+
+
 def run_refresh_stream(spark: SparkSession, conf: RefreshStream, timeout_s: float | None = None):
     """Process every landed notification not yet applied, then stop.
 
     Resumes from ``conf.checkpoint_dir``: notifications already applied are
     neither re-read nor re-applied.
     """
-    stream = (spark.readStream.schema(UPLOAD_SCHEMA)
-              .option("maxFilesPerTrigger", conf.max_files_per_trigger)
-              .option("recursiveFileLookup", "true")
-              # Every landed notification counts, however old its file is.
-              .option("maxFileAge", "36500d")
-              .parquet(conf.landing_dir)
-              .dropDuplicates(["upload_id"]))
-    query = (stream.writeStream
+    query = (notifications(spark, conf).writeStream
              .foreachBatch(lambda df, bid: apply_batch(conf, df, bid))
              .option("checkpointLocation", conf.checkpoint_dir)
              .trigger(availableNow=True)
@@ -175,3 +182,11 @@ def all_summaries(spark: SparkSession, conf: RefreshStream) -> DataFrame:
     s = spark.read.parquet(conf.summaries_path())
     w = Window.partitionBy("upload_id").orderBy(F.col("batch").desc())
     return s.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*SUMMARY_COLUMNS)
+
+
+def stored_per_diet(spark: SparkSession, conf: RefreshStream) -> DataFrame:
+    """Every diet found in either collection: its diet document's fields (null if
+    it has none) and stored_recipes, the number of its recipe documents."""
+    counts = final_recipes(spark, conf).groupBy("diet_type").agg(F.count(F.lit(1)).alias("stored_recipes"))
+    joined = final_diets(spark, conf).drop("id").join(counts, "diet_type", "full")
+    return joined.withColumn("stored_recipes", F.coalesce("stored_recipes", F.lit(0)).cast("long"))

@@ -46,7 +46,7 @@ def pandas_records(content: str):
 
 
 def spark_records(spark, contents):
-    recs = U.scan_records(U.parse_uploads(uploads_df(spark, contents)), keep=())
+    recs = U.scan_records(U.parse_uploads(uploads_df(spark, contents)), keep=("upload_id",))
     return recs.select("upload_id", "row_idx", *KNOWN_COLUMNS).collect()
 
 
@@ -91,7 +91,7 @@ def test_landed_tables_match_pandas(spark, folder):
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     up = spark.read.parquet(f"{root}/{folder}/csv_uploads.parquet")
-    recs = U.scan_records(U.parse_uploads(up), keep=()).select(
+    recs = U.scan_records(U.parse_uploads(up), keep=("upload_id",)).select(
         "upload_id", "row_idx", *KNOWN_COLUMNS).collect()
     mine = {}
     for r in recs:
