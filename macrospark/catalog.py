@@ -25,6 +25,7 @@ from macrospark.operators.windows import row_ordinal as _row_ordinal
 from macrospark.plans import analysis as P
 from macrospark.plans import refresh as R
 from macrospark.plans import snapshots as U
+from macrospark.plans.history import dashboard_states
 from macrospark.schema import (DIET_DOC_COLUMNS, DIET_DOC_SCHEMA, MACROS,
                                RECIPE_DOC_SCHEMA)
 from macrospark.session import shared_work_dir, spread
@@ -271,6 +272,10 @@ def lookup_requests_batch(spark, tables_dir):
                                    stored_recipes(spark, tables_dir))
 
 
+def search_demand(spark, tables_dir):
+    return S.search_demand(table(spark, tables_dir, "api_requests"), stored_recipes(spark, tables_dir))
+
+
 # --------------------------------------------------------------- documents
 
 def diet_documents(spark, tables_dir):
@@ -318,6 +323,10 @@ def refresh_diet_collection(spark, tables_dir):
                                      SOURCE)
 
 
+def prune_collections(spark, tables_dir):
+    return R.prune_collections(*_collections(spark, tables_dir))
+
+
 # ------------------------------------------------------------ end to end
 
 def impute_analysis_run(spark, tables_dir):
@@ -373,3 +382,6 @@ def recipe_documents_per_upload(spark, tables_dir):
         "upload_id", "id", "diet_type", "recipe_name", "recipe_name_lower", "cuisine_type",
         *MACROS)
 
+
+def dashboard_history(spark, tables_dir):
+    return dashboard_states(uploads(spark, tables_dir), stored_diets(spark, tables_dir))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrospark.functions import round_half_even
+from macrospark.functions import null_if_token, round_half_even
 from macrospark.functions.numeric import exact_mean
 from macrospark.operators.clean import group_macro_stats, impute_fill_values
 from macrospark.schema import MACROS
@@ -144,7 +144,7 @@ def cleaning_audit(cleaned: DataFrame, bounds) -> DataFrame:
 
 def approx_profile(raw: DataFrame, cleaned: DataFrame, lg_k: int = 14) -> DataFrame:
     """Row count plus sketch-based distinct counts of diets, cuisines and raw
-    recipe names.
+    recipe names. Missing ones are not counted.
 
     HLL sketches (lg_k=14, about 0.8% standard error) merge across tasks
     without a shuffle of values; for small cardinalities the sketch keeps exact
@@ -153,12 +153,12 @@ def approx_profile(raw: DataFrame, cleaned: DataFrame, lg_k: int = 14) -> DataFr
     def est(c):
         # The sketch skips empty strings; a fixed prefix keeps '' countable and
         # leaves distinct values distinct.
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col(c)), lg_k))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), c), lg_k))
     return cleaned.agg(
         F.count(F.lit(1)).alias("row_count"),
-        est("diet_type").alias("approx_diets"),
-        est("cuisine_type").alias("approx_cuisines"),
-        est("recipe_name").alias("approx_names"),
+        est(F.col("diet_type")).alias("approx_diets"),
+        est(F.col("cuisine_type")).alias("approx_cuisines"),
+        est(null_if_token("recipe_name")).alias("approx_names"),
     )
 
 

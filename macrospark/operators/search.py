@@ -18,11 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrospark.functions import strip_ws, unicode_lower
 from macrospark.functions.text import WHITESPACE_CHARS
+from macrospark.operators.terms import matches_per_diet
 from macrospark.operators.windows import MAX_BUCKETS
 from macrospark.session import CacheScope, ensure_checkpoint_dir, join_small
 
@@ -262,20 +263,41 @@ def answer_queries(index: RecipeIndex, requests: DataFrame,
     return found.select(*out_cols).unionByName(empty.select(*out_cols))
 
 
+def filter_arg(c: str) -> Column:
+    """A logged filter argument as the API reads it; '' means no filter."""
+    return F.coalesce(unicode_lower(strip_ws(c)), F.lit(""))
+
+
+def search_demand(requests: DataFrame, docs: DataFrame) -> DataFrame:
+    """What users search for and how many documents answer it: one row for each
+    different pair of diet and term, with its requests and the latest of them.
+
+    Paging plays no part, so requests with unreadable paging count too.
+    """
+    logged = requests.where(F.col("route") == "recipes").dropDuplicates(["request_id"])
+    demand = logged.groupBy(filter_arg("diet_type").alias("diet"), filter_arg("q").alias("term")).agg(
+        F.count(F.lit(1)).alias("request_count"), F.max("requested_at").alias("last_requested_at"))
+    every = docs.groupBy(F.col("diet_type").alias("diet"), F.lit("").alias("term")).agg(
+        F.count(F.lit(1)).alias("match_count"))
+    found = matches_per_diet(docs, demand.select("term").where("term <> ''").distinct()).union(every)
+    # The empty diet is no filter, not a label.
+    anywhere = found.groupBy(F.lit("").alias("diet"), "term").agg(F.sum("match_count").alias("match_count"))
+    counts = found.where("diet <> ''").union(anywhere)
+    return demand.join(counts, ["diet", "term"], "left").withColumn(
+        "match_count", F.coalesce("match_count", F.lit(0)).cast("long"))
+
+
 def normalize_search_requests(requests: DataFrame) -> DataFrame:
     """Search requests (route 'recipes'), one per request_id, with normalized
     filters, parsed paging and a validity flag."""
     r = requests.where(F.col("route") == "recipes").dropDuplicates(["request_id"])
     page_ok, page = int_arg_column("page", 1)
     size_ok, size = int_arg_column("page_size", DEFAULT_PAGE_SIZE)
-    def norm(c):
-        return F.coalesce(unicode_lower(strip_ws(F.col(c))), F.lit(""))
-
     return r.select(
         "request_id",
         (page_ok & size_ok).alias("valid"),
-        norm("diet_type").alias("diet"),
-        norm("q").alias("term"),
+        filter_arg("diet_type").alias("diet"),
+        filter_arg("q").alias("term"),
         F.greatest(page, F.lit(1)).cast("long").alias("page"),
         F.least(F.greatest(size, F.lit(1)), F.lit(MAX_PAGE_SIZE)).cast("long").alias("page_size"),
     )

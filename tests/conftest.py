@@ -3,6 +3,7 @@ for comparing a job's rows with reference rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -88,6 +89,8 @@ def assert_same_rows(got, expected, context: str = ""):
 
 
 def _plain(v):
+    if isinstance(v, dt.datetime) and v.tzinfo:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "asDict"):
         return tuple(_plain(x) for x in v)
     if isinstance(v, list):
