@@ -32,11 +32,6 @@ def coerce_numeric(df: DataFrame, cols=MACROS) -> DataFrame:
     return df.withColumns({c: parse_number(c) for c in cols if c in df.columns})
 
 
-def null_tokens(df: DataFrame, cols) -> DataFrame:
-    """Replace missing-value tokens with null in raw text columns."""
-    return df.withColumns({c: null_if_token(c) for c in cols if c in df.columns})
-
-
 def clean_rows(df: DataFrame, text_cols=("recipe_name", "extraction_day", "extraction_time"),
                parse_once: bool = False) -> DataFrame:
     """The shared first step of every policy: labels cleaned, macros parsed,
@@ -162,9 +157,10 @@ def trim_bounds(df: DataFrame, cols=MACROS, k: float = 3.0):
 
     Each pass uses the mean and sample deviation of its own input, so the
     passes cannot be fused. The three statistics jobs read a cached copy of
-    the input, so it is parsed once for all of them; the cache is released.
+    these columns alone, so they are parsed once for all of them; the cache is
+    released.
     """
-    cached = df.persist()
+    cached = df.select(*cols).persist()
     try:
         bounds, current = [], cached
         for c in cols:

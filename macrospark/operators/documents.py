@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrospark.functions import round_half_even, unicode_lower
-from macrospark.operators.aggregates import best_by, impute_group_averages
-from macrospark.schema import DIET_DOC_COLUMNS, MACROS, RECIPE_DOC_COLUMNS
+from macrospark.operators.aggregates import impute_group_averages
+from macrospark.schema import MACROS, RECIPE_DOC_COLUMNS
 
 MISSING_TEXT = "nan"
 
@@ -90,11 +90,3 @@ def run_summary(diet_docs: DataFrame, generated_at: str, source: str,
     return s.select(F.lit(generated_at).alias("generated_at"), F.lit(source).alias("source"),
                     "total_recipes", "highest_protein_diet", "documents_written",
                     written.alias("recipe_documents_written"))
-
-
-def diet_document_columns(df: DataFrame) -> DataFrame:
-    return df.select(*DIET_DOC_COLUMNS)
-
-
-__all__ = ["diet_documents", "recipe_documents", "run_summary", "diet_document_columns",
-           "best_by"]

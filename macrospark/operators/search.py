@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from macrospark.functions import strip_ws, unicode_lower
 from macrospark.functions.text import WHITESPACE_CHARS
 from macrospark.operators.terms import matches_per_diet
-from macrospark.operators.windows import MAX_BUCKETS
 from macrospark.session import CacheScope, ensure_checkpoint_dir, join_small
 
 DEFAULT_PAGE_SIZE = 20
@@ -33,6 +32,8 @@ MAX_PAGE_SIZE = 100
 LARGEST_LONG = 2 ** 63 - 1
 INT_TEXT_PATTERN = r"^[+-]?[0-9]+(_[0-9]+)*$"
 GRAM = 3
+# Upper bound on the number of id ranges of the index.
+MAX_BUCKETS = 100_000
 
 
 # ---------------------------------------------------------------- arguments

@@ -100,7 +100,7 @@ def test_a_column_without_values_stays_null(spark):
 def test_row_ordinal_is_dense_across_ranges(spark):
     # Made-up sparse line numbers, cut into many small ranges.
     df = spark.range(0, 5000).select((F.col("id") * 3 + (F.col("id") % 7)).alias("line_no"))
-    out = row_ordinal(df.repartition(7), "line_no", rows_per_bucket=300).collect()
+    out = row_ordinal(df.repartition(7), "line_no", width=300).collect()
     expected = {v: i for i, v in enumerate(sorted(r.line_no for r in df.collect()))}
     assert len(out) == 5000
     assert all(expected[r.line_no] == r.row_idx for r in out)
