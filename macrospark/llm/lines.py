@@ -14,12 +14,11 @@ line with many places, told apart from others by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +33,10 @@ BANDS, ROWS = 16, 5
 BINS = BANDS * ROWS
 TURNS = 6
 EMPTY = np.uint64((1 << 64) - 1)
-# Lines under one band that are compared all with all in the first round.
-SMALL_RUN = 8
+# So many lines of a band, outside its largest group, are compared with all its others.
+STRANGERS = 1000
+# Bits of a sketch, each from another hash of the signature.
+BITS = 64
 # Counters of shingles, which tell rare from common ones; a table of 2 MB.
 SLOTS = 1 << 18
 
@@ -96,6 +97,23 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return mix(sums + np.arange(BANDS, dtype=np.uint64))
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """One bit of each of BITS hashes of each signature. Lines that are j alike
+    agree in a share of (1 + j) / 2 of them. The bit is from the middle: the lowest
+    ones follow from the bin, and the highest are zero in small hashes."""
+    bits = (signature[:, :BITS] >> np.uint64(24) & np.uint64(1)) << np.arange(BITS, dtype=np.uint64)
+    return np.bitwise_or.reduce(bits, axis=1)
+
+
+def may_be_alike(a: str, b: str, least: float) -> Column:
+    """Whether two sketches agree as lines that are ``least`` alike do, less 4.5
+    standard deviations: these pass but for one in 100,000. Of lines that met in a
+    band by chance, one in 100 passes, and only these are read and compared."""
+    agree = (1 + least) / 2
+    floor = BITS * agree - 4.5 * (BITS * agree * (1 - agree)) ** 0.5
+    return BITS - F.bit_count(F.col(a).bitwiseXOR(F.col(b))) >= floor
+
+
 def every_line(docs: DataFrame, text: str) -> DataFrame:
     """doc_id, number and hash (line) of every line with a word."""
     schema = T.StructType([docs.schema["doc_id"], T.StructField("number", T.LongType()),
@@ -113,65 +131,62 @@ def every_line(docs: DataFrame, text: str) -> DataFrame:
 
 
 def banded_lines(docs: DataFrame, text: str) -> DataFrame:
-    """The band keys of every distinct line: key and line."""
+    """The band keys of every distinct line: key, line and sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in slices(batch.column(0)):
                 a, b, _, _ = full_lines(data, offsets)
                 hashes, at = np.unique(RollingHash(data).spans(a, b), return_index=True)
                 if len(at):
-                    keys = band_keys(signatures(data, a[at], b[at]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.ravel().view(np.int64)),
-                         pa.array(np.repeat(hashes, BANDS).view(np.int64))], names=["key", "line"])
+                    signature = signatures(data, a[at], b[at])
+                    columns = [band_keys(signature).ravel(), *[np.repeat(x, BANDS) for x in
+                                                               (hashes, sketches(signature))]]
+                    yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns],
+                                                     names=["key", "line", "sketch"])
 
-    return docs.select(F.col(text).cast("string")).mapInArrow(run, "key long, line long")
+    return docs.select(F.col(text).cast("string")).mapInArrow(run, "key long, line long, sketch long")
 
 
 def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of lines under one key, from rows sorted by key and line. Few lines
-    pair all with all; of many, each pairs with the first and its predecessors,
-    and carries the key for the second round. Nothing waits for the end of a
-    key, so no key is too large."""
-    keys = lines_ = np.zeros(0, np.int64)
-    first_key, first_line, seen = None, None, 0
+    """Every different line but the first under its key, with that first line
+    (pivot) and both sketches, from rows sorted by key and line. Nothing waits for
+    the end of a key, so no key is too large."""
+    last = pivot = None
     for batch in batches:
-        keys = np.concatenate([keys, batch.column(0).to_numpy()])
-        lines_ = np.concatenate([lines_, batch.column(1).to_numpy()])
-        old = len(keys) - batch.num_rows
-        if not len(keys):
+        if not batch.num_rows:
             continue
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        pivot = np.repeat(lines_[starts], np.diff(np.append(starts, len(keys))))
-        rank = np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))
-        if keys[0] == first_key:  # the key began in an earlier batch
-            same = keys == first_key
-            pivot[same], rank[same] = first_line, rank[same] + seen
-        found = []
-        for lag in range(1, SMALL_RUN):
-            on = np.flatnonzero(keys[lag:] == keys[:-lag]) + lag
-            on = on[(on >= old) & (lines_[on] != lines_[on - lag])]
-            found.append((lines_[on], lines_[on - lag], np.zeros(len(on), np.int64)))
-        on = np.flatnonzero((rank >= SMALL_RUN) & (np.arange(len(keys)) >= old) & (lines_ != pivot))
-        found.append((lines_[on], pivot[on], keys[on]))
-        a, b, key = (np.concatenate(x) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(key)], ["a", "b", "key"])
-        kept = max(0, len(keys) - SMALL_RUN)
-        first_key, first_line, seen = keys[kept], pivot[kept], int(rank[kept])
-        keys, lines_ = keys[kept:], lines_[kept:]
-
-
-@lru_cache(maxsize=64)  # many pairs in a row share a line
-def shingles(line: str) -> frozenset[str]:
-    return frozenset(line[i:i + WIDTH] for i in range(max(1, len(line) - WIDTH + 1)))
-
-
-def jaccard(a: str, b: str) -> float:
-    """Similarity of two lines' sets of character shingles."""
-    x, y = shingles(a), shingles(b)
-    shared = len(x & y)
-    return shared / (len(x) + len(y) - shared)
+        rows = np.column_stack([c.to_numpy() for c in batch.columns])  # key, line, sketch
+        before = np.vstack([rows[:1] if last is None else last, rows[:-1]])
+        new = rows[:, 0] != before[:, 0]
+        new[0] |= last is None
+        other = rows[:, 1] != before[:, 1]
+        starts = np.flatnonzero(new)
+        pivots = rows[starts] if new[0] else np.vstack([pivot, rows[starts]])
+        held = np.repeat(pivots, np.diff(np.concatenate([[] if new[0] else [0], starts, [len(rows)]]).astype(int)), axis=0)
+        last, pivot = rows[-1:], pivots[-1:]
+        on = other & (rows[:, 1] != held[:, 1])
+        yield pa.RecordBatch.from_arrays([pa.array(x[on]) for x in (*rows.T, held[:, 1], held[:, 2])],
+                                         ["key", "line", "sketch", "pivot", "pivot_sketch"])
+
+
+def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Similarity of the sets of character shingles of each two lines."""
+    found = [np.zeros(0)]
+    for _, _, data, offsets in slices(pc.binary_join_element_wise(left, right, "\n")):
+        n = len(offsets) - 1
+        middle = np.flatnonzero(data == 10)  # no line holds a line feed itself
+        side, hashes = shingle_hashes(data, np.column_stack([offsets[:-1], middle + 1]).ravel(),
+                                      np.column_stack([middle, offsets[1:]]).ravel())
+        # The number of the pair stands in front of the hash, so one sort serves all.
+        bits = np.uint64(n.bit_length())
+        rest = np.uint64(64) - bits
+        marks = ((side >> 1).astype(np.uint64) << rest) | (hashes >> bits)
+        sets = [np.sort(marks[side & 1 == k]) for k in (0, 1)]
+        both = np.sort(np.concatenate([m[np.append(True, m[1:] != m[:-1])] for m in sets]))
+        shared, all_ = (np.bincount((m >> rest).astype(np.int64), minlength=n)
+                        for m in (both[1:][both[1:] == both[:-1]], both))
+        found.append(shared / (all_ - shared))
+    return np.concatenate(found)
 
 
 def set_sizes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray]:
@@ -181,38 +196,30 @@ def set_sizes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray]:
     return (np.bincount(line[at], minlength=len(offsets) - 1),)
 
 
-def comparable(a: str, b: str, least: float) -> Column:
-    """Whether sets of these sizes can be ``least`` alike at all."""
-    return F.least(a, b) >= F.lit(least) * F.greatest(a, b)
-
-
-def line_texts(docs: DataFrame, wanted: DataFrame, places: DataFrame, text: str) -> DataFrame:
-    """line, text and set size of the ``wanted`` lines, read at their first places."""
-    at = (wanted.join(places, "line").groupBy(F.col("place.doc_id").alias("at_id"))
-          .agg(F.collect_list(F.struct("place.number", "line")).alias("lines")))
+def line_texts(docs: DataFrame, pairs: DataFrame, all_lines: DataFrame, text: str) -> DataFrame:
+    """line and text of the lines of ``pairs``, read at their first places."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    places = all_lines.join(wanted, "line").groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("place"))
+    # Written, so that its size is known: few lines are sent to the documents, many
+    # meet them in a shuffle.
+    at = written(places.groupBy(F.col("place.doc_id").alias("at_id"))
+                 .agg(F.collect_list(F.struct("place.number", "line")).alias("lines")), "line-places")
     held = docs.select("doc_id", F.col(text).cast("string").alias("text")).join(
         at, F.col("doc_id").eqNullSafe(F.col("at_id")))
     parts = held.select(F.split("text", "\n", -1).alias("parts"), F.explode("lines").alias("one"))
-    texts = parts.select("one.line", F.try_element_at("parts", (F.col("one.number") + 1).cast("int"))
-                         .alias("text")).dropDuplicates(["line"])
-    return append(texts, set_sizes, "size long")
+    texts = parts.select("one.line", F.try_element_at("parts", (F.col("one.number") + 1).cast("int")).alias("text"))
+    return written(texts.dropDuplicates(["line"]), "line-texts")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) that are ``least`` or more alike."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = [jaccard(x, y) >= least for x, y in zip(batch["text_a"], batch["text_b"])]
-            yield batch.loc[np.array(alike, dtype=bool), ["a", "b"]]
+            alike = jaccard(batch.column(2), batch.column(3)) >= least
+            yield batch.select(["a", "b"]).filter(pa.array(alike))
 
-    def side(name: str) -> DataFrame:
-        return texts.toDF(name, f"text_{name}", f"size_{name}")
-
-    sizes = texts.select("line", "size")
-    pairs = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-             .where(comparable("size_a", "size_b", least)).select("a", "b"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return both.mapInPandas(run, "a long, b long")
+    both = pairs.select("a", "b").join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
@@ -282,43 +289,86 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, text: str = "text") -> D
     return found.select("doc_id.doc_id", "number", F.col("kept_doc_id.doc_id").alias("kept_doc_id"), "kept_number")
 
 
+def grouped(lines_: DataFrame, groups: DataFrame) -> DataFrame:
+    """``lines_`` with the group of each line, which may be the line alone."""
+    return lines_.join(groups.toDF("line", "component"), "line", "left").withColumn(
+        "group", F.coalesce("component", "line")).drop("component")
+
+
+def pairs_apart(met: DataFrame, groups: DataFrame, texts: Callable[[DataFrame], DataFrame],
+                least: float) -> DataFrame:
+    """Pairs (a, b) of lines that share a band but are in different groups, and
+    were not compared with its pivot already.
+
+    In most bands nearly all lines are in one group. The few others are compared
+    with every line of the band, by their sketches. Bands with more than STRANGERS
+    of them pair their lines by rare shingles, which loses no similar pair;
+    ``texts`` reads lines for that.
+    """
+    pivots = met.select("key", "pivot", "pivot_sketch").distinct()
+    lines_ = grouped(met.select("key", "line", "sketch").union(pivots), groups)
+    lines_ = written(lines_, "band-lines")
+    bands = (lines_.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("key").agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("n"))
+             .where("n > 2 and n > top.n").select("key", "top.group", (F.col("n") - F.col("top.n")).alias("strangers")))
+    bands = written(bands, "bands-apart")
+    few = bands.where(F.col("strangers") <= STRANGERS).select("key", F.col("group").alias("top"))
+    near = lines_.join(few, "key")
+    stranger = near.where("group <> top").select("key", F.col("line").alias("a"), F.col("group").alias("group_a"),
+                                                 F.col("sketch").alias("sketch_a"))
+    # Of two strangers, one takes the part of the other lines.
+    pairs = near.join(stranger, "key").where("group <> group_a and (group = top or line < a)").where(
+        may_be_alike("sketch", "sketch_a", least)).select(
+        F.greatest("a", "line").alias("a"), F.least("a", "line").alias("b"))
+    many = lines_.join(bands.where(F.col("strangers") > STRANGERS).select("key"), "key").select("line", "group")
+    many = written(many.distinct(), "lines-apart")
+    if not many.isEmpty():
+        held = texts(many.select(F.col("line").alias("a"), F.col("line").alias("b")))
+        pairs = pairs.union(pairs_by_rare_shingles(append(many.join(held, "line"), set_sizes, "size long"), least))
+    return pairs.distinct().join(met.select(F.col("line").alias("a"), F.col("pivot").alias("b")), ["a", "b"], "left_anti")
+
+
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after links (a, b) between lines of different groups."""
+    ends = grouped(links.select(F.col("a").alias("line"), "b"), groups).select(F.col("group").alias("a"), F.col("b").alias("line"))
+    ends = grouped(ends, groups).select("a", F.col("group").alias("b"))
+    merged = components(ends, "a", "b").toDF("old", "new")
+    known = groups.join(merged, F.col("component") == F.col("old"), "left").select(
+        "node", F.coalesce("new", "component").alias("component"))
+    return known.union(merged.join(groups, F.col("old") == F.col("node"), "left_anti"))
+
+
 def _repeats(docs: DataFrame, least: float, text: str) -> DataFrame:
     """``repeated_lines`` of documents whose doc_id is their identity.
 
-    The first round pairs the lines of small bands all with all and those of
-    large bands with one another in a chain and a star. That joins nearly all
-    of a large band. If some lines of it are still apart, the second round pairs
-    them by their rarest shingles, which loses no similar pair.
+    The first round compares every line of a band with its pivot, the smallest
+    one; lines that share many bands mostly share the pivot, too. Most copies are
+    then in one group, and the second round compares only lines still apart.
+    Before a text is read, sketches rule out lines that met by chance: those grow
+    with the square of the corpus.
     """
-    all_lines = every_line(docs, text)
-    places = written(all_lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("place"),
-                                                   F.count(F.lit(1)).alias("n")), "lines")
-    met = (banded_lines(docs, text).repartition("key").sortWithinPartitions("key", "line")
-           .mapInArrow(meet, "a long, b long, key long"))
-    met = written(met.groupBy("a", "b").agg(F.max("key").alias("key")), "line-pairs")
-    wanted = met.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = written(line_texts(docs, wanted, places, text), "line-texts")
-    links = written(verified(met.select("a", "b"), texts, least), "line-links")
-    groups = components(links, "a", "b")
-
-    large = met.where("key <> 0").select("key", F.explode(F.array("a", "b")).alias("line")).distinct()
-    large = large.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
-        "key", "line", F.coalesce("component", "line").alias("group"))
-    apart = large.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    large = (large.join(apart.where("low < high").select("key"), "key").select("line", "group").distinct()
-             .join(texts, "line"))
-    large = written(large, "lines-apart")
-    if not large.isEmpty():
-        rest = pairs_by_rare_shingles(large, least).join(met.select("a", "b"), ["a", "b"], "left_anti")
-        groups = components(links.union(verified(rest, texts, least)), "a", "b")
-
-    grouped = places.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn(
-        "group", F.coalesce("component", "line"))
-    stays = (grouped.groupBy("group").agg(F.min("place").alias("kept"), F.sum("n").alias("n"))
-             .where("n > 1"))
-    stays = written(grouped.join(stays.select("group", "kept"), "group").select("line", "kept"), "kept-lines")
+    all_lines = written(every_line(docs, text), "lines")
+    met = written(banded_lines(docs, text).repartition("key").sortWithinPartitions("key", "line")
+                  .mapInArrow(meet, "key long, line long, sketch long, pivot long, pivot_sketch long"), "line-bands")
+
+    def texts(pairs: DataFrame) -> DataFrame:
+        return line_texts(docs, pairs, all_lines, text)
+
+    first = written(met.where(may_be_alike("sketch", "pivot_sketch", least))
+                    .select(F.col("line").alias("a"), F.col("pivot").alias("b")).distinct(), "line-pairs")
+    groups = components(verified(first, texts(first), least), "a", "b")
+    second = written(pairs_apart(met, groups, texts, least), "line-pairs")
+    links = written(verified(second, texts(second), least), "line-links")
+    if not links.isEmpty():
+        groups = written(joined(groups, links), "line-groups")
+
+    equal = all_lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line")
+    alone = equal.join(groups.select(F.col("node").alias("line")), "line", "left_anti")
+    members = groups.toDF("line", "group").union(alone.select("line", F.col("line").alias("group")))
+    members = written(all_lines.join(members, "line").select("group", "doc_id", "number"), "repeated-lines")
     place = F.struct("doc_id", "number")
-    return (all_lines.join(stays, "line").where(~place.eqNullSafe(F.col("kept")))
+    kept = members.groupBy("group").agg(F.min(place).alias("kept"))
+    return (members.join(kept, "group").where(~place.eqNullSafe(F.col("kept")))
             .select("doc_id", "number", F.col("kept.doc_id").alias("kept_doc_id"),
                     F.col("kept.number").alias("kept_number")))
 
@@ -327,11 +377,12 @@ def drop_repeated_lines(docs: DataFrame, least: float = 0.8, text: str = "text")
     """``docs`` with the lines of ``repeated_lines`` cut from their texts, and
     without documents of which nothing but white space is left."""
     rows = docs.select(identity(text).alias("doc_id"), text)
-    gone = (_repeats(rows, least, text).groupBy(F.col("doc_id").alias("at_id"))
-            .agg(F.collect_set("number").alias("gone")))
-    joined = docs.join(gone, identity(text) == F.col("at_id"), "left")
-    rest = F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(
+    gone = _repeats(rows, least, text).groupBy("doc_id").agg(F.collect_set("number").alias("gone"))
+    # As one column, the documents may have columns of any name.
+    whole = docs.select(F.struct("*").alias("doc"), identity(text).alias("doc_id"))
+    body = F.col("doc").getField(text)
+    rest = F.array_join(F.filter(F.split(body, "\n", -1), lambda _, i: ~F.array_contains(
         "gone", i.cast("long"))), "\n")
-    cut = F.when(F.col("gone").isNull(), F.col(text)).otherwise(rest)
-    return (joined.withColumn(text, cut).where(F.col("gone").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]"))
-            .select(*docs.columns))
+    cut = F.when(F.col("gone").isNull(), body).otherwise(rest)
+    left = whole.join(gone, "doc_id", "left").select(F.col("doc").withField(text, cut).alias("doc"), "gone")
+    return left.where(F.col("gone").isNull() | F.col("doc").getField(text).rlike(r"[^\x20\x09-\x0D]")).select("doc.*")

@@ -1,7 +1,10 @@
 """Operators that compare texts across the corpus, against brute force."""
 
 from collections import Counter, defaultdict
+from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -83,6 +86,23 @@ def test_simhash_links_dense_clusters(spark, chance):
     assert len({found.get(p, p) for p in prints}) == len(set(wanted.values()))
 
 
+@cache
+def shingles(line):
+    """The different runs of five characters of a line, or the short line itself."""
+    return frozenset(line[i:i + 5] for i in range(max(1, len(line) - 4)))
+
+
+def alike(a, b):
+    return len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))
+
+
+def test_similarity_of_lines(chance):
+    left = [prose(chance, chance.randint(1, 60)) for _ in range(200)] + ["é" * 9, "a", "abcabcabcabc", "x" * 50]
+    right = [edited(chance, line, chance.randint(0, 9)) for line in left[:200]] + ["é" * 5, "b", "cabcabcab", "xxxxx"]
+    assert lines.jaccard(pa.array(left), pa.array(right)).tolist() == [alike(a, b) for a, b in zip(left, right)]
+    assert len(lines.jaccard(pa.array([], pa.string()), pa.array([], pa.string()))) == 0
+
+
 def test_repeated_lines(spark, odd, chance):
     base = [prose(chance, chance.randint(1, 40)) for _ in range(25)]
     rows = [(i, "\n".join(chance.choice([edited(chance, chance.choice(base), chance.randint(0, 2)), " ", "",
@@ -92,7 +112,7 @@ def test_repeated_lines(spark, odd, chance):
         for n, line in enumerate(text.split("\n")):
             if line.strip():
                 places[line].append((doc, n))
-    group = groups(sorted(places), lambda a, b: lines.jaccard(a, b) >= 0.8)
+    group = groups(sorted(places), lambda a, b: alike(a, b) >= 0.8)
     first = {}
     for line, at in places.items():
         first[group[line]] = min(first.get(group[line], (1 << 60, 0)), *at)
@@ -116,11 +136,61 @@ def test_lines_that_share_a_passage_are_paired_by_the_rest(spark, chance):
     passage = prose(chance, 60)
     own = [f"{passage} {prose(chance, chance.randint(8, 30), 5000)}" for _ in range(150)]
     texts = own + [edited(chance, line, chance.randint(1, 3)) for line in own[:50]]
-    table = spark.createDataFrame([(i, t, len(lines.shingles(t)), i) for i, t in enumerate(texts)],
+    table = spark.createDataFrame([(i, t, len(shingles(t)), i) for i, t in enumerate(texts)],
                                   "line long, text string, size long, group long")
     found = {(r.a, r.b) for r in lines.pairs_by_rare_shingles(table, 0.8).collect()}
-    alike = {(a, b) for a in range(len(texts)) for b in range(a) if lines.jaccard(texts[a], texts[b]) >= 0.8}
-    assert alike and alike <= found
+    wanted = {(a, b) for a in range(len(texts)) for b in range(a) if alike(texts[a], texts[b]) >= 0.8}
+    assert wanted and wanted <= found
+
+
+def test_strangers_and_crowds_of_a_band_are_compared(spark, chance, monkeypatch):
+    # Lines of made-up bands: a family, and others, some alike among themselves.
+    monkeypatch.setattr(lines, "STRANGERS", 8)
+
+    def band(key, strangers):
+        made = [prose(chance, 30) for _ in range(strangers + 1)]
+        return [(key, edited(chance, t, 1)) for t in made[:1] * 20 + made[1:] + made[1:4]]
+
+    rows = [(key, i, t) for i, (key, t) in enumerate(band(1, 4) + band(2, 30))]
+    text, pivot = {i: t for _, i, t in rows}, {k: min(i for m, i, _ in rows if m == k) for k in (1, 2)}
+    data = np.frombuffer("".join(text.values()).encode(), np.uint8)
+    ends = np.cumsum([len(t.encode()) for t in text.values()])
+    sketch = lines.sketches(lines.signatures(data, np.append(0, ends[:-1]), ends)).view(np.int64).tolist()
+    tested = {(i, pivot[k]) for k, i, _ in rows if i != pivot[k]}
+    met = spark.createDataFrame([(k, i, sketch[i], pivot[k], sketch[pivot[k]]) for k, i, _ in rows if i != pivot[k]],
+                                "key long, line long, sketch long, pivot long, pivot_sketch long")
+    links = [(a, b) for a, b in tested if alike(text[a], text[b]) >= 0.8]
+    groups = components(spark.createDataFrame(links, "a long, b long"), "a", "b")
+    root = {r.node: r.component for r in groups.collect()}
+    held = spark.createDataFrame(list(text.items()), "line long, text string")
+    found = {(r.a, r.b) for r in lines.pairs_apart(met, groups, lambda _: held, 0.8).collect()}
+    wanted = {(i, j) for k, i, a in rows for m, j, b in rows if k == m and j < i and alike(a, b) >= 0.8
+              and root.get(i, i) != root.get(j, j)} - tested
+    assert wanted and wanted <= found and not found & tested
+
+
+def test_sketches_tell_similar_lines_from_others(spark, chance):
+    left = [prose(chance, chance.randint(15, 60), 5000) for _ in range(600)]
+    right = [edited(chance, line, 1) if i % 2 else prose(chance, 30, 5000) for i, line in enumerate(left)]
+
+    def sketch(texts):
+        data, ends = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([len(t.encode()) for t in texts])
+        return lines.sketches(lines.signatures(data, np.append(0, ends[:-1]), ends)).view(np.int64).tolist()
+
+    table = spark.createDataFrame([(alike(*ab), *s) for ab, s in zip(zip(left, right), zip(sketch(left), sketch(right)))],
+                                  "alike double, a long, b long")
+    passed = lines.may_be_alike("a", "b", 0.8)
+    assert table.where("alike >= 0.8").where(~passed).count() == 0
+    assert table.where("alike < 0.3").where(passed).count() <= 0.05 * table.where("alike < 0.3").count()
+
+
+def test_lines_meet_their_pivot_across_batches():
+    rows = [(1, 5, 50), (2, 3, 30), (2, 3, 30), (2, 4, 40), (2, 4, 40), (2, 9, 90), (3, 1, 10), (4, 1, 10), (4, 2, 20)]
+    wanted = [(2, 4, 40, 3, 30), (2, 9, 90, 3, 30), (4, 2, 20, 1, 10)]
+    for size in range(1, 10):
+        batches = [pa.table([pa.array(c) for c in zip(*rows[i:i + size])], names=["key", "line", "sketch"]).to_batches()[0]
+                   for i in range(0, len(rows), size)]
+        assert [tuple(r.values()) for b in lines.meet(iter(batches)) for r in b.to_pylist()] == wanted
 
 
 def plain_cut(rows):
