@@ -8,6 +8,10 @@ footers, forms, adverts or comments goes. If an article element shares more text
 than the comparison leaves of the page, the two pages are copies of each other
 rather than of a template, and the article stays.
 
+Two articles may also share a headline or a sentence by chance. So a shared line
+in an article goes only if its place there (the elements around it, with their
+classes) holds shared text on most pages of the host that have this place.
+
 A line is the text of one block element: character references decoded, white
 space turned into single spaces. Null and empty pages have an empty text. Pages
 with a null URL form a host of their own. Repeated pages are paired like others.
@@ -17,15 +21,17 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from os.path import commonprefix
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrospark.session import join_small
+
 # Comments, raw-text elements, tags and texts. An element left open runs to the end.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -34,6 +40,7 @@ TOKEN = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)", re.S | re.I)
 HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+CLASSES = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that keep running text in one block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s "
@@ -59,21 +66,30 @@ def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     hints = " ".join("".join(m) for m in HINTS.findall(attributes)) if attributes else ""
     return not ASIDE_WORDS.isdisjoint(hints.lower().split())
 
+# A place is template if it holds shared text on this share of the pages that have it.
+TEMPLATE_SHARE = 0.9
+
+
+def element(tag: str, attributes: str) -> str:
+    """An element by its tag and classes."""
+    classes = CLASSES.search(attributes) if attributes else None
+    return ".".join([tag, *"".join(classes.groups("")).lower().split()]) if classes else tag
 
-def text_lines(html: str) -> tuple[list[str], list[bool]]:
-    """The lines of a page without those the markup rules out, and whether each
-    lies in an article element.
+
+def text_lines(html: str) -> tuple[list[str], list[str]]:
+    """The lines of a page without those the markup rules out, and the place of
+    each in its article: the elements around it, empty outside articles.
 
     An element around the main element is not ruled out, nor one around an
     article if all articles lie in such elements. Other articles in them are
     comments or teasers.
     """
     lines: list[str] = []
-    inside: list[bool] = []
+    places: list[str] = []
     asides: list[frozenset[int]] = []
     parts: list[str] = []
-    # Open elements: tag, numbers of the elements around that are ruled out, whether in an article.
-    stack = [("", frozenset(), False)]
+    # Open elements: tag, numbers of the elements around that are ruled out, place in an article.
+    stack = [("", frozenset(), "")]
     number = 0
     wrappers: set[int] = set()  # ruled out, but around the main element
     around: list[frozenset[int]] = []  # the same for each article
@@ -83,7 +99,7 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
         parts.clear()
         if line:
             lines.append(line)
-            inside.append(stack[-1][2])
+            places.append(stack[-1][2])
             asides.append(stack[-1][1])
 
     for m in TOKEN.finditer(html):
@@ -102,21 +118,23 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
                 if depth:
                     del stack[depth:]
             elif tag not in VOID:
-                _, out, article = stack[-1]
+                _, out, place = stack[-1]
                 if tag == "main":
                     wrappers |= out
                 elif tag == "article":
                     around.append(out)
-                if is_aside(tag, m["attributes"], article):
+                if is_aside(tag, m["attributes"], bool(place)):
                     number += 1
                     out = out | {number}
-                stack.append((tag, out, article or tag in ARTICLE))
+                if place or tag in ARTICLE:
+                    place = f"{place}/{element(tag, m['attributes'])}"
+                stack.append((tag, out, place))
     end_line()
     if around and all(out - wrappers for out in around) and not any(
-            article and out <= wrappers for article, out in zip(inside, asides)):
+            place and out <= wrappers for place, out in zip(places, asides)):
         wrappers.update(*around)
     kept = [k for k, out in enumerate(asides) if out <= wrappers]
-    return [lines[k] for k in kept], [inside[k] for k in kept]
+    return [lines[k] for k in kept], [places[k] for k in kept]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -158,46 +176,94 @@ def nearest(page, before, after):
     return max(same, key=lambda x: len(commonprefix([x.path, page.path])), default=None)
 
 
-def main_text(page, other) -> str:
-    """The page's lines without those shared with the other page, as blocks.
-    Of copies, the article stays whole."""
-    shared = shared_lines(page.lines, other.lines) if other is not None else set()
-    left = sum(len(line) for k, line in enumerate(page.lines) if k not in shared)
-    copied = sum(len(page.lines[k]) for k in shared if page.inside[k]) > left
-    return "\n\n".join(line for k, (line, inside) in enumerate(zip(page.lines, page.inside))
-                       if k not in shared or copied and inside)
-
-
-def parse(htmls: pd.Series) -> pd.DataFrame:
-    """Columns lines and inside for each page."""
-    return pd.DataFrame([text_lines(h) if h else ([], []) for h in htmls], columns=["lines", "inside"])
-
-
-def difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Main texts of pages that come sorted by host and path. Three pages are
-    held at a time; the first and last page of a task have one neighbour."""
+def paired(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple]]:
+    """Every page with its nearest neighbour, if any, from pages that come sorted
+    by host and path. Three pages are held at a time; the first and last page of
+    a task have one neighbour."""
     before = page = None
     for batch in batches:
         out = []
         for after in batch.itertuples(index=False):
-            after = after._replace(lines=list(after.lines), inside=list(after.inside))
+            after = after._replace(lines=list(after.lines))
             if page is not None:
-                out.append((page.page_id, page.url, main_text(page, nearest(page, before, after))))
+                out.append((page, nearest(page, before, after)))
             before, page = page, after
-        yield pd.DataFrame(out, columns=["page_id", "url", "text"])
+        yield out
     if page is not None:
-        yield pd.DataFrame([(page.page_id, page.url, main_text(page, nearest(page, before, None)))],
+        yield [(page, nearest(page, before, None))]
+
+
+def compare(page, other, sizes, inside) -> tuple[set[int], bool]:
+    """The page's lines that the other page shares, and whether the two are copies."""
+    shared = shared_lines(page.lines, other.lines) if other is not None else set()
+    left = sum(size for k, size in enumerate(sizes) if k not in shared)
+    return shared, sum(sizes[k] for k in shared if inside[k]) > left
+
+
+def count_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each host and place in articles: pages that have the place, and pages
+    on which it holds text shared with a page that is no copy."""
+    for pairs in paired(batches):
+        counts: Counter = Counter()
+        for page, other in pairs:
+            shared, copied = compare(page, other, page.sizes, [p != "" for p in page.places])
+            counts.update((page.host, p, False) for p in set(page.places) if p)
+            if not copied:
+                counts.update((page.host, p, True) for p in {page.places[k] for k in shared} if p)
+        yield pd.DataFrame([(host, place, n, counts[host, place, True])
+                            for (host, place, shared), n in counts.items() if not shared],
+                           columns=["host", "place", "pages", "shared"])
+
+
+def main_text(page, other) -> str:
+    """The page's lines without those shared with the other page, as blocks. Of
+    copies, the article stays whole; of others, all but its template places."""
+    shared, copied = compare(page, other, [len(line) for line in page.lines], page.inside)
+    return "\n\n".join(line for k, line in enumerate(page.lines) if k not in shared
+                       or page.inside[k] and (copied or not page.template[k]))
+
+
+def difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The main text of every page."""
+    for pairs in paired(batches):
+        yield pd.DataFrame([(page.page_id, page.url, main_text(page, other)) for page, other in pairs],
                            columns=["page_id", "url", "text"])
 
 
+def parse(htmls: pd.Series) -> pd.DataFrame:
+    """Columns lines and places for each page."""
+    return pd.DataFrame([text_lines(h) if h else ([], []) for h in htmls], columns=["lines", "places"])
+
+
+def template_places(parsed: DataFrame) -> DataFrame:
+    """For each host that has any, the places in its articles that hold template
+    text. Only hashes and lengths of the lines are moved."""
+    slim = parsed.select("host", "path", "page_id", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"),
+                         F.transform("lines", F.length).alias("sizes"), "places")
+    counts = by_url(slim).mapInPandas(count_places, "host string, place string, pages long, shared long")
+    return (counts.groupBy("host", "place").agg(F.sum("pages").alias("pages"), F.sum("shared").alias("shared"))
+            .where(F.col("shared") >= TEMPLATE_SHARE * F.col("pages"))
+            .groupBy("host").agg(F.collect_list("place").alias("templates")))
+
+
+def by_url(pages: DataFrame) -> DataFrame:
+    """Pages in ranges of host and path, so that a large host spreads over many tasks."""
+    order = ["host", "path", "page_id"]
+    return pages.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and main text of every row of ``pages`` (page_id, url, html)."""
-    parts = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z]+://)?([^/?#]*)([^?#]*)", 1)
-    path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z]+://)?([^/?#]*)([^?#]*)", 2)
-    parsed = F.pandas_udf(parse, "lines array<string>, inside array<boolean>")(F.col("html").cast("string"))
-    lines = (pages.select("page_id", "url", F.lower(parts).alias("host"), path.alias("path"),
+    def part(k: int) -> Column:
+        return F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z]+://)?([^/?#]*)([^?#]*)", k)
+
+    parsed = F.pandas_udf(parse, "lines array<string>, places array<string>")(F.col("html").cast("string"))
+    lines = (pages.select("page_id", "url", F.lower(part(1)).alias("host"), part(2).alias("path"),
                           parsed.alias("parsed"))
-             .select("page_id", "url", "host", "path", "parsed.lines", "parsed.inside"))
+             .select("page_id", "url", "host", "path", "parsed.lines", "parsed.places"))
+    marked = join_small(lines, template_places(lines), on="host", how="left").select(
+        "page_id", "url", "host", "path", "lines", F.transform("places", lambda p: p != "").alias("inside"),
+        F.transform("places", lambda p: F.coalesce(F.array_contains("templates", p), F.lit(False))).alias("template"))
     types = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
-    return (lines.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-            .mapInPandas(difference, f"page_id {types['page_id']}, url {types['url']}, text string"))
+    return by_url(marked).mapInPandas(
+        difference, f"page_id {types['page_id']}, url {types['url']}, text string")
