@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from macrospark.llm.shared import identity
+from macrospark.llm.shared import identity, unused
 from macrospark.llm.text import RollingHash, slices, words
 
 WIDTH = 5
@@ -189,5 +189,6 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8,
                text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     rows = docs.select(identity(text).alias("doc_id"), text)
-    leaks = find_leaks(rows, benchmark, least, text).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, identity(text) == F.col("leaked"), "left_anti")
+    key = unused(docs, "leaked")
+    leaks = find_leaks(rows, benchmark, least, text).select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(leaks, identity(text) == F.col(key), "left_anti")

@@ -71,6 +71,13 @@ def draw(seed: int, *parts: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), *parts)
 
 
+def moved(index: Column, n: Column, shift: Column) -> Column:
+    """The place of ``index`` in a permutation of 0 to ``n`` - 1 that depends on
+    ``shift``. The products can exceed a long, so they are decimals."""
+    step = F.when(n % STEPS[0] == 0, STEPS[1]).otherwise(STEPS[0]) % n
+    return F.pmod(index.cast("decimal(19,0)") * step.cast("decimal(10,0)") + F.pmod(shift, n), n).cast("long")
+
+
 def split_words(text: str | Column) -> Column:
     """The words of a text, each with the white space behind it."""
     return F.regexp_extract_all(text, F.lit(WORD_AND_SPACE), F.lit(0))
@@ -151,9 +158,7 @@ def mix_sources(docs: DataFrame, weights=(3, 1, 2), share: float = 1.5, most: fl
         F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("partial"), F.col("rounds"))
                              .otherwise(F.col("rounds") - 1))).alias("round"))
     # The last block may be short, so it keeps its index and the others change places.
-    step = F.when(F.col("last") % STEPS[0] == 0, STEPS[1]).otherwise(STEPS[0]) % F.col("last")
-    drawn = F.pmod(block * step + F.pmod(draw(seed, "source_index", "round"), F.col("last")),
-                   F.col("last"))
+    drawn = moved(block, F.col("last"), draw(seed, "source_index", "round"))
     taken = F.when(F.col("round") == F.col("rounds"),
                    F.least(length, F.col("rest") - block * length)).otherwise(length)
     number = F.struct("source_index", "round", "block")

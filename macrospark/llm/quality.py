@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrospark.llm.shared import unused
 from macrospark.llm.text import (SPACE, RollingHash, append, lines, mix, per_row, running, slices,
                                  words)
 
@@ -166,19 +167,20 @@ def cascade(rules: tuple[Rule, ...], data: np.ndarray, offsets: np.ndarray) -> n
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, measures: bool = False,
-          text: str = "text", keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``passes``, the verdict of the cascade, and on demand with
-    the columns of MEASURES, which are counted for every document."""
+          text: str = "text", keep_text: bool = True, verdict: str = "passes") -> DataFrame:
+    """``docs`` with the cascade's verdict in column ``verdict``, and on demand
+    with the columns of MEASURES, which are counted for every document."""
     ordered = order_rules(docs, rules, text)
 
     def columns(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        verdict = cascade(ordered, data, offsets)
-        return (verdict, *measure(data, offsets)) if measures else (verdict,)
+        passes = cascade(ordered, data, offsets)
+        return (passes, *measure(data, offsets)) if measures else (passes,)
 
-    return append(docs, columns, "passes boolean" + f", {MEASURES}" * measures, text,
+    return append(docs, columns, f"{verdict} boolean" + f", {MEASURES}" * measures, text,
                   keep_text)
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The documents that pass every rule, with the columns they came with."""
-    return judge(docs, rules, text=text).where("passes").select(*docs.columns)
+    verdict = unused(docs, "passes")
+    return judge(docs, rules, text=text, verdict=verdict).where(verdict).select(*docs.columns)

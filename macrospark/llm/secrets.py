@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrospark.llm.shared import written
+from macrospark.llm.shared import unused, written
 
 
 class Kind(NamedTuple):
@@ -38,7 +38,9 @@ KINDS = (
     Kind("access", r"AKIA[A-Z0-9]{14,}"),
     Kind("hex", r"[0-9a-f]{16,}"),
     Kind("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    Kind("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    # The span is the header, which all keys share, so the value takes in the key behind it.
+    Kind("pem", r"(?=(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*(?:-[^-]+){0,8}))"
+                r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 1),
 )
 
 
@@ -91,14 +93,15 @@ def scan_secrets(docs: DataFrame, repository: str, owner: str, example_owners: i
     ``n_examples``: spans whose value fewer, or at least, ``example_owners``
     owners hold in the whole corpus."""
     found = find_secrets(docs, kinds, text).drop(text)
-    found = written(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
+    row = unused(found, "row")
+    found = written(found.withColumn(row, F.monotonically_increasing_id()), "secrets")
     owners = value_owners(found, repository, owner)
-    spans = found.select("row", F.explode("secrets.value").alias("value"))
-    spans = spans.select("row", F.sha2("value", 256).alias("value"))
+    spans = found.select(row, F.explode("secrets.value").alias("value"))
+    spans = spans.select(row, F.sha2("value", 256).alias("value"))
     example = (F.col("n_owners") >= example_owners).cast("long")
-    counts = (spans.join(owners, "value").groupBy("row")
+    counts = (spans.join(owners, "value").groupBy(row)
               .agg(F.sum(1 - example).alias("n_live"), F.sum(example).alias("n_examples")))
-    return found.join(counts, "row", "left").drop("row").fillna(0, ["n_live", "n_examples"])
+    return found.join(counts, row, "left").drop(row).fillna(0, ["n_live", "n_examples"])
 
 
 def listed(spans: Column) -> Column:

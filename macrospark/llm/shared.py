@@ -14,6 +14,14 @@ def identity(text: str = "text") -> Column:
     return F.struct("doc_id", F.xxhash64(F.col(text).cast("string")).alias("digest"))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrospark.llm.graph import components
-from macrospark.llm.shared import identity, written
+from macrospark.llm.shared import identity, unused, written
 from macrospark.llm.text import LOWER, SPACE, append, running, words
 
 SEED = 42
@@ -214,8 +214,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3,
     kept = written(near_duplicates(rows, width, distance, text)
                    .where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "kept")
     n = kept.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
-    ids = kept.distinct().withColumnRenamed("doc_id", "kept_id")
-    out = docs.join(ids, identity(text) == F.col("kept_id"), "left_semi")
+    key = unused(docs, "kept_id")
+    ids = kept.distinct().withColumnRenamed("doc_id", key)
+    out = docs.join(ids, identity(text) == F.col(key), "left_semi")
     if n[0] == n[1]:
         return out
-    return out.withColumn("kept_id", identity(text)).dropDuplicates(["kept_id"]).select(*docs.columns)
+    return out.withColumn(key, identity(text)).dropDuplicates([key]).select(*docs.columns)

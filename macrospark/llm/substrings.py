@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from macrospark.llm.shared import identity, written
 from macrospark.llm.text import RollingHash, slices
@@ -232,8 +233,8 @@ def cut_repeats(docs: DataFrame, text: str = "text", most: int = MOST) -> DataFr
     """
     docs = docs.select("doc_id", F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     key, numbers = F.col("doc_id").cast("long").alias("doc"), None
-    n = docs.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
-    if n[0] == n[1]:
+    n = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if n[0] == n[1] and isinstance(docs.schema["doc_id"].dataType, T.IntegralType):
         docs = docs.select(key, "text")
     else:
         docs, numbers = numbered(docs)
