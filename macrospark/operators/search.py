@@ -5,25 +5,26 @@ Batch search avoids both a cross join of requests and documents and any
 single-task window over a large match list:
 
 * Requests collapse to distinct queries (diet, term).
-* Term matches come from an n-gram index: every term is joined only with the
-  documents holding its rarest gram (its grams of length min(3, len)), then
-  checked with a literal substring test. Terms of one or two characters are
-  their own gram, so their candidates are exactly their matches.
-* Documents are cut into id ranges of bounded size. Per query, match counts
-  per range give each range's starting position; only the ranges that overlap
-  a requested page are ranked, each by a window over at most one range.
+* Documents are cut into id ranges of bounded size. One pass over the names
+  counts the matches of all queries in each range, so that running totals tell
+  which range holds a position.
+* Only the ranges that a requested page reaches into are read again. Each walks
+  its names in id order and returns the documents at the requested positions.
+  Pages that many requests ask for are looked up once; matches are never stored.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrospark.functions import strip_ws, unicode_lower
 from macrospark.functions.text import WHITESPACE_CHARS
-from macrospark.operators.terms import matches_per_diet
+from macrospark.operators.terms import automaton_of, count_matches
 from macrospark.session import CacheScope, ensure_checkpoint_dir, join_small
 
 DEFAULT_PAGE_SIZE = 20
@@ -31,7 +32,8 @@ MAX_PAGE_SIZE = 100
 # The largest value of the paging columns.
 LARGEST_LONG = 2 ** 63 - 1
 INT_TEXT_PATTERN = r"^[+-]?[0-9]+(_[0-9]+)*$"
-GRAM = 3
+# Different pages that one task looks up in an id range.
+MAX_WINDOWS = 20_000
 # Upper bound on the number of id ranges of the index.
 MAX_BUCKETS = 100_000
 
@@ -128,55 +130,50 @@ def fresh(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(c) for c in df.columns])
 
 
-def _grams(text, k: int):
-    """Distinct substrings of length ``k`` (empty when the text is shorter)."""
-    n = F.length(text) - F.lit(k - 1)
-    subs = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                       lambda i: F.substring(text, i, F.lit(k)))
-    return F.when(n >= 1, F.array_distinct(subs)).otherwise(F.array().cast("array<string>"))
-
-
-def term_matches(index: RecipeIndex, terms: DataFrame,
-                 scope: CacheScope | None = None) -> DataFrame:
-    """(term, id, diet_type, bucket) for every document whose name contains
-    the term. ``terms`` holds distinct non-empty terms in column ``term``.
-
-    Each term's grams are its substrings of length k = min(3, len); documents
-    are indexed only for the gram lengths some term uses, and only for grams
-    some term holds (a semi join against the term grams, broadcast when their
-    measured count allows). Each term is then joined with the documents of its
-    rarest gram and checked with a literal substring test.
-    """
-    t = terms.select("term", F.least(F.length("term"), F.lit(GRAM)).alias("k"))
-    lengths = sorted(r["k"] for r in t.select("k").distinct().collect())
-    term_grams = t.select("term", F.explode(F.coalesce(*[
-        F.when(F.col("k") == k, _grams(F.col("term"), k)) for k in lengths])).alias("gram"))
-    wanted = term_grams.select("gram").distinct()
-    name = F.col("recipe_name_lower")
-    all_grams = F.flatten(F.array(*[_grams(name, k) for k in lengths])) if len(lengths) > 1 \
-        else _grams(name, lengths[0])
-    doc_grams = index.docs.select("id", F.explode(all_grams).alias("gram"))
-    doc_grams = join_small(doc_grams, wanted, on="gram", how="left_semi")
-    if scope is not None:
-        doc_grams = scope.keep(doc_grams)
-    freq = doc_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    chosen = (term_grams.join(freq, on="gram", how="inner")
-              .groupBy("term")
-              .agg(F.min(F.struct(F.col("df"), F.col("gram"))).alias("c"))
-              .select("term", F.col("c.gram").alias("gram")))
-    # A term holding a gram no document has matches nothing: the inner join
-    # leaves the term without a chosen gram only if none of its grams occur,
-    # and then any of them would give no candidates anyway.
-    candidates = chosen.join(doc_grams, on="gram", how="inner")
-    matched = candidates.join(fresh(index.docs), on="id", how="inner").where(
-        F.col("recipe_name_lower").contains(F.col("term")))
-    return matched.select("term", "id", "diet_type", "bucket")
-
-
 # -------------------------------------------------------------- batch pages
 
-def answer_queries(index: RecipeIndex, requests: DataFrame,
-                   scope: CacheScope | None = None) -> DataFrame:
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Disjoint spans that cover the same whole numbers, the last ones first."""
+    out: list[tuple[int, int]] = []
+    for first, last in sorted(spans):
+        if out and first <= out[-1][1]:
+            out[-1] = (out[-1][0], max(last, out[-1][1]))
+        else:
+            out.append((first, last))
+    return out[::-1]
+
+
+def documents_at(docs: pa.Table, windows: pa.Table) -> pa.Table:
+    """The documents of one id range at the positions that ``windows`` ask for:
+    per query its matches before the range, and first and last place in it."""
+    spans, before = defaultdict(list), {}
+    for w in windows.to_pylist():
+        query = w["diet"], w["term"]
+        spans[query].append((w["first"], w["last"]))
+        before[query] = w["before"]
+    left = {query: merged(found) for query, found in spans.items()}
+    terms = {term for _, term in left if term}
+    automaton = automaton_of(terms) if terms else None
+    seen: Counter = Counter()
+    rows = []
+    docs = docs.sort_by("id")
+    for doc_id, diet, name in zip(*(docs[c].to_pylist() for c in ("id", "diet_type", "recipe_name_lower"))):
+        found = {term for _, term in automaton.iter(name or "")} if terms else set()
+        for query in {(d, term) for d in ("", diet) for term in ("", *found)} & left.keys():
+            seen[query] += 1
+            first, last = left[query][-1]
+            if seen[query] >= first:
+                rows.append((*query, before[query] + seen[query], doc_id))
+            if seen[query] == last:
+                left[query].pop()
+                if not left[query]:
+                    del left[query]
+    columns = zip(*rows) if rows else [()] * 4
+    types = pa.string(), pa.string(), pa.int64(), pa.string()
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["diet", "term", "position", "id"])
+
+
+def answer_queries(index: RecipeIndex, requests: DataFrame) -> DataFrame:
     """Page rows for normalized requests.
 
     ``requests`` has request_id, diet, term (normalized, '' for none), page and
@@ -185,33 +182,20 @@ def answer_queries(index: RecipeIndex, requests: DataFrame,
     with null position and id for an empty page.
     """
     queries = requests.select("diet", "term").distinct()
-    docs = index.docs
-
-    # Per query and bucket: the number of matches.
-    by_term = queries.where(F.col("term") != "")
-    tq = None
-    if by_term.limit(1).count():
-        tm = term_matches(index, by_term.select("term").distinct(), scope)
-        tq = fresh(tm).join(by_term, on="term", how="inner").where(
-            (F.col("diet") == "") | (F.col("diet") == F.col("diet_type")))
-        if scope is not None:
-            tq = scope.keep(tq)
-        term_counts = tq.groupBy("diet", "term", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
-    per_diet = docs.groupBy("diet_type", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
-    per_all = per_diet.groupBy("bucket").agg(F.sum("cnt").alias("cnt")) \
-        .withColumn("diet", F.lit(""))
-    unfiltered = per_diet.withColumnRenamed("diet_type", "diet").unionByName(per_all)
-    plain = queries.where(F.col("term") == "")
-    counts = plain.join(unfiltered, on="diet", how="inner").select("diet", "term", "bucket", "cnt")
-    if tq is not None:
-        counts = counts.unionByName(term_counts)
-
-    # Starting position of each bucket within each query's matches; the window
-    # per query spans at most one row per bucket.
-    w = Window.partitionBy("diet", "term").orderBy("bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
-    totals = counts.groupBy("diet", "term").agg(F.sum("cnt").alias("total_count"))
+    names = fresh(index.docs).withColumnRenamed("diet_type", "diet")
+
+    # Matches of each query in each id range. The empty diet is no filter, not a label.
+    found = count_matches(names, queries.select("term").where("term <> ''").distinct(), "diet", "bucket")
+    every = names.groupBy("diet", "bucket").agg(F.count(F.lit(1)).alias("match_count"))
+    counts = (found.unionByName(every.withColumn("term", F.lit("")))
+              .withColumn("diet", F.explode(F.array_distinct(F.array(F.lit(""), "diet"))))
+              .groupBy("diet", "term", "bucket").agg(F.sum("match_count").alias("cnt"))
+              .join(queries, ["diet", "term"], "left_semi").checkpoint())
+
+    # The window per query spans at most one row per range.
+    upto = F.sum("cnt").over(Window.partitionBy("diet", "term").orderBy("bucket"))
+    starts = counts.withColumn("before", upto - F.col("cnt"))
+    totals = fresh(counts).groupBy("diet", "term").agg(F.sum("cnt").alias("total_count"))
 
     # Per-query tables are bounded by the number of distinct queries, so they
     # are broadcast when their measured size allows.
@@ -226,42 +210,29 @@ def answer_queries(index: RecipeIndex, requests: DataFrame,
         "hi": F.least(reached * F.col("page_size"), F.col("total_count")),
     })
 
-    # Buckets overlapping each requested window, deduplicated per query.
-    live = req.where(F.col("lo") <= F.col("hi")).select("diet", "term", "lo", "hi").distinct()
-    needed = join_small(live, fresh(starts), on=["diet", "term"], how="inner").where(
-        (F.col("before") < F.col("hi")) & (F.col("before") + F.col("cnt") >= F.col("lo"))
-    ).select("diet", "term", "bucket", "before").distinct()
-
-    # Matches inside the needed buckets, ranked within (query, bucket).
-    plain_needed = needed.where(F.col("term") == "")
-    side_all = join_small(fresh(docs), plain_needed.where(F.col("diet") == ""),
-                          on="bucket", how="inner")
-    side_diet = join_small(fresh(docs).withColumnRenamed("diet_type", "diet"),
-                           plain_needed.where(F.col("diet") != ""),
-                           on=["bucket", "diet"], how="inner")
-    cols = ["diet", "term", "bucket", "before", "id"]
-    ranked_input = side_all.select(*cols).unionByName(side_diet.select(*cols))
-    if tq is not None:
-        term_side = join_small(tq, fresh(needed), on=["diet", "term", "bucket"],
-                               how="inner").select(*cols)
-        ranked_input = ranked_input.unionByName(term_side)
-    ranked_w = Window.partitionBy("diet", "term", "bucket").orderBy("id")
-    ranked = ranked_input.withColumn(
-        "position", (F.col("before") + F.row_number().over(ranked_w)).cast("long"))
+    # The different pages, by the id ranges they reach into.
+    live = req.where(F.col("lo") <= F.col("hi"))
+    windows = (join_small(live.select("diet", "term", "lo", "hi").distinct(), starts, on=["diet", "term"], how="inner")
+               .where((F.col("before") < F.col("hi")) & (F.col("before") + F.col("cnt") >= F.col("lo")))
+               .select("bucket", "diet", "term", "before",
+                       F.greatest(F.col("lo") - F.col("before"), F.lit(1)).alias("first"),
+                       F.least(F.col("hi") - F.col("before"), "cnt").alias("last")))
+    # Most first pages lie in the same few ranges, whose queries are dealt to several tasks.
+    parts = windows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / MAX_WINDOWS).alias("parts"))
+    windows = join_small(windows, fresh(parts), on="bucket", how="inner").withColumn(
+        "part", F.pmod(F.xxhash64("diet", "term"), F.col("parts")))
+    reread = join_small(fresh(index.docs), fresh(parts), on="bucket", how="inner").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    ranked = (reread.groupBy("bucket", "part").cogroup(windows.groupBy("bucket", "part"))
+              .applyInArrow(documents_at, "diet string, term string, position long, id string"))
 
     # Each request's positions, then the documents at them.
-    slots = req.where(F.col("lo") <= F.col("hi")).select(
-        "request_id", "diet", "term",
-        F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("position"))
-    hits = slots.join(ranked.select("diet", "term", "position", "id"),
-                      on=["diet", "term", "position"], how="inner")
-    meta = req.select("request_id", "page", "page_size", "total_count", "total_pages")
-    found = hits.select("request_id", "position", "id").join(meta, on="request_id", how="inner")
+    meta = ["request_id", "page", "page_size", "total_count", "total_pages"]
+    slots = live.select(*meta, "diet", "term", F.explode(F.sequence("lo", "hi")).alias("position"))
+    hits = slots.join(ranked, on=["diet", "term", "position"], how="inner").select(*meta, "position", "id")
     empty = req.where(F.col("lo") > F.col("hi")).select(
-        "request_id", "page", "page_size", "total_count", "total_pages",
-        F.lit(None).cast("long").alias("position"), F.lit(None).cast("string").alias("id"))
-    out_cols = ["request_id", "page", "page_size", "total_count", "total_pages", "position", "id"]
-    return found.select(*out_cols).unionByName(empty.select(*out_cols))
+        *meta, F.lit(None).cast("long").alias("position"), F.lit(None).cast("string").alias("id"))
+    return hits.unionByName(empty)
 
 
 def filter_arg(c: str) -> Column:
@@ -280,7 +251,8 @@ def search_demand(requests: DataFrame, docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("request_count"), F.max("requested_at").alias("last_requested_at"))
     every = docs.groupBy(F.col("diet_type").alias("diet"), F.lit("").alias("term")).agg(
         F.count(F.lit(1)).alias("match_count"))
-    found = matches_per_diet(docs, demand.select("term").where("term <> ''").distinct()).union(every)
+    by_diet = docs.withColumnRenamed("diet_type", "diet")
+    found = count_matches(by_diet, demand.select("term").where("term <> ''").distinct(), "diet").union(every)
     # The empty diet is no filter, not a label.
     anywhere = found.groupBy(F.lit("").alias("diet"), "term").agg(F.sum("match_count").alias("match_count"))
     counts = found.where("diet <> ''").union(anywhere)
@@ -310,7 +282,7 @@ def search_requests_batch(requests: DataFrame, docs: DataFrame, out_path: str,
     invalid paging text gives one row with valid false and null fields.
 
     The answers are written to ``out_path`` (Parquet) and returned read back;
-    intermediate match tables are cached only while the answers are written.
+    only the normalized requests are cached while the answers are written.
     """
     spark = requests.sparkSession
     scope = CacheScope()
@@ -318,7 +290,7 @@ def search_requests_batch(requests: DataFrame, docs: DataFrame, out_path: str,
         norm = scope.keep(normalize_search_requests(requests))
         valid = norm.where(F.col("valid"))
         index = build_index(docs, rows_per_bucket)
-        answered = answer_queries(index, valid, scope).withColumn("valid", F.lit(True))
+        answered = answer_queries(index, valid).withColumn("valid", F.lit(True))
         invalid = norm.where(~F.col("valid")).select(
             "request_id", F.lit(False).alias("valid"),
             *[F.lit(None).cast("long").alias(c) for c in
@@ -400,4 +372,4 @@ def lookup_requests_batch(requests: DataFrame, docs: DataFrame) -> DataFrame:
 
 __all__ = ["filter_by_diet", "search_by_name", "lookup_by_id", "search_page",
            "search_requests_batch", "lookup_requests_batch", "build_index",
-           "term_matches", "answer_queries"]
+           "answer_queries"]

@@ -8,11 +8,13 @@ they are found and never stored.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # Terms are looked for in blocks of about this many characters, which bounds the
 # automaton that every task builds.
@@ -21,48 +23,53 @@ BLOCK_CHARS = 1 << 24
 HELD = 1 << 20
 
 
-def _counted(docs: DataFrame, terms: list[str]) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import ahocorasick
-        automaton = ahocorasick.Automaton()
-        for term in terms:
-            automaton.add_word(term, term)
-        automaton.make_automaton()
+def automaton_of(terms: Iterable[str]):
+    """An automaton that finds all ``terms`` in one walk over a text."""
+    import ahocorasick
+    automaton = ahocorasick.Automaton()
+    for term in terms:
+        automaton.add_word(term, term)
+    automaton.make_automaton()
+    return automaton
+
 
+def _counted(docs: DataFrame, terms: list[str], by: tuple[str, ...]) -> DataFrame:
+    schema = T.StructType([*docs.select(*by).schema.fields, T.StructField("term", T.StringType()),
+                           T.StructField("matches", T.LongType())])
+    types = [to_arrow_type(f.dataType) for f in schema.fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = automaton_of(terms)
         counts: Counter = Counter()
 
         def rows() -> pa.RecordBatch:
-            diets, found = zip(*counts) if counts else ((), ())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(diets, pa.string()), pa.array(found, pa.string()), pa.array(counts.values(), pa.int64())],
-                names=["diet", "term", "matches"])
+            columns = zip(*[(*key, n) for key, n in counts.items()]) if counts else [()] * len(types)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=schema.names)
 
         for batch in batches:
-            for diet, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts.update((diet, term) for term in {term for _, term in automaton.iter(name or "")})
+            name, *groups = (column.to_pylist() for column in batch.columns)
+            for text, *group in zip(name, *groups):
+                counts.update((*group, term) for term in {term for _, term in automaton.iter(text or "")})
             if len(counts) > HELD:
                 yield rows()
                 counts.clear()
         yield rows()
 
-    return docs.select("diet_type", "recipe_name_lower").mapInArrow(run, "diet string, term string, matches long")
+    return docs.select("recipe_name_lower", *by).mapInArrow(run, schema)
 
 
-def matches_per_diet(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Columns diet, term and match_count: how many documents of each diet have a
-    ``recipe_name_lower`` that contains the term literally. ``terms`` holds
-    different, non-empty terms. Pairs without a match have no row.
+def count_matches(docs: DataFrame, terms: DataFrame, *by: str) -> DataFrame:
+    """Columns ``by``, term and match_count: how many documents of each group have
+    a ``recipe_name_lower`` that contains the term literally. ``terms`` holds
+    different, non-empty terms. Groups without a match have no row.
     """
     longest = docs.agg(F.max(F.length("recipe_name_lower"))).first()[0] or 0
     # A term longer than every name matches nothing.
     terms = terms.where(F.length("term") <= longest).select("term")
-    chars = terms.agg(F.sum(F.length("term"))).first()[0]
-    if not chars:
-        return docs.sparkSession.createDataFrame([], "diet string, term string, match_count long")
+    chars = terms.agg(F.sum(F.length("term"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS)
-    counts = None
+    counts = docs.select(*by, F.lit("").alias("term"), F.lit(0).cast("long").alias("matches")).limit(0)
     for k in range(blocks):
         block = terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == k)
-        part = _counted(docs, [r.term for r in block.collect()])
-        counts = part if counts is None else counts.union(part)
-    return counts.groupBy("diet", "term").agg(F.sum("matches").alias("match_count"))
+        counts = counts.union(_counted(docs, [r.term for r in block.collect()], by))
+    return counts.groupBy(*by, "term").agg(F.sum("matches").alias("match_count"))

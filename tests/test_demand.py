@@ -18,10 +18,10 @@ def test_counts_equal_a_plain_search_for_any_number_of_blocks(spark, monkeypatch
     searched = spark.createDataFrame([(t,) for t in TERMS], "term string")
     for size in (1 << 24, 10):
         monkeypatch.setattr(terms, "BLOCK_CHARS", size)
-        rows = terms.matches_per_diet(docs, searched).collect()
-        assert {(r.diet, r.term): r.match_count for r in rows} == expected
-    assert terms.matches_per_diet(docs, searched.limit(0)).count() == 0
-    assert terms.matches_per_diet(docs.limit(0), searched).count() == 0
+        rows = terms.count_matches(docs, searched, "diet_type").collect()
+        assert {(r.diet_type, r.term): r.match_count for r in rows} == expected
+    assert terms.count_matches(docs, searched.limit(0), "diet_type").count() == 0
+    assert terms.count_matches(docs.limit(0), searched, "diet_type").count() == 0
 
 
 def test_missing_names_are_no_names(spark):
