@@ -7,11 +7,12 @@ every upload in the batch, alone, it validates the headers, cleans and imputes
 the rows, and builds diet and recipe documents.
 
 Documents carry the landing time of their file, and the later landing wins for
-the same id, whatever the order in which files arrive or are read. A batch writes
-the documents it changes as one committed version of each collection, named after
-the batch id, so a batch replayed after a restart finds its version and changes
-nothing. Rejected files write no version. Each batch also writes a summary row per
-upload, applied or rejected.
+the same id, whatever the order in which files arrive or are read. Every upload
+writes the documents it changes as a version of each collection of its own, in the
+order of landing; one job writes and commits those of a batch. Uploads are numbered
+through all batches, so a batch replayed after a restart finds its versions and
+changes nothing. Rejected files write no version. Each batch also writes a summary
+row per upload, applied or rejected.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from macrospark.session import CacheScope
 from macrospark.schema import (DIET_DOC_COLUMNS, DIET_DOC_SCHEMA, RECIPE_DOC_COLUMNS,
                                RECIPE_DOC_SCHEMA, UPLOAD_SCHEMA)
 from macrospark.sources.files import landed_files
-from macrospark.sources.store import DocumentCollection
+from macrospark.sources.store import VERSION, DocumentCollection
 from macrospark.sources.uploads import missing_columns, parse_uploads
 
 SUMMARY_COLUMNS = ["upload_id", "file_name", "status", "missing", "total_recipes",
@@ -36,7 +37,7 @@ SUMMARY_COLUMNS = ["upload_id", "file_name", "status", "missing", "total_recipes
                    "generated_at"]
 
 
-# Versions after which the collections are written in full once, so that readers
+# Batches after which the collections are written in full once, so that readers
 # never have many changes to lay over each other.
 COMPACT_EVERY = 50
 
@@ -50,7 +51,7 @@ class RefreshStream:
     initial_diets: str | None
     initial_recipes: str | None
     source_prefix: str = "blob://raw-recipes/"
-    # Files in a micro-batch, each of which writes one version of the collections.
+    # Files in a micro-batch. A batch takes about the same time for one as for many.
     max_files_per_trigger: int = 1
     # "csv": the files themselves, see ``landed_files``; "parquet": notifications.
     landing_format: str = "parquet"
@@ -67,10 +68,18 @@ class RefreshStream:
         return f"{self.store_root}/summaries"
 
 
-def _latest_per_id(docs: DataFrame, cols) -> DataFrame:
-    """For each id, the document of the last upload applied (landed_at, upload_id)."""
-    pick = F.max_by(F.struct(*cols), F.struct("landed_at", "upload_id"))
-    return docs.groupBy("id").agg(pick.alias("d")).select("d.*")
+def numbered(conf: RefreshStream, summaries: DataFrame, batch_id: int) -> DataFrame:
+    """``summaries`` of a batch with the version each upload writes: uploads count on
+    from earlier batches in the order of landing, the rejected ones last."""
+    before = 0
+    if batch_id:
+        earlier = summaries.sparkSession.read.schema("version long, batch long").parquet(conf.summaries_path())
+        # A batch without uploads takes a number, too.
+        last = F.max(F.greatest("version", F.col("batch") + 1))
+        before = earlier.where(F.col("batch") < batch_id).agg(last).first()[0] or batch_id
+    # One short row for each file of the batch.
+    turn = F.row_number().over(Window.orderBy(F.col("status") != "ok", "landed_at", "upload_id"))
+    return summaries.withColumn("version", turn.cast("long") + before)
 
 
 def batch_outputs(batch: DataFrame, source_prefix: str, cache: CacheScope):
@@ -116,7 +125,7 @@ def batch_outputs(batch: DataFrame, source_prefix: str, cache: CacheScope):
         F.when(ok, F.coalesce(F.col("documents_written"), F.lit(0))).cast("long")
         .alias("documents_written"),
         F.when(ok, F.col("n_records")).alias("recipe_documents_written"),
-        "generated_at")
+        "generated_at", "landed_at")
     return summaries, diet_docs, recipe_docs
 
 
@@ -126,13 +135,17 @@ def apply_batch(conf: RefreshStream, batch: DataFrame, batch_id: int) -> None:
     cache = CacheScope()
     try:
         summaries, diet_docs, recipe_docs = batch_outputs(batch, conf.source_prefix, cache)
-        summaries.write.mode("overwrite").parquet(f"{conf.summaries_path()}/batch={batch_id}")
-        if diet_docs.isEmpty():
+        path = f"{conf.summaries_path()}/batch={batch_id}"
+        summaries = numbered(conf, summaries, batch_id)
+        summaries.write.mode("overwrite").parquet(path)
+        applied = spark.read.schema(summaries.schema).parquet(path).where("status = 'ok'").select(
+            "upload_id", F.col("version").alias(VERSION))
+        first, last = applied.agg(F.min(VERSION), F.max(VERSION)).first()
+        if first is None:
             return
-        for collection, docs, columns in ((conf.diets(spark), diet_docs, DIET_DOC_COLUMNS),
-                                          (conf.recipes(spark), recipe_docs, RECIPE_DOC_COLUMNS)):
-            latest = _latest_per_id(docs, [*columns, "landed_at", "upload_id"])
-            collection.upsert(latest, batch_id + 1, F.struct(F.col("landed_at").alias("at"), "upload_id"))
+        landed = F.struct(F.col("landed_at").alias("at"), "upload_id")
+        for collection, docs in ((conf.diets(spark), diet_docs), (conf.recipes(spark), recipe_docs)):
+            collection.upsert_in_turn(docs.join(applied, "upload_id"), first, last, landed)
             if (batch_id + 1) % COMPACT_EVERY == 0:
                 collection.compact()
     finally:

@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from macrospark.schema import UPLOAD_SCHEMA
-from macrospark.streaming.refresh import (RefreshStream, all_summaries, final_diets,
+from macrospark.streaming.refresh import (RefreshStream, all_summaries, apply_batch, final_diets,
                                           final_recipes, run_refresh_stream)
 
 # Made-up snapshots for the test.
@@ -75,3 +75,31 @@ def test_restart_equals_one_run(spark):
     run_refresh_stream(spark, c2)
     assert {r.id: r for r in final_diets(spark, c2).collect()} == diets
     assert {r.id for r in final_recipes(spark, c2).collect()} == recipes
+
+
+def landed_together(spark):
+    """A collection refreshed by four made-up snapshots that land in one batch."""
+    c = conf(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    c.max_files_per_trigger = 10
+    for seq, (uid, day, content) in enumerate([(4, 4, SNAP1), (2, 2, SNAP2), (3, 3, BAD), (1, 1, SNAP1)], start=1):
+        land(spark, c.landing_dir, uid, day, content, seq)
+    run_refresh_stream(spark, c)
+    return c
+
+
+def test_each_upload_of_a_batch_writes_its_own_version_of_the_diets(spark):
+    c = landed_together(spark)
+    diets = c.diets(spark)
+    assert diets.committed_versions() == [1, 2, 3]
+
+    def vegan(version):
+        return [(r.avg_protein_g, r.generated_at[:10]) for r in diets.read(version).where("id = 'vegan'").collect()]
+
+    assert [vegan(v) for v in range(4)] == [[], [(8.0, "2026-03-01")], [(50.0, "2026-03-02")], [(8.0, "2026-03-04")]]
+    # A batch that is repeated after a restart finds its versions.
+    apply_batch(c, spark.read.schema(UPLOAD_SCHEMA).parquet(f"{c.landing_dir}/*"), 0)
+    assert diets.committed_versions() == [1, 2, 3]
+    land(spark, c.landing_dir, 5, 5, SNAP2, 5)
+    run_refresh_stream(spark, c)
+    # The rejected upload took a number.
+    assert diets.committed_versions() == [1, 2, 3, 5] and vegan(5) == [(50.0, "2026-03-05")]
