@@ -103,3 +103,12 @@ def test_each_upload_of_a_batch_writes_its_own_version_of_the_diets(spark):
     run_refresh_stream(spark, c)
     # The rejected upload took a number.
     assert diets.committed_versions() == [1, 2, 3, 5] and vegan(5) == [(50.0, "2026-03-05")]
+
+
+def test_each_upload_of_a_batch_writes_its_own_version_of_the_recipes(spark):
+    recipes = landed_together(spark).recipes(spark)
+    assert recipes.committed_versions() == [1, 2, 3]
+    days = [{r.id: r.generated_at[8:10] for r in recipes.read(v).where("diet_type = 'vegan'").collect()}
+            for v in (1, 2, 3)]
+    assert days == [{"vegan-3": "01", "vegan-4": "01"}, {"vegan-0": "02", "vegan-3": "01", "vegan-4": "01"},
+                    {"vegan-0": "02", "vegan-3": "04", "vegan-4": "04"}]
