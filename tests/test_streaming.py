@@ -112,3 +112,10 @@ def test_each_upload_of_a_batch_writes_its_own_version_of_the_recipes(spark):
             for v in (1, 2, 3)]
     assert days == [{"vegan-3": "01", "vegan-4": "01"}, {"vegan-0": "02", "vegan-3": "01", "vegan-4": "01"},
                     {"vegan-0": "02", "vegan-3": "04", "vegan-4": "04"}]
+
+
+def test_summaries_name_the_version_of_each_upload(spark):
+    c = landed_together(spark)
+    rows = spark.read.parquet(c.summaries_path()).select("upload_id", "status", "version").collect()
+    assert {tuple(r) for r in rows} == {(1, "ok", 1), (2, "ok", 2), (4, "ok", 3), (3, "rejected", 4)}
+    assert all_summaries(spark, c).count() == 4
