@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from macrospark.sources.files import scan_csv_folder
+from macrospark.streaming import refresh
 from macrospark.streaming.refresh import (RefreshStream, all_summaries, final_diets, final_recipes,
                                           run_refresh_stream, stored_per_diet)
 
@@ -67,3 +68,14 @@ def test_the_later_landing_wins_whatever_arrives_first(spark):
         assert {r.upload_id: r.status for r in all_summaries(spark, conf).collect()} == {1: "ok", 2: "rejected", 3: "ok"}
     # The rejected file, alone in its batch, wrote no version.
     assert late.diets(spark).committed_versions() == [1, 3]
+
+
+def test_a_stream_lists_many_folders_with_few_tasks(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    conf = RefreshStream(f"{root}/landing", f"{root}/checkpoint", f"{root}/store", None, None, landing_format="csv")
+    put(conf.landing_dir, "landed_at=2026-03-01T101500.250000Z/upload_id=1/in/r.csv", HEADER)
+    name, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(refresh, "apply_batch", lambda _, batch, __: seen.append((batch.count(), spark.conf.get(name))))
+    run_refresh_stream(spark, conf)
+    assert seen == [(1, str(spark.sparkContext.defaultParallelism))] and spark.conf.get(name) == before
