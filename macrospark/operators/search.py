@@ -15,16 +15,17 @@ single-task window over a large match list:
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrospark.functions import strip_ws, unicode_lower
 from macrospark.functions.text import WHITESPACE_CHARS
-from macrospark.operators.terms import automaton_of, count_matches
+from macrospark.operators.terms import TermFinder, count_matches, term_hashes
 from macrospark.session import CacheScope, ensure_checkpoint_dir, join_small
 
 DEFAULT_PAGE_SIZE = 20
@@ -132,45 +133,43 @@ def fresh(df: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- batch pages
 
-def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Disjoint spans that cover the same whole numbers, the last ones first."""
-    out: list[tuple[int, int]] = []
-    for first, last in sorted(spans):
-        if out and first <= out[-1][1]:
-            out[-1] = (out[-1][0], max(last, out[-1][1]))
-        else:
-            out.append((first, last))
-    return out[::-1]
-
-
 def documents_at(docs: pa.Table, windows: pa.Table) -> pa.Table:
     """The documents of one id range at the positions that ``windows`` ask for:
     per query its matches before the range, and first and last place in it."""
-    spans, before = defaultdict(list), {}
-    for w in windows.to_pylist():
-        query = w["diet"], w["term"]
-        spans[query].append((w["first"], w["last"]))
-        before[query] = w["before"]
-    left = {query: merged(found) for query, found in spans.items()}
-    terms = {term for _, term in left if term}
-    automaton = automaton_of(terms) if terms else None
-    seen: Counter = Counter()
-    rows = []
     docs = docs.sort_by("id")
-    for doc_id, diet, name in zip(*(docs[c].to_pylist() for c in ("id", "diet_type", "recipe_name_lower"))):
-        found = {term for _, term in automaton.iter(name or "")} if terms else set()
-        for query in {(d, term) for d in ("", diet) for term in ("", *found)} & left.keys():
-            seen[query] += 1
-            first, last = left[query][-1]
-            if seen[query] >= first:
-                rows.append((*query, before[query] + seen[query], doc_id))
-            if seen[query] == last:
-                left[query].pop()
-                if not left[query]:
-                    del left[query]
-    columns = zip(*rows) if rows else [()] * 4
-    types = pa.string(), pa.string(), pa.int64(), pa.string()
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["diet", "term", "position", "id"])
+    diets, terms = (pc.unique(windows[c]) for c in ("diet", "term"))
+
+    def known(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+        """The number of each value among others, -1 for none."""
+        return pc.fill_null(pc.index_in(values, among), -1).to_numpy().astype(np.int64)
+
+    # Every match of a term, as its row and the number of the term.
+    hits = [(np.arange(len(docs)), np.full(len(docs), known(pa.chunked_array([[""]]), terms)[0]))]
+    finder = TermFinder(*term_hashes(terms.filter(pc.not_equal(terms, ""))))
+    hits += [(found["row"].to_numpy(), known(found["term"], terms)) for found in finder.find(docs["recipe_name_lower"])]
+    row, term = (np.concatenate(x) for x in zip(*hits))
+    # It counts for the document's diet and for the empty one, which is no filter.
+    own, every = known(docs["diet_type"], diets)[row], known(pa.chunked_array([[""]]), diets)[0]
+    diet = np.concatenate([own, np.where(own == every, -1, every)])
+    row, term = np.tile(row, 2), np.tile(term, 2)
+
+    asked = known(windows["diet"], diets) * len(terms) + known(windows["term"], terms)
+    query = diet * len(terms) + term
+    on = (diet >= 0) & (term >= 0) & np.isin(query, asked)
+    order = np.lexsort((row[on], query[on]))
+    row, query = row[on][order], query[on][order]
+    place = np.arange(len(row)) - np.searchsorted(query, query) + 1
+
+    first, last, before = (windows[c].to_numpy() for c in ("first", "last", "before"))
+    size = last - first + 1
+    places = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+    width = len(docs) + 1
+    wanted = np.isin(query * width + place, np.repeat(asked, size) * width + places)
+    row, query, place = row[wanted], query[wanted], place[wanted]
+    queries, at = np.unique(asked, return_index=True)
+    return pa.table([diets.take(pa.array(query // len(terms))), terms.take(pa.array(query % len(terms))),
+                     pa.array(before[at][np.searchsorted(queries, query)] + place), docs["id"].take(pa.array(row))],
+                    names=["diet", "term", "position", "id"])
 
 
 def answer_queries(index: RecipeIndex, requests: DataFrame) -> DataFrame:

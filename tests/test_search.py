@@ -4,11 +4,15 @@ checked against a brute-force scan."""
 from __future__ import annotations
 
 import os
+import pickle
+import random
 import tempfile
 
+import pyarrow as pa
 import pytest
 
 from macrospark.operators import search as S
+from macrospark.operators.terms import TermFinder, term_hashes
 from macrospark.schema import RECIPE_DOC_COLUMNS
 from macrospark.plans.refresh import extract_recipe_documents
 from tests.fixtures import edge_rows
@@ -119,3 +123,16 @@ def test_deep_pages_use_ranges_and_agree(spark, docs, monkeypatch):
     deep = S.search_page(docs, None, None, "2", "2", rows_per_bucket=2).collect()
     assert [(r.position, r.id) for r in deep] == [(r.position, r.id) for r in shallow]
     assert [(r.position, r.id) for r in deep] == [(3, "keto-2"), (4, "paleo-5")]
+
+
+def test_terms_are_found_whatever_their_length(chance=random.Random(5)):
+    # Made-up names of few letters, so that terms overlap and begin alike.
+    names = ["".join(chance.choice("abé ") for _ in range(chance.choice([0, 4, 30, 150]))) for _ in range(400)] + [None]
+    terms = {name[i:i + chance.choice([1, 3, 31, 32, 33, 90])] for name in names[:80] if name for i in range(0, len(name), 9)}
+    terms = sorted(terms | {"zz", "é" * 40})
+    finder = TermFinder(*term_hashes(pa.array(terms)))
+    found = [pair for part in finder.find(pa.array(names)) for pair in zip(*part.to_pydict().values())]
+    assert sorted(found) == [(i, t) for i, name in enumerate(names) for t in terms if t in (name or "")]
+    # Memory depends on the number of terms, not on their length.
+    long = TermFinder(*term_hashes(pa.array([f"{i:05d}" * 120 for i in range(20_000)])))
+    assert len(pickle.dumps(long)) < 1_500_000
