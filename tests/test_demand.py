@@ -3,6 +3,8 @@ All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import pickle
+
 from macrospark.operators import terms
 from macrospark.operators.aggregates import approx_profile
 from tests.fixtures import recipe_docs
@@ -28,3 +30,14 @@ def test_missing_names_are_no_names(spark):
     rows = spark.createDataFrame([("a", "b", n) for n in ("NA", "", "Soup", None, "soup")],
                                  "diet_type string, cuisine_type string, recipe_name string")
     assert approx_profile(rows, rows).first().approx_names == 2
+
+
+def test_tasks_that_count_matches_hold_no_terms(spark, monkeypatch):
+    long = ["soup " * 120 + str(i) for i in range(500)]
+    docs = recipe_docs(spark, [(str(i), "a", n, n, "x", 1.0, 1.0, 1.0, "t", "s") for i, n in enumerate(long[:3] + NAMES)])
+    counted, sizes = terms._counted, []
+    monkeypatch.setattr(terms, "_counted", lambda docs, held, by: sizes.append(len(pickle.dumps(held))) or counted(docs, held, by))
+    searched = spark.createDataFrame([(t,) for t in long], "term string")
+    assert {(r.term, r.match_count) for r in terms.count_matches(docs, searched, "diet_type").collect()} == {
+        (t, 1) for t in long[:3]}
+    assert sum(sizes) < sum(map(len, long)) / 5
