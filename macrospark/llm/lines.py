@@ -34,7 +34,12 @@ BINS = BANDS * ROWS
 TURNS = 6
 EMPTY = np.uint64((1 << 64) - 1)
 # So many lines of a band, outside its largest group, are compared with all its others.
-STRANGERS = 1000
+# One task holds their shingles.
+STRANGERS = 5000
+# Neighbours of a band whose sketches are compared; larger bands are kept whole.
+NEAR = 64
+# Lines and shingles that one matrix of shared shingles covers.
+BLOCK, COLUMNS = 1000, 4096
 # Bits of a sketch, each from another hash of the signature.
 BITS = 64
 # Counters of shingles, which tell rare from common ones; a table of 2 MB.
@@ -105,13 +110,18 @@ def sketches(signature: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits, axis=1)
 
 
-def may_be_alike(a: str, b: str, least: float) -> Column:
-    """Whether two sketches agree as lines that are ``least`` alike do, less 4.5
-    standard deviations: these pass but for one in 100,000. Of lines that met in a
-    band by chance, one in 100 passes, and only these are read and compared."""
+def least_agreement(least: float) -> float:
+    """In how many bits the sketches of lines agree that are ``least`` alike, less
+    4.5 standard deviations: such lines reach it but for one pair in 100,000. Of
+    lines that met in a band by chance, one pair in 100 does, and only these are
+    read and compared."""
     agree = (1 + least) / 2
-    floor = BITS * agree - 4.5 * (BITS * agree * (1 - agree)) ** 0.5
-    return BITS - F.bit_count(F.col(a).bitwiseXOR(F.col(b))) >= floor
+    return BITS * agree - 4.5 * (BITS * agree * (1 - agree)) ** 0.5
+
+
+def may_be_alike(a: str, b: str, least: float) -> Column:
+    """Whether two sketches agree in ``least_agreement`` bits."""
+    return BITS - F.bit_count(F.col(a).bitwiseXOR(F.col(b))) >= least_agreement(least)
 
 
 def every_line(docs: DataFrame, text: str) -> DataFrame:
@@ -147,24 +157,49 @@ def banded_lines(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(F.col(text).cast("string")).mapInArrow(run, "key long, line long, sketch long")
 
 
-def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every different line but the first under its key, with that first line
-    (pivot) and both sketches, from rows sorted by key and line. Nothing waits for
-    the end of a key, so no key is too large."""
+def partners(key: np.ndarray, sketch: np.ndarray, least: float) -> np.ndarray:
+    """How many lines of its band each line may be similar to, by their sketches.
+    Lines of bands that may go on outside these rows, or that have more than NEAR
+    lines, count as similar to one at least."""
+    found = np.zeros(len(key), np.int64)
+    for d in range(1, min(NEAR, len(key) - 1) + 1):
+        same = np.flatnonzero(key[d:] == key[:-d])
+        if not len(same):
+            break
+        near = same[BITS - np.bitwise_count(np.bitwise_xor(sketch[same], sketch[same + d]).view(np.uint64))
+                    >= least_agreement(least)]
+        found[near] += 1
+        found[near + d] += 1
+    first, last = np.searchsorted(key, key), np.searchsorted(key, key, "right")
+    whole = (first > 0) & (last < len(key)) & (last - first <= NEAR)
+    return np.where(whole, found, np.maximum(found, 1))
+
+
+def meet(batches: Iterator[pa.RecordBatch], least: float = 0.8) -> Iterator[pa.RecordBatch]:
+    """Every line that may be similar to another one under its key, with one of them
+    (pivot) and both sketches, from rows sorted by key and line. The pivot is the
+    line with the most such partners, so that most of a family are similar to it.
+    Nothing waits for the end of a key, so no key is too large."""
     last = pivot = None
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = np.column_stack([c.to_numpy() for c in batch.columns])  # key, line, sketch
         before = np.vstack([rows[:1] if last is None else last, rows[:-1]])
-        new = rows[:, 0] != before[:, 0]
+        new = (rows[:, :2] != before[:, :2]).any(axis=1)
         new[0] |= last is None
-        other = rows[:, 1] != before[:, 1]
-        starts = np.flatnonzero(new)
-        pivots = rows[starts] if new[0] else np.vstack([pivot, rows[starts]])
-        held = np.repeat(pivots, np.diff(np.concatenate([[] if new[0] else [0], starts, [len(rows)]]).astype(int)), axis=0)
-        last, pivot = rows[-1:], pivots[-1:]
-        on = other & (rows[:, 1] != held[:, 1])
+        last, rows = rows[-1:], rows[new]
+        if not len(rows):
+            continue
+        found = partners(rows[:, 0], rows[:, 2], least)
+        rows, found = rows[found > 0], found[found > 0]
+        _, starts, band = np.unique(rows[:, 0], return_index=True, return_inverse=True)
+        order = np.lexsort((-found, band))  # stable: the first of equals leads
+        pivots = rows[order[starts]]
+        if pivot is not None and pivot[0] == pivots[0, 0]:
+            pivots[0] = pivot
+        pivot, held = pivots[-1], pivots[band]
+        on = rows[:, 1] != held[:, 1]
         yield pa.RecordBatch.from_arrays([pa.array(x[on]) for x in (*rows.T, held[:, 1], held[:, 2])],
                                          ["key", "line", "sketch", "pivot", "pivot_sketch"])
 
@@ -295,37 +330,122 @@ def grouped(lines_: DataFrame, groups: DataFrame) -> DataFrame:
         "group", F.coalesce("component", "line")).drop("component")
 
 
+def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line and the hash of every different shingle of up to 2**18 lines, sorted."""
+    line, hashes = shingle_hashes(data, offsets[:-1], offsets[1:])
+    marks = np.sort((line.astype(np.uint64) << np.uint64(46)) | (hashes >> np.uint64(18)))
+    marks = marks[np.append(True, marks[1:] != marks[:-1])]
+    return (marks >> np.uint64(46)).astype(np.int64), marks & np.uint64((1 << 46) - 1)
+
+
+def shared_shingles(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray],
+                    shape: tuple[int, int]) -> np.ndarray:
+    """How many shingles each line of ``left`` has in common with each of ``right``."""
+    both = np.intersect1d(left[1], right[1])
+    sides = []
+    for line, hashes in (left, right):
+        at = np.searchsorted(both, hashes)
+        known = np.append(both, 0)[at] == hashes
+        known &= at < len(both)
+        order = np.argsort(at[known], kind="stable") if len(both) > COLUMNS else slice(None)
+        sides.append((line[known][order], at[known][order]))
+    shared = np.zeros(shape)
+    for start in range(0, len(both), COLUMNS):
+        width, parts = min(COLUMNS, len(both) - start), []
+        for (line, at), n in zip(sides, shape):
+            if len(both) > COLUMNS:
+                a, b = np.searchsorted(at, (start, start + width))
+                line, at = line[a:b], at[a:b]
+            part = np.zeros((n, width), np.float32)
+            part[line, at - start] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    return shared
+
+
+def forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the links (a, b) are enough to connect all that they connect."""
+    names, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    label, kept = np.arange(len(names)), [np.zeros(0, np.int64)]
+    while len(apart := np.flatnonzero(label[a] != label[b])):
+        ends = np.sort([label[a[apart]], label[b[apart]]], axis=0)
+        high, at = np.unique(ends[1], return_index=True)
+        kept.append(apart[at])
+        under = np.arange(len(names))
+        under[high] = ends[0][at]
+        while (under[under] != under).any():
+            under = under[under]
+        label = under[label]
+    return np.concatenate(kept)
+
+
+def link_strangers(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) between lines of a band that are ``least`` alike and in different
+    groups, as many as connect these groups.
+
+    Rows (key, line, group, stranger, text) come sorted by key, strangers first.
+    Only the strangers of one band are held, as sets of shingles.
+    """
+    key, held = None, []  # parts of strangers: line, group, size, shingles
+    for batch in batches:
+        keys, lines_, groups, strange = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:4])
+        for i, j, data, offsets in slices(batch.column(4), 1 << 18):
+            row, hashes = shingle_sets(data, offsets)
+            first = np.searchsorted(row, np.arange(j - i + 1))
+            size, found = np.diff(first), []
+            starts = np.flatnonzero(np.append(True, keys[i + 1:j] != keys[i:j - 1]))
+            for a, b in zip(starts.tolist(), np.append(starts[1:], j - i).tolist()):
+                if keys[i + a] != key:
+                    key, held = keys[i + a], []
+                mine = row[first[a]:first[b]] - a, hashes[first[a]:first[b]]
+                line, group = lines_[i + a:i + b], groups[i + a:i + b]
+                for k in range(a, a + int(strange[i + a:i + b].sum()), BLOCK):
+                    e = min(k + BLOCK, a + int(strange[i + a:i + b].sum()))
+                    held.append((lines_[i + k:i + e], groups[i + k:i + e], size[k:e],
+                                 (row[first[k]:first[e]] - k, hashes[first[k]:first[e]])))
+                for other, other_group, other_size, sets in held:
+                    shared = shared_shingles(sets, mine, (len(other), b - a))
+                    alike = shared / (other_size[:, None] + size[a:b] - shared) >= least
+                    x, y = np.nonzero(alike & (other_group[:, None] != group))
+                    if len(x):
+                        found.append((other[x], line[y], other_group[x], group[y]))
+            if found:
+                x, y, *ends = (np.concatenate(c) for c in zip(*found))
+                on = forest(*ends)
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)[on]), pa.array(np.minimum(x, y)[on])], ["a", "b"])
+
+
 def pairs_apart(met: DataFrame, groups: DataFrame, texts: Callable[[DataFrame], DataFrame],
                 least: float) -> DataFrame:
-    """Pairs (a, b) of lines that share a band but are in different groups, and
-    were not compared with its pivot already.
+    """Pairs (a, b) of lines that share a band and are ``least`` alike but in different
+    groups: as many as connect these groups. ``texts`` reads lines.
 
     In most bands nearly all lines are in one group. The few others are compared
-    with every line of the band, by their sketches. Bands with more than STRANGERS
-    of them pair their lines by rare shingles, which loses no similar pair;
-    ``texts`` reads lines for that.
+    with every line of the band in one task, so that only links become rows. Bands
+    with more than STRANGERS of them pair their lines by rare shingles, which loses
+    no similar pair.
     """
-    pivots = met.select("key", "pivot", "pivot_sketch").distinct()
-    lines_ = grouped(met.select("key", "line", "sketch").union(pivots), groups)
-    lines_ = written(lines_, "band-lines")
+    pivots = met.select("key", F.col("pivot").alias("line")).distinct()
+    lines_ = written(grouped(met.select("key", "line").union(pivots), groups), "band-lines")
     bands = (lines_.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("key").agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("n"))
              .where("n > 2 and n > top.n").select("key", "top.group", (F.col("n") - F.col("top.n")).alias("strangers")))
     bands = written(bands, "bands-apart")
     few = bands.where(F.col("strangers") <= STRANGERS).select("key", F.col("group").alias("top"))
-    near = lines_.join(few, "key")
-    stranger = near.where("group <> top").select("key", F.col("line").alias("a"), F.col("group").alias("group_a"),
-                                                 F.col("sketch").alias("sketch_a"))
-    # Of two strangers, one takes the part of the other lines.
-    pairs = near.join(stranger, "key").where("group <> group_a and (group = top or line < a)").where(
-        may_be_alike("sketch", "sketch_a", least)).select(
-        F.greatest("a", "line").alias("a"), F.least("a", "line").alias("b"))
+    near = written(lines_.join(few, "key").select("key", "line", "group", (F.col("group") != F.col("top")).alias("stranger")),
+                   "lines-near")
+    held = texts(near.select(F.col("line").alias("a"), F.col("line").alias("b")))
+    links = (near.join(held.select("line", "text"), "line").select("key", "line", "group", "stranger", "text")
+             .repartition("key").sortWithinPartitions("key", F.desc("stranger"), "line")
+             .mapInArrow(lambda batches: link_strangers(batches, least), "a long, b long"))
     many = lines_.join(bands.where(F.col("strangers") > STRANGERS).select("key"), "key").select("line", "group")
     many = written(many.distinct(), "lines-apart")
-    if not many.isEmpty():
-        held = texts(many.select(F.col("line").alias("a"), F.col("line").alias("b")))
-        pairs = pairs.union(pairs_by_rare_shingles(append(many.join(held, "line"), set_sizes, "size long"), least))
-    return pairs.distinct().join(met.select(F.col("line").alias("a"), F.col("pivot").alias("b")), ["a", "b"], "left_anti")
+    if many.isEmpty():
+        return links.distinct()
+    held = texts(many.select(F.col("line").alias("a"), F.col("line").alias("b")))
+    pairs = pairs_by_rare_shingles(append(many.join(held, "line"), set_sizes, "size long"), least)
+    return links.union(verified(pairs, held, least)).distinct()
 
 
 def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -341,24 +461,20 @@ def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
 def _repeats(docs: DataFrame, least: float, text: str) -> DataFrame:
     """``repeated_lines`` of documents whose doc_id is their identity.
 
-    The first round compares every line of a band with its pivot, the smallest
-    one; lines that share many bands mostly share the pivot, too. Most copies are
+    The first round compares every line of a band with its pivot. Most copies are
     then in one group, and the second round compares only lines still apart.
     Before a text is read, sketches rule out lines that met by chance: those grow
     with the square of the corpus.
     """
     all_lines = written(every_line(docs, text), "lines")
     met = written(banded_lines(docs, text).repartition("key").sortWithinPartitions("key", "line")
-                  .mapInArrow(meet, "key long, line long, sketch long, pivot long, pivot_sketch long"), "line-bands")
-
-    def texts(pairs: DataFrame) -> DataFrame:
-        return line_texts(docs, pairs, all_lines, text)
-
-    first = written(met.where(may_be_alike("sketch", "pivot_sketch", least))
-                    .select(F.col("line").alias("a"), F.col("pivot").alias("b")).distinct(), "line-pairs")
-    groups = components(verified(first, texts(first), least), "a", "b")
-    second = written(pairs_apart(met, groups, texts, least), "line-pairs")
-    links = written(verified(second, texts(second), least), "line-links")
+                  .mapInArrow(lambda batches: meet(batches, least),
+                              "key long, line long, sketch long, pivot long, pivot_sketch long"), "line-bands")
+    texts = line_texts(docs, met.select(F.col("line").alias("a"), F.col("pivot").alias("b")), all_lines, text)
+    first = (met.where(may_be_alike("sketch", "pivot_sketch", least))
+             .select(F.col("line").alias("a"), F.col("pivot").alias("b")).distinct())
+    groups = components(verified(first, texts, least), "a", "b")
+    links = written(pairs_apart(met, groups, lambda _: texts, least), "line-links")
     if not links.isEmpty():
         groups = written(joined(groups, links), "line-groups")
 

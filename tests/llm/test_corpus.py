@@ -169,6 +169,20 @@ def test_strangers_and_crowds_of_a_band_are_compared(spark, chance, monkeypatch)
     assert wanted and wanted <= found and not found & tested
 
 
+def test_a_band_gives_no_more_links_than_lines(spark, chance):
+    base = [prose(chance, 40) for _ in range(3)]
+    texts = [edited(chance, chance.choice(base), chance.randint(1, 3)) for _ in range(90)]
+    met = spark.createDataFrame([(1, i, 0, 0, 0) for i in range(1, 90)],
+                                "key long, line long, sketch long, pivot long, pivot_sketch long")
+    alone = spark.createDataFrame([], "node long, component long")
+    held = spark.createDataFrame(list(enumerate(texts)), "line long, text string")
+    found = lines.pairs_apart(met, alone, lambda _: held, 0.8)
+    assert found.count() < len(texts) and all(alike(texts[r.a], texts[r.b]) >= 0.8 for r in found.collect())
+    group = {r.node: r.component for r in components(found, "a", "b").collect()}
+    wanted = groups(range(90), lambda a, b: alike(texts[a], texts[b]) >= 0.8)
+    assert [group.get(i, i) for i in range(90)] == [wanted[i] for i in range(90)]
+
+
 def test_sketches_tell_similar_lines_from_others(spark, chance):
     left = [prose(chance, chance.randint(15, 60), 5000) for _ in range(600)]
     right = [edited(chance, line, 1) if i % 2 else prose(chance, 30, 5000) for i, line in enumerate(left)]
