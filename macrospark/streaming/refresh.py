@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from macrospark.operators.clean import impute_macros
 from macrospark.operators.documents import diet_documents, recipe_documents
 from macrospark.plans.snapshots import SCOPE, utc_iso_seconds, valid_records
-from macrospark.session import CacheScope, bounded_listing
+from macrospark.session import CacheScope, tasks_by_cores
 from macrospark.schema import (DIET_DOC_COLUMNS, DIET_DOC_SCHEMA, RECIPE_DOC_COLUMNS,
                                RECIPE_DOC_SCHEMA, UPLOAD_SCHEMA)
 from macrospark.sources.files import landed_files
@@ -169,7 +169,7 @@ def run_refresh_stream(spark: SparkSession, conf: RefreshStream, timeout_s: floa
     Resumes from ``conf.checkpoint_dir``: notifications already applied are
     neither re-read nor re-applied.
     """
-    with bounded_listing(spark):
+    with tasks_by_cores(spark):
         query = (notifications(spark, conf).writeStream
                  .foreachBatch(lambda df, bid: apply_batch(conf, df, bid))
                  .option("checkpointLocation", conf.checkpoint_dir)

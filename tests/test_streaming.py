@@ -119,3 +119,21 @@ def test_summaries_name_the_version_of_each_upload(spark):
     rows = spark.read.parquet(c.summaries_path()).select("upload_id", "status", "version").collect()
     assert {tuple(r) for r in rows} == {(1, "ok", 1), (2, "ok", 2), (4, "ok", 3), (3, "rejected", 4)}
     assert all_summaries(spark, c).count() == 4
+
+
+def test_stream_shuffles_by_no_more_tasks_than_cores(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    c = conf(root)
+    land(spark, c.landing_dir, 1, 1, SNAP1, 1)
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40")
+    try:
+        run_refresh_stream(spark, c)
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    # The state of repeated notifications has a folder for each partition.
+    partitions = [p for p in os.listdir(f"{c.checkpoint_dir}/state/0") if p.isdigit()]
+    assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
+    assert len(final_recipes(spark, c).collect()) == 6
