@@ -42,6 +42,8 @@ NEAR = 64
 BLOCK, COLUMNS = 1000, 4096
 # Bits of a sketch, each from another hash of the signature.
 BITS = 64
+# Texts are signed in groups of about this many bytes, whose shingles fit the processor's cache.
+SLICE = 1 << 18
 # Counters of shingles, which tell rare from common ones; a table of 2 MB.
 SLOTS = 1 << 18
 
@@ -57,13 +59,24 @@ def full_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def shingle_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The line and the hash of every shingle, repeats included."""
-    first = np.flatnonzero((data & 0xC0) != 0x80)  # where characters begin
-    chars = np.append(first, len(data))
-    a, b = np.searchsorted(first, starts), np.searchsorted(first, ends)
+    rolling = RollingHash(data)
+    sums, shift = rolling.sums, rolling.shift
+    a, b, chars = starts, ends, None
+    if (data & 0x80).any():
+        chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where characters begin
+        a, b = np.searchsorted(chars, starts), np.searchsorted(chars, ends)
+        sums, shift = sums[chars], shift[chars]
+    # The hash of the WIDTH characters from each one on, whichever lines they are in.
+    every = np.zeros(max(len(sums) - WIDTH, 1), np.uint64)
+    if len(sums) > WIDTH:
+        every = mix((sums[WIDTH:] - sums[:-WIDTH]) * shift[:len(every)])
     counts = np.maximum(b - a - WIDTH + 1, 1)
+    begin = np.cumsum(counts) - counts
     line = np.repeat(np.arange(len(starts)), counts)
-    at = np.arange(len(line)) - np.repeat(np.cumsum(counts) - counts, counts) + a[line]
-    return line, RollingHash(data).spans(chars[at], chars[np.minimum(at + WIDTH, b[line])])
+    hashes = every.take(np.arange(len(line)) + np.repeat(a - begin, counts), mode="clip")
+    short = np.flatnonzero(b - a < WIDTH)
+    hashes[begin[short]] = rolling.spans(starts[short], ends[short])
+    return line, hashes
 
 
 def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -79,10 +92,13 @@ def signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     table = bins.reshape(-1, BINS)
     for k in range(TURNS):
         drawn = mix(hashes + np.uint64(k))
-        at = line * BINS + (drawn % np.uint64(BINS)).astype(np.int64)
-        free = bins[at] == EMPTY
-        np.minimum.at(bins, at[free], drawn[free])
-        left = (table == EMPTY).any(axis=1)[line]
+        # The remainder, as numpy divides faster than it takes remainders.
+        at = line * BINS + (drawn - drawn // np.uint64(BINS) * np.uint64(BINS)).view(np.int64)
+        if k:
+            free = np.flatnonzero(bins[at] == EMPTY)
+            at, drawn = at[free], drawn[free]
+        np.minimum.at(bins, at, drawn)
+        left = np.flatnonzero((table == EMPTY).any(axis=1)[line])
         line, hashes = line[left], hashes[left]
     row, gap = np.nonzero(table == EMPTY)
     if len(row):
@@ -144,7 +160,7 @@ def banded_lines(docs: DataFrame, text: str) -> DataFrame:
     """The band keys of every distinct line: key, line and sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in slices(batch.column(0)):
+            for _, _, data, offsets in slices(batch.column(0), SLICE):
                 a, b, _, _ = full_lines(data, offsets)
                 hashes, at = np.unique(RollingHash(data).spans(a, b), return_index=True)
                 if len(at):

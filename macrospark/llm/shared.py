@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrospark.session import shared_work_dir
+from macrospark.session import shared_work_dir, shuffles_dropped
 
 
 def identity(text: str = "text") -> Column:
@@ -26,8 +26,10 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 
     Later steps then read the files instead of repeating the work, and a lost
-    executor costs no more than the tasks it was running.
+    executor costs no more than the tasks it was running. What was shuffled for the
+    files is deleted at once, so disks hold the shuffles of one step, not of all.
     """
     path = shared_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

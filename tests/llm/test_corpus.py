@@ -1,5 +1,6 @@
 """Operators that compare texts across the corpus, against brute force."""
 
+import time
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from macrospark.llm import decontaminate, lines, mixing, simhash, substrings
 from macrospark.llm.graph import components
+from macrospark.llm.shared import written
 
 SCHEMA = "doc_id long, text string"
 
@@ -363,3 +365,17 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, odd, chance, tmp_path
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd.limit(0), str(tmp_path)).count() == 0
         stage(spark, odd, str(tmp_path)).count()
+
+
+def test_written_tables_leave_no_shuffled_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    rows = written(spark.range(1000).repartition(4, "id"), "numbers")
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 1000
