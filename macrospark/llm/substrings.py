@@ -8,7 +8,7 @@ by trigger, phrase and document: that order of the dictionary and its
 occurrences tells for each phrase which document had it first. Where different
 phrases meet under one trigger, the order of their suffixes settles which of
 their strings an earlier document holds. Where very many meet, their strings are
-grouped across the cluster instead, so no trigger is too large.
+sorted across the cluster instead, so no trigger is too large.
 
 Each byte is removed that a 50-byte string covers which also starts in a
 document with a smaller doc_id. Texts count as UTF-8 bytes; null and empty ones
@@ -142,6 +142,24 @@ def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(start[item + i] + at)], names=["string", "doc", "start"])
 
 
+def settle_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings that a smaller doc holds, too, from rows sorted by string and doc.
+    Between batches only the last string and its first doc are held."""
+    last = first = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        string, doc, start = (c.to_numpy() for c in batch.columns)
+        new = np.append(True, string[1:] != string[:-1])
+        least = doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+        if string[0] == last:
+            least[string == last] = first
+        last, first = string[-1], least[-1]
+        gone = least < doc
+        yield pa.RecordBatch.from_arrays([pa.array(doc[gone]), pa.array(start[gone]), pa.array(np.ones(gone.sum(), np.int32))],
+                                         ["doc", "start", "strings"])
+
+
 def earlier_strings(trigger: np.ndarray, doc: np.ndarray, start: np.ndarray,
                     texts: pa.Array) -> pa.RecordBatch:
     """Runs of strings in these phrases that a smaller doc holds, too."""
@@ -249,11 +267,10 @@ def cut_repeats(docs: DataFrame, text: str = "text", most: int = MOST) -> DataFr
                     "large-triggers")
     apart = None
     if not large.isEmpty():
-        strings = written(phrase_bytes(texts, asked.join(large, "trigger", "left_semi"))
-                          .mapInArrow(list_strings, "string long, doc long, start long"), "strings")
-        first = strings.groupBy("string").agg(F.min("doc").alias("first"))
-        apart = (strings.join(first, "string").where("first < doc")
-                 .select("doc", "start", F.lit(1).alias("strings")))
+        apart = (phrase_bytes(texts, asked.join(large, "trigger", "left_semi"))
+                 .mapInArrow(list_strings, "string long, doc long, start long")
+                 .repartition("string").sortWithinPartitions("string", "doc")
+                 .mapInArrow(settle_strings, "doc long, start long, strings int"))
         asked = asked.join(large, "trigger", "left_anti")
     partly = (phrase_bytes(texts, asked)
               .repartition("trigger").sortWithinPartitions("trigger")

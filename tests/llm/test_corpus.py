@@ -379,3 +379,12 @@ def test_written_tables_leave_no_shuffled_files(spark):
         time.sleep(0.1)
     assert not shuffled() - before
     assert rows.count() == 1000
+
+
+def test_strings_are_settled_across_batches():
+    string, doc, start = np.array([1, 1, 1, 2, 2, 2, 3]), np.array([4, 4, 5, 7, 8, 9, 1]), np.arange(7)
+    whole = pa.RecordBatch.from_arrays([string, doc, start], ["string", "doc", "start"])
+    for size in (1, 2, 7):
+        batches = [whole.slice(i, size) for i in range(0, 7, size)]
+        found = pa.Table.from_batches(substrings.settle_strings(iter(batches)))
+        assert found["doc"].to_pylist() == [5, 8, 9] and found["start"].to_pylist() == [2, 4, 5]
